@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import reports, star
+from playmart.plans import activity, matching, reports, star
 from playmart.session import work_dir
 from playmart.sources.lake import read_star_table, write_star_table
 from playmart.sources.tables import read_input
@@ -127,3 +127,97 @@ def top_listener_profiles(spark: SparkSession, root: str) -> DataFrame:
 def songs_preview(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
     """A small repeatable preview of the songs table."""
     return reports.songs_preview(star.songs_table(_catalog(spark, root)), n)
+
+
+# Listening activity -----------------------------------------------------------
+
+def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date: active listeners (any page), plays and events."""
+    return activity.daily_active_users(_events(spark, root))
+
+
+def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC month: active and paying listeners, and plays."""
+    return activity.monthly_active_users(_events(spark, root))
+
+
+def plays_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per UTC hour of day."""
+    return activity.plays_by_hour(_events(spark, root))
+
+
+def plays_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per weekday (Sunday=1)."""
+    return activity.plays_by_weekday(_events(spark, root))
+
+
+def plays_by_level_month(spark: SparkSession, root: str) -> DataFrame:
+    """Plays and listeners per month and subscription level."""
+    return activity.plays_by_level_month(_events(spark, root))
+
+
+def listening_time_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Listening time, plays and distinct tracks per user id."""
+    return activity.listening_time_per_user(_events(spark, root))
+
+
+def plays_by_user_location(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and seconds per user location."""
+    return activity.plays_by_user_location(_events(spark, root))
+
+
+def plays_by_user_agent(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and share per user-agent string."""
+    return activity.plays_by_user_agent(_events(spark, root))
+
+
+def error_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily share of events that are errors."""
+    return activity.error_rate_daily(_events(spark, root))
+
+
+def repeat_listens(spark: SparkSession, root: str, min_plays: int = 5) -> DataFrame:
+    """Songs each listener plays at least ``min_plays`` times."""
+    return activity.repeat_listens(_events(spark, root), min_plays)
+
+
+def top_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Matched songs ranked by plays."""
+    return activity.top_songs(_songplays(spark, root))
+
+
+def top_artists(spark: SparkSession, root: str) -> DataFrame:
+    """Matched artists ranked by plays, with listeners."""
+    return activity.top_artists(_songplays(spark, root))
+
+
+def monthly_top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most played matched songs of each month."""
+    return activity.monthly_top_songs(_songplays(spark, root), k)
+
+
+def artist_share_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Each artist's share of a month's matched plays."""
+    return activity.artist_share_monthly(_songplays(spark, root))
+
+
+# Catalog matching ---------------------------------------------------------------
+
+def catalog_match_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of plays per day that find a catalog record."""
+    return matching.catalog_match_rate_daily(_events(spark, root), _catalog(spark, root))
+
+
+def unmatched_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Played songs with no catalog record, most played first."""
+    return matching.unmatched_plays(_events(spark, root), _catalog(spark, root))
+
+
+def near_miss_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Plays missing the catalog only by case, spaces, Unicode form or a tiny length gap."""
+    return matching.near_miss_matches(_events(spark, root), _catalog(spark, root))
+
+
+def plays_by_release_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Matched plays by release decade of the matched record."""
+    return matching.plays_by_release_decade(_events(spark, root), _catalog(spark, root))

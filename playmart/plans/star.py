@@ -86,11 +86,13 @@ def match_catalog(play_rows: DataFrame, catalog: DataFrame, carry: list[str],
                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Plays left-joined to every catalog record with the same (title, artist_name, duration).
 
-    ``carry`` names catalog columns to bring along (renamed ``rec_<name>``).
+    ``carry`` names catalog columns to bring along (renamed ``rec_<name>``);
+    ``rec_matched`` is true on rows that found a record and null otherwise.
     Hot tracks are split across tasks (see ``operators.match``).
     """
     rec = catalog.select(*[F.col(c).alias(f"_m_{c}") for c in CATALOG_MATCH_KEYS],
-                         *[F.col(c).alias(f"rec_{c}") for c in carry])
+                         *[F.col(c).alias(f"rec_{c}") for c in carry],
+                         F.lit(True).alias("rec_matched"))
     return salted_left_join(play_rows, rec, PLAY_MATCH_KEYS,
                             [f"_m_{c}" for c in CATALOG_MATCH_KEYS], "left", rows_per_task
                             ).drop(*[f"_m_{c}" for c in CATALOG_MATCH_KEYS])

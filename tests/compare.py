@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -28,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -50,10 +49,48 @@ def assert_same(spark_result, expected, ordered: bool = False):
     d = [tuple(_norm(v) for v in r) for r in d_rows]
     assert len(s) == len(d), (len(s), len(d))
     if ordered:
-        assert s == d
-    else:
-        cs, cd = Counter(s), Counter(d)
-        if cs != cd:
-            only_s = list((cs - cd).elements())[:5]
-            only_d = list((cd - cs).elements())[:5]
-            raise AssertionError(f"rows differ; spark only {only_s}; duckdb only {only_d}")
+        for a, b in zip(s, d):
+            assert _close(a, b), (a, b)
+        return
+    groups_s, groups_d = _grouped(s), _grouped(d)
+    assert groups_s.keys() == groups_d.keys(), _diff(groups_s, groups_d)
+    for key, rows_s in groups_s.items():
+        rows_d = groups_d[key]
+        assert len(rows_s) == len(rows_d), (key, len(rows_s), len(rows_d))
+        for a, b in zip(sorted(rows_s, key=_order), sorted(rows_d, key=_order)):
+            assert _close(a, b), (a, b)
+
+
+def _is_float(v) -> bool:
+    return isinstance(v, float) or (isinstance(v, tuple) and any(isinstance(x, float) for x in v))
+
+
+def _exact_part(row):
+    return tuple(None if _is_float(v) else v for v in row)
+
+
+def _grouped(rows):
+    out: dict = {}
+    for r in rows:
+        out.setdefault(_exact_part(r), []).append(r)
+    return out
+
+
+def _order(row):
+    return tuple((0, v) if _is_float(v) else (1, 0) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, (float, int)) and not isinstance(b, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(b, float) and isinstance(a, int) and not isinstance(a, bool):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def _diff(gs, gd):
+    only_s = [k for k in gs if k not in gd][:5]
+    only_d = [k for k in gd if k not in gs][:5]
+    return f"spark only {only_s}; duckdb only {only_d}"
