@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, matching, reports, star
+from playmart.plans import activity, matching, quality, reports, sessions, star, users
 from playmart.session import work_dir
 from playmart.sources.lake import read_star_table, write_star_table
 from playmart.sources.tables import read_input
@@ -221,3 +221,89 @@ def near_miss_matches(spark: SparkSession, root: str) -> DataFrame:
 def plays_by_release_decade(spark: SparkSession, root: str) -> DataFrame:
     """Matched plays by release decade of the matched record."""
     return matching.plays_by_release_decade(_events(spark, root), _catalog(spark, root))
+
+
+# Sessions and listener histories -------------------------------------------------
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listening session: who, when, how long, how many plays."""
+    return sessions.session_summary(_events(spark, root))
+
+
+def sessions_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions, plays per session and active days per listener."""
+    return sessions.sessions_per_user(_events(spark, root))
+
+
+def skipped_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Plays cut short by the session's next event, per listener."""
+    return sessions.skipped_plays(_events(spark, root))
+
+
+def page_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of consecutive page pairs within sessions."""
+    return sessions.page_transitions(_events(spark, root))
+
+
+def level_changes_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrades and downgrades per month."""
+    return sessions.level_changes_monthly(_events(spark, root))
+
+
+def weekly_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly cohorts of new listeners and their activity in later weeks."""
+    return sessions.weekly_retention_cohorts(_events(spark, root))
+
+
+def churned_users(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners who cancelled, with their activity before cancelling."""
+    return sessions.churned_users(_events(spark, root))
+
+
+def users_level_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's level history, one row per continuous period."""
+    return users.users_level_history(_events(spark, root))
+
+
+def current_users(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per listener, from the latest event, upserted into a stored table."""
+    out = work_dir(spark, "current_users")
+    state = users.merge_current_users(_empty_state(spark, _events(spark, root)), _events(spark, root))
+    state.write.mode("overwrite").parquet(out)
+    return users.current_users_from_state(spark.read.parquet(out))
+
+
+def _empty_state(spark: SparkSession, events: DataFrame) -> DataFrame:
+    return users.current_users_state(events).limit(0)
+
+
+# Data quality -----------------------------------------------------------------
+
+def catalog_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog records breaking each data-quality rule."""
+    return quality.catalog_quality_report(_catalog(spark, root))
+
+
+def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Log events breaking each data-quality rule."""
+    return quality.log_quality_report(_events(spark, root))
+
+
+def catalog_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Song ids held by several catalog records, with how they differ."""
+    return quality.catalog_duplicate_ids(_catalog(spark, root))
+
+
+def catalog_ambiguous_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog match keys held by several records, with the plays they multiply."""
+    return quality.catalog_ambiguous_matches(_catalog(spark, root), _events(spark, root))
+
+
+def dedup_log_events(spark: SparkSession, root: str) -> DataFrame:
+    """One copy of each log event, from its earliest delivery."""
+    return quality.dedup_log_events(_events(spark, root))
+
+
+def late_events_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late events arrive: file date against event date."""
+    return quality.late_events_report(_events(spark, root))
