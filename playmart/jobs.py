@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, matching, quality, reports, sessions, star, users
+from playmart.plans import activity, append, load, matching, quality, reports, sessions, star, users
 from playmart.session import work_dir
-from playmart.sources.lake import read_star_table, write_star_table
+from playmart.sources.json_lines import json_field_profile, parse_catalog_lines, parse_log_lines
+from playmart.sources.lake import read_star_table, read_table, write_star_table, write_table
 from playmart.sources.tables import read_input
 
 
@@ -307,3 +308,75 @@ def dedup_log_events(spark: SparkSession, root: str) -> DataFrame:
 def late_events_report(spark: SparkSession, root: str) -> DataFrame:
     """How late events arrive: file date against event date."""
     return quality.late_events_report(_events(spark, root))
+
+
+# JSON deliveries and loads --------------------------------------------------------
+
+def _song_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "song_json")
+
+
+def _log_lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "log_json")
+
+
+def scan_catalog_json(spark: SparkSession, root: str) -> DataFrame:
+    """Typed catalog records parsed from song-file JSON lines, with their file path."""
+    good, _ = parse_catalog_lines(_song_lines(spark, root))
+    return good
+
+
+def scan_log_json(spark: SparkSession, root: str) -> DataFrame:
+    """Typed log records parsed from JSON lines, with file path and line number."""
+    good, _ = parse_log_lines(_log_lines(spark, root))
+    return good
+
+
+def log_json_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Log lines that are blank, not one JSON object, or mistyped; written to a quarantine folder."""
+    _, bad = parse_log_lines(_log_lines(spark, root))
+    out = work_dir(spark, "quarantine")
+    write_table(bad, out)
+    return read_table(spark, out, load.LOG_REJECT)
+
+
+def log_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Presence, nulls and value kinds of each top-level key of the log JSON."""
+    return json_field_profile(_log_lines(spark, root))
+
+
+def catalog_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the catalog JSON into songs and artists; report rows written."""
+    report, _ = load.catalog_load(spark, _song_lines(spark, root), work_dir(spark, "catalog_load"))
+    return report
+
+
+def log_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the log JSON into users, time and songplays; report rows written."""
+    out = work_dir(spark, "log_load")
+    records, _ = load.stage_catalog_lines(spark, _song_lines(spark, root), out)
+    return load.log_load(spark, _log_lines(spark, root), records, out)
+
+
+def full_load(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild all five tables from the JSON deliveries; report rows written."""
+    return load.full_load(spark, _song_lines(spark, root), _log_lines(spark, root),
+                          work_dir(spark, "full_load"))
+
+
+def daily_log_append(spark: SparkSession, root: str) -> DataFrame:
+    """Load the log one delivery date at a time into users, time and songplays."""
+    out = work_dir(spark, "daily_append")
+    records, _ = load.stage_catalog_lines(spark, _song_lines(spark, root), out)
+    return append.daily_log_append(spark, _log_lines(spark, root), records, out)
+
+
+def star_load(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five star tables from the typed catalog and log; report rows written."""
+    return load.star_load(spark, _catalog(spark, root), _events(spark, root), work_dir(spark, "star_load"))
+
+
+def star_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five star tables and read them back with declared schemas."""
+    return load.star_roundtrip(spark, _catalog(spark, root), _events(spark, root),
+                               work_dir(spark, "star_roundtrip"))

@@ -41,7 +41,7 @@ def _value_kind(vtype: Column) -> Column:
 def _parse(lines: DataFrame, kinds: dict[str, str], line_col: str) -> DataFrame:
     line = F.col(line_col)
     v = F.try_parse_json(line)
-    blank = line.isNull() | (F.trim(line) == F.lit(""))
+    blank = line.isNull() | line.rlike(r"^\s*$")
     is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
                  & F.rtrim(line).endswith("}") & F.ltrim(line).startswith("{"))
     parsed = lines.withColumn("_v", v)
