@@ -1,11 +1,25 @@
 """Load the activity log one delivery date at a time into existing tables.
 
-Each date's lines are parsed, then: new distinct users rows and new distinct
-play timestamps are appended (anti-joined null-safely against what is stored,
-so late events and repeats never duplicate them), and the day's songplays are
-appended to their year/month partitions without rewriting any other partition.
-A ledger of loaded dates is written last; a date in the ledger is skipped, and
-a date whose songplays were published before a stop is not published twice.
+For each date not yet loaded, oldest first, the date's lines are parsed and:
+
+* new distinct users rows are appended, anti-joined null-safely against the
+  stored table, so repeats across days never duplicate a row;
+* new distinct play timestamps are appended to their year/month partitions,
+  anti-joined against only the stored partitions of the same months (a late
+  event never re-adds a timestamp an earlier file brought);
+* the date's songplays are written under ``year=/month=/load_date=``
+  partitions with dynamic partition overwrite, so no other partition is
+  rewritten and publishing a date twice replaces rather than duplicates it;
+* rejected lines go to a per-date quarantine folder.
+
+A marker per loaded date is written last; marked dates are skipped, so a
+restart resumes after the last finished date and repeating a load changes
+nothing.
+
+When several dates are pending (a backfill, or a restart after an outage)
+they can be loaded in one pass: every table ends exactly as if the dates had
+been loaded in turn, because a users row or timestamp is appended once
+whichever date brings it first, and songplays partitions are per date.
 """
 
 from __future__ import annotations
@@ -18,16 +32,32 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.functions.time import file_date
 from playmart.plans import star
-from playmart.plans.load import QUARANTINE, _events_from_scan, stage_log_lines
+from playmart.plans.load import QUARANTINE, _events_from_scan
 from playmart.session import join_path
+from playmart.sources.json_lines import parse_log_lines
 from playmart.sources.lake import is_complete, read_star_table, table_row_counts
 
 LEDGER = "_loaded_dates"
-LOAD_DATE = "_load_date"
+LOAD_DATE = "load_date"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return is_complete(spark, path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _mark(spark: SparkSession, output_root: str, tag: str) -> None:
+    fs, p = _fs(spark, join_path(output_root, LEDGER, tag))
+    fs.create(p, True).close()
+
+
+def loaded_dates(spark: SparkSession, output_root: str) -> set[str]:
+    """Delivery dates already loaded under ``output_root``."""
+    fs, p = _fs(spark, join_path(output_root, LEDGER))
+    if not fs.exists(p):
+        return set()
+    return {s.getPath().getName() for s in fs.listStatus(p)}
 
 
 def _null_safe_anti(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
@@ -37,57 +67,77 @@ def _null_safe_anti(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataF
 
 
 def delivery_dates(lines: DataFrame) -> list:
-    """Distinct delivery dates of the lines, in order (one value per calendar day)."""
+    """Distinct delivery dates of the lines, oldest first (one row per calendar day)."""
     rows = lines.select(file_date("file_path").alias("d")).distinct().orderBy("d").collect()
     return [r["d"] for r in rows]
 
 
-def load_log_date(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str, day) -> None:
-    """Append one delivery date's lines to users, time and songplays."""
-    ledger = join_path(output_root, LEDGER)
-    tag = "none" if day is None else day.isoformat()
-    date_match = file_date("file_path").isNull() if day is None else file_date("file_path") == F.lit(day)
-    events, rejected = stage_log_lines(spark, lines.where(date_match), output_root, f"log_lines/date={tag}")
-    ev = _events_from_scan(events)
+def _tag(day) -> str:
+    return "undated" if day is None else day.isoformat()
+
+
+def load_log_dates(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
+                   tags: list[str]) -> None:
+    """Append the lines of the delivery dates ``tags`` to users, time and songplays.
+
+    ``lines`` must carry ``_tag``, the delivery date of each line as text.
+    """
+    good, bad = parse_log_lines(lines.where(F.col("_tag").isin(*tags)), carry=["_tag"])
+    ev = _events_from_scan(good).withColumn(LOAD_DATE, F.col("_tag"))
     users_path = join_path(output_root, "users")
     time_path = join_path(output_root, "time")
     sp_path = join_path(output_root, "songplays")
 
     new_users = star.users_table(ev)
-    if _exists(spark, users_path):
+    if is_complete(spark, users_path):
         new_users = _null_safe_anti(new_users, read_star_table(spark, output_root, "users"),
                                     [f.name for f in schemas.USERS.fields])
     new_users.write.mode("append").parquet(users_path)
 
     new_time = star.time_table(ev)
-    if _exists(spark, time_path):
-        new_time = _null_safe_anti(new_time, read_star_table(spark, output_root, "time").select("ts"), ["ts"])
+    if is_complete(spark, time_path):
+        stored = read_star_table(spark, output_root, "time").select("ts", "year", "month")
+        months = new_time.select("year", "month").distinct()
+        # Only the stored partitions of the months the new timestamps fall in are read.
+        stored = stored.join(F.broadcast(months), ["year", "month"], "left_semi").select("ts")
+        new_time = _null_safe_anti(new_time, stored, ["ts"])
     new_time.write.mode("append").partitionBy("year", "month").parquet(time_path)
 
-    published = (_exists(spark, sp_path) and
-                 spark.read.parquet(sp_path).where(F.col(LOAD_DATE) == F.lit(tag)).limit(1).count() > 0)
-    if not published:
-        (star.songplays_table(ev, catalog).withColumn(LOAD_DATE, F.lit(tag))
-         .write.mode("append").partitionBy("year", "month").parquet(sp_path))
+    (star.songplays_table(ev, catalog, carry=[LOAD_DATE])
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month", LOAD_DATE).parquet(sp_path))
 
-    rejected.write.mode("append").parquet(join_path(output_root, QUARANTINE, "log_lines_daily"))
-    spark.createDataFrame([(tag,)], "load_date string").write.mode("append").parquet(ledger)
+    (bad.withColumnRenamed("_tag", LOAD_DATE).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_DATE)
+     .parquet(join_path(output_root, QUARANTINE, "log_lines_daily")))
+    for tag in tags:
+        _mark(spark, output_root, tag)
 
 
-def loaded_dates(spark: SparkSession, output_root: str) -> set[str]:
-    ledger = join_path(output_root, LEDGER)
-    if not _exists(spark, ledger):
-        return set()
-    return {r["load_date"] for r in spark.read.parquet(ledger).collect()}
+def load_log_date(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
+                  day) -> None:
+    """Load one delivery date (a ``datetime.date``, or None for undated files)."""
+    tagged = lines.withColumn("_tag", _tag_col())
+    load_log_dates(spark, tagged, catalog, output_root, [_tag(day)])
+
+
+def _tag_col():
+    return F.coalesce(F.date_format(file_date("file_path"), "yyyy-MM-dd"), F.lit("undated"))
+
 
+def daily_log_append(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
+                     dates_per_pass: int | None = None) -> DataFrame:
+    """Load every delivery date not yet loaded, oldest first; report table row counts.
 
-def daily_log_append(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str) -> DataFrame:
-    """Load every delivery date not yet loaded, oldest first; report table row counts."""
+    ``dates_per_pass=1`` loads strictly one date per pass; ``None`` loads all
+    pending dates in one pass, ending with the same tables.
+    """
     done = loaded_dates(spark, output_root)
-    for day in delivery_dates(lines):
-        tag = "none" if day is None else day.isoformat()
-        if tag not in done:
-            load_log_date(spark, lines, catalog, output_root, day)
+    pending = [t for t in (_tag(d) for d in delivery_dates(lines)) if t not in done]
+    step = dates_per_pass or max(len(pending), 1)
+    tagged = lines.withColumn("_tag", _tag_col())
+    for i in range(0, len(pending), step):
+        load_log_dates(spark, tagged, catalog, output_root, pending[i:i + step])
     return table_row_counts({
         "users": read_star_table(spark, output_root, "users"),
         "time": read_star_table(spark, output_root, "time"),

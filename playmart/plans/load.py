@@ -83,9 +83,14 @@ def catalog_load(spark: SparkSession, lines: DataFrame, output_root: str,
 
 
 def _events_from_scan(scanned: DataFrame) -> DataFrame:
-    """Typed log records in the column layout of the event table (no source file)."""
-    return scanned.select(*[F.col(c) if c in scanned.columns else F.lit(None).cast("string").alias(c)
-                            for c in schemas.EVENT_COLUMNS])
+    """Typed log records in the column layout of the event table.
+
+    The delivering file path stands in for ``source_file``; other extra
+    columns of ``scanned`` are kept after the event columns.
+    """
+    extra = [c for c in scanned.columns if c not in schemas.SCANNED_LOG.fieldNames()]
+    return scanned.select(*[F.col(c) if c in scanned.columns else F.col("file_path").alias(c)
+                            for c in schemas.EVENT_COLUMNS], *extra)
 
 
 def log_load(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
@@ -150,3 +155,22 @@ def star_roundtrip(spark: SparkSession, catalog: DataFrame, events: DataFrame, o
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def unfinished_tables(spark: SparkSession, output_root: str) -> list[str]:
+    """Star tables under ``output_root`` that are missing or were not committed."""
+    from playmart.sources.lake import is_complete
+    return [n for n in schemas.STAR_TABLES if not is_complete(spark, join_path(output_root, n))]
+
+
+def full_load_rerun(spark: SparkSession, song_lines: DataFrame, log_lines: DataFrame,
+                    output_root: str) -> DataFrame:
+    """Run the full load again over an output root a stopped or earlier run left behind.
+
+    Every table is replaced as a whole, so rows of the earlier run cannot
+    survive and none is written twice; tables without a commit marker are
+    reported by ``unfinished_tables`` before they are redone. Output files of
+    a stopped job sit in ``_temporary`` folders that readers never list, and
+    are replaced by the overwrite.
+    """
+    return full_load(spark, song_lines, log_lines, output_root)

@@ -99,18 +99,19 @@ def match_catalog(play_rows: DataFrame, catalog: DataFrame, carry: list[str],
 
 
 def songplays_table(events: DataFrame, catalog: DataFrame,
-                    rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                    rows_per_task: int = DEFAULT_ROWS_PER_TASK, carry: list[str] = ()) -> DataFrame:
     """Every play once per exactly matching catalog record, or once with null ids.
 
     Columns: start_time (UTC instant of ts), user_id, level, song_id, artist_id,
-    session_id, location, user_agent, and the UTC year and month of start_time.
+    session_id, location, user_agent, and the UTC year and month of start_time;
+    then any ``carry`` columns of the events.
     """
     p = plays(events).select("ts", "userId", "level", "sessionId", "location", "userAgent",
-                             *PLAY_MATCH_KEYS)
+                             *PLAY_MATCH_KEYS, *carry)
     m = match_catalog(p, catalog, ["song_id", "artist_id"], rows_per_task)
     return m.select(ms_to_timestamp("ts").alias("start_time"), F.col("userId").alias("user_id"),
                     "level", F.col("rec_song_id").alias("song_id"),
                     F.col("rec_artist_id").alias("artist_id"),
                     F.col("sessionId").alias("session_id"), "location",
                     F.col("userAgent").alias("user_agent"),
-                    utc_year("ts").alias("year"), utc_month("ts").alias("month"))
+                    utc_year("ts").alias("year"), utc_month("ts").alias("month"), *carry)

@@ -58,27 +58,35 @@ def _parse(lines: DataFrame, kinds: dict[str, str], line_col: str) -> DataFrame:
 
 
 def _split(parsed: DataFrame, keep: list[str], kinds: dict[str, str],
-           order: list[str]) -> tuple[DataFrame, DataFrame]:
+           order: list[str], carry: list[str]) -> tuple[DataFrame, DataFrame]:
     good = (parsed.where(F.col("_reason").isNull())
-            .select(*[F.col(f"_f_{c}").alias(c) if c in kinds else F.col(c) for c in order]))
-    bad = parsed.where(F.col("_reason").isNotNull()).select(*keep, F.col("_reason").alias("reason"))
+            .select(*[F.col(f"_f_{c}").alias(c) if c in kinds else F.col(c) for c in order], *carry))
+    bad = parsed.where(F.col("_reason").isNotNull()).select(*keep, F.col("_reason").alias("reason"), *carry)
     return good, bad
 
 
-def parse_catalog_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Song-file lines (file_path, line) to (catalog records with file_path, rejects)."""
+def parse_catalog_lines(lines: DataFrame, line_col: str = "line",
+                        carry: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Song-file lines (file_path, line) to (catalog records with file_path, rejects).
+
+    ``carry`` names extra input columns kept on both outputs.
+    """
     kinds = schemas.CATALOG_JSON_KINDS
     parsed = _parse(lines, kinds, line_col)
     order = [f.name for f in schemas.SCANNED_CATALOG.fields]
-    return _split(parsed, ["file_path", line_col], kinds, order)
+    return _split(parsed, ["file_path", line_col], kinds, order, list(carry))
 
 
-def parse_log_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Log lines (file_path, line_no, line) to (typed events, rejects with reason)."""
+def parse_log_lines(lines: DataFrame, line_col: str = "line",
+                    carry: list[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Log lines (file_path, line_no, line) to (typed events, rejects with reason).
+
+    ``carry`` names extra input columns kept on both outputs.
+    """
     kinds = schemas.LOG_JSON_KINDS
     parsed = _parse(lines, kinds, line_col)
     order = [f.name for f in schemas.SCANNED_LOG.fields]
-    return _split(parsed, ["file_path", "line_no", line_col], kinds, order)
+    return _split(parsed, ["file_path", "line_no", line_col], kinds, order, list(carry))
 
 
 def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
