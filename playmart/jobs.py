@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.plans import activity, append, load, matching, quality, reports, sessions, star, users
+from playmart.plans import (
+    activity, append, load, matching, quality, reports, sessions, sketches, star, users,
+)
 from playmart.session import work_dir
 from playmart.sources.json_lines import json_field_profile, parse_catalog_lines, parse_log_lines
 from playmart.sources.lake import read_star_table, read_table, write_star_table, write_table
@@ -380,3 +382,35 @@ def star_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Write the five star tables and read them back with declared schemas."""
     return load.star_roundtrip(spark, _catalog(spark, root), _events(spark, root),
                                work_dir(spark, "star_roundtrip"))
+
+
+# Approximate answers ---------------------------------------------------------------
+
+def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily events and an HLL estimate of active listeners."""
+    return sketches.approx_daily_active_users(_events(spark, root))
+
+
+def approx_listeners_per_track(spark: SparkSession, root: str) -> DataFrame:
+    """Exact plays and estimated distinct listeners per track."""
+    return sketches.approx_listeners_per_track(_events(spark, root))
+
+
+def approx_session_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session length in minutes."""
+    return sketches.approx_session_length_quantiles(_events(spark, root))
+
+
+def approx_top_tracks(spark: SparkSession, root: str, support: float = 0.001) -> DataFrame:
+    """Heavily played tracks with approximate play counts, in one pass."""
+    return sketches.approx_top_tracks(_events(spark, root), support)
+
+
+def sample_plays(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable random sample of plays."""
+    return sketches.sample_plays(_events(spark, root), fraction, seed)
+
+
+def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per listener, plays grouped into sessions split by 30 minutes of silence."""
+    return sessions.listening_sessions(_events(spark, root))

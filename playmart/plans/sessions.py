@@ -139,3 +139,23 @@ def churned_users(events: DataFrame) -> DataFrame:
             .select(F.col("userId").alias("user_id"), ms_to_timestamp("_churn_ts").alias("churn_time"),
                     ms_to_timestamp("_first").alias("first_seen"), "plays", "active_days",
                     F.col("_last.level").alias("last_level")))
+
+
+def listening_sessions(events: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
+    """Per listener, plays grouped into sessions separated by more than ``gap_ms``.
+
+    The batch form of the streaming sessionizer: the next play of each play
+    comes from the day-chunked ``with_next``, session numbers from day-chunked
+    running totals, so a heavy listener's history is never sorted in one task.
+    """
+    from playmart.operators.prefix import running_total_before
+    p = (events.where(is_play() & is_listener() & F.col("ts").isNotNull())
+         .groupBy("userId", "ts").agg(F.count(F.lit(1)).alias("_n")))
+    seq = with_next(p, ["userId"], [F.col("ts")], _day(), ["ts"])
+    ends = seq.withColumn("_end", (~F.col("next_exists") | (F.col("next_ts") - F.col("ts") > F.lit(gap_ms)))
+                          .cast("long"))
+    numbered = running_total_before(ends, ["userId"], ["ts"], _day(), "_end", "_session")
+    return (numbered.groupBy("userId", "_session")
+            .agg(F.min("ts").alias("_start"), F.max("ts").alias("_last"), F.sum("_n").alias("plays"))
+            .select(F.col("userId").alias("user_id"), ms_to_timestamp("_start").alias("session_start"),
+                    ms_to_timestamp(F.col("_last") + F.lit(gap_ms)).alias("session_end"), "plays"))
