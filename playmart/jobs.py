@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import (
-    activity, append, load, matching, quality, reports, sessions, sketches, star, users,
+    activity, append, load, matching, models, quality, reports, sessions, sketches, star, users,
 )
 from playmart.session import work_dir
 from playmart.sources.json_lines import json_field_profile, parse_catalog_lines, parse_log_lines
@@ -414,3 +414,36 @@ def sample_plays(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
 def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Per listener, plays grouped into sessions split by 30 minutes of silence."""
     return sessions.listening_sessions(_events(spark, root))
+
+
+# Models --------------------------------------------------------------------------
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Churn scores for every listener; the model and its held-out AUC are saved."""
+    out = work_dir(spark, "churn_model")
+    scores, auc = models.churn_prediction(_events(spark, root), f"{out}/model")
+    _save_metric(spark, f"{out}/metrics", "held_out_auc", auc)
+    return scores
+
+
+def upgrade_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Upgrade scores for listeners first seen free; the model and its held-out AUC are saved."""
+    out = work_dir(spark, "upgrade_model")
+    scores, auc = models.upgrade_prediction(_events(spark, root), f"{out}/model")
+    _save_metric(spark, f"{out}/metrics", "held_out_auc", auc)
+    return scores
+
+
+def _save_metric(spark: SparkSession, path: str, name: str, value) -> None:
+    spark.createDataFrame([(name, None if value is None else float(value))],
+                          "metric string, value double").write.mode("overwrite").json(path)
+
+
+def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Top ``k`` unplayed tracks per listener from implicit play counts."""
+    return models.track_recommendations(_events(spark, root), k)
+
+
+def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners clustered by the artists they play."""
+    return models.listener_taste_clusters(_events(spark, root))
