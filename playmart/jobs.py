@@ -84,9 +84,11 @@ def _songplays(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_plays(spark: SparkSession, root: str) -> DataFrame:
     """Every play with its song columns and one row of its artist."""
-    catalog = _catalog(spark, root)
-    return reports.enriched_plays(_songplays(spark, root), star.songs_table(catalog),
-                                  star.one_row_per_artist(catalog))
+    catalog, events = _catalog(spark, root), _events(spark, root)
+    return reports.enriched_plays(star.songplays_table(events, catalog), star.songs_table(catalog),
+                                  star.one_row_per_artist(catalog),
+                                  hot_songs=reports.hot_ids(events, catalog, "song_id"),
+                                  hot_artists=reports.hot_ids(events, catalog, "artist_id"))
 
 
 def artists_played_in_year(spark: SparkSession, root: str, year: int = 2018) -> DataFrame:
@@ -95,8 +97,9 @@ def artists_played_in_year(spark: SparkSession, root: str, year: int = 2018) ->
 
 
 def _plays_per_user(spark: SparkSession, root: str) -> DataFrame:
-    catalog = _catalog(spark, root)
-    return reports.plays_per_user(_songplays(spark, root), star.songs_table(catalog))
+    catalog, events = _catalog(spark, root), _events(spark, root)
+    return reports.plays_per_user(star.songplays_table(events, catalog), star.songs_table(catalog),
+                                  hot_songs=reports.hot_ids(events, catalog, "song_id"))
 
 
 def plays_per_user(spark: SparkSession, root: str) -> DataFrame:

@@ -20,23 +20,33 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_TASK = 2_000_000
 
 
+def hot_from_counts(counts: DataFrame, keys: Sequence[str], rows_per_task: int,
+                    count_col: str = "_rows") -> DataFrame:
+    """Keys whose row count reaches ``rows_per_task``, with their salt count, from
+    a table of per-key counts (which may be far cheaper than the rows)."""
+    return (counts.where(F.col(count_col) >= F.lit(rows_per_task))
+            .select(*keys, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias("_salts")))
+
+
 def hot_keys(left: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """Keys of ``left`` holding at least ``rows_per_task`` rows, with their salt count."""
     counts = left.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (counts.where(F.col("_rows") >= F.lit(rows_per_task))
-            .select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias("_salts")))
+    return hot_from_counts(counts, keys, rows_per_task)
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
                      right_keys: Sequence[str], how: str = "left",
-                     rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                     rows_per_task: int = DEFAULT_ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
     """``left`` joined to ``right`` where left_keys[i] == right_keys[i], nulls never matching.
 
     The result holds the columns of both sides (right key columns included);
     right columns must not clash with left ones. ``how`` is 'left' or 'inner'.
+    ``hot`` may give the hot keys (left key names and ``_salts``) when they can
+    be derived more cheaply than by counting ``left``.
     """
     left_keys, right_keys = list(left_keys), list(right_keys)
-    hot = hot_keys(left.where(_all_not_null(left_keys)), left_keys, rows_per_task)
+    if hot is None:
+        hot = hot_keys(left.where(_all_not_null(left_keys)), left_keys, rows_per_task)
     hot_l = F.broadcast(hot)
     hot_r = F.broadcast(hot.select(*[F.col(lk).alias(rk) for lk, rk in zip(left_keys, right_keys)], "_salts"))
 

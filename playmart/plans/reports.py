@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.match import DEFAULT_ROWS_PER_TASK, salted_left_join
+from playmart.operators.match import DEFAULT_ROWS_PER_TASK, hot_from_counts, salted_left_join
 from playmart.plans import star
 
 SONGPLAYS_COLUMNS = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id",
@@ -23,29 +23,39 @@ WIDE_ARTIST_COLUMNS = {"artist_name": "artist_name", "artist_location": "artist_
 
 
 def enriched_plays(songplays: DataFrame, songs: DataFrame, artists_one: DataFrame,
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, hot_songs: DataFrame | None = None,
+                   hot_artists: DataFrame | None = None) -> DataFrame:
     """The wide table: songplays, plus song columns, plus one artist row.
 
     ``songs`` is the songs table (every row with a song id is joined, so a song
     id held by two records doubles the play); ``artists_one`` must hold one row
-    per artist id (see ``star.one_row_per_artist``).
+    per artist id (see ``star.one_row_per_artist``). ``hot_songs`` and
+    ``hot_artists`` may give the hot ids (see ``hot_ids``) so the joins need
+    not count the songplays rows again.
     """
     s = songs.select(F.col("song_id").alias("_s_song_id"),
                      *[F.col(c).alias(n) for c, n in WIDE_SONG_COLUMNS.items()])
     a = artists_one.select(F.col("artist_id").alias("_a_artist_id"),
                            *[F.col(c).alias(n) for c, n in WIDE_ARTIST_COLUMNS.items()])
-    with_songs = salted_left_join(songplays, s, ["song_id"], ["_s_song_id"], "left", rows_per_task)
-    wide = salted_left_join(with_songs, a, ["artist_id"], ["_a_artist_id"], "left", rows_per_task)
+    with_songs = salted_left_join(songplays, s, ["song_id"], ["_s_song_id"], "left", rows_per_task, hot_songs)
+    wide = salted_left_join(with_songs, a, ["artist_id"], ["_a_artist_id"], "left", rows_per_task, hot_artists)
     return wide.select(*SONGPLAYS_COLUMNS, *WIDE_SONG_COLUMNS.values(), *WIDE_ARTIST_COLUMNS.values())
 
 
+def hot_ids(events: DataFrame, catalog: DataFrame, id_col: str,
+            rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Hot song or artist ids of songplays, from per-key play counts of the raw plays."""
+    counts = star.matched_id_counts(star.play_key_counts(star.plays(events)), catalog, id_col)
+    return hot_from_counts(counts, [id_col], rows_per_task)
+
+
 def artists_played_in_year(wide: DataFrame, year: int = 2018) -> DataFrame:
     """Artist name of every wide row whose play year is ``year``; repeats kept."""
     return wide.where(F.col("year") == F.lit(year)).select("artist_name")
 
 
 def _rows_per_play(songplays: DataFrame, songs: DataFrame,
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, hot_songs: DataFrame | None = None) -> DataFrame:
     """songplays with ``_rows``: how many wide rows each play becomes.
 
     The artist join never changes the row count (one row per artist), and the
@@ -54,14 +64,14 @@ def _rows_per_play(songplays: DataFrame, songs: DataFrame,
     """
     per_song = (songs.groupBy("song_id").agg(F.count(F.lit(1)).alias("_n"))
                 .withColumnRenamed("song_id", "_s_song_id"))
-    joined = salted_left_join(songplays, per_song, ["song_id"], ["_s_song_id"], "left", rows_per_task)
+    joined = salted_left_join(songplays, per_song, ["song_id"], ["_s_song_id"], "left", rows_per_task, hot_songs)
     return joined.withColumn("_rows", F.coalesce(F.col("_n"), F.lit(1)).cast("long"))
 
 
 def plays_per_user(songplays: DataFrame, songs: DataFrame,
-                   rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                   rows_per_task: int = DEFAULT_ROWS_PER_TASK, hot_songs: DataFrame | None = None) -> DataFrame:
     """Wide-table rows per user id, null and '' included; most active first."""
-    counts = (_rows_per_play(songplays, songs, rows_per_task)
+    counts = (_rows_per_play(songplays, songs, rows_per_task, hot_songs)
               .groupBy("user_id").agg(F.sum("_rows").alias("count")))
     return counts.orderBy(F.col("count").desc(), F.col("user_id").asc_nulls_last())
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import is_play
 from playmart.functions.time import calendar_parts, ms_to_timestamp, utc_month, utc_year
-from playmart.operators.match import DEFAULT_ROWS_PER_TASK, salted_left_join
+from playmart.operators.match import DEFAULT_ROWS_PER_TASK, hot_from_counts, salted_left_join
 from playmart.operators.pick import asc_nulls_last, desc_nulls_last_numeric, pick_first
 
 # Play columns matched to catalog columns, exactly: no trimming, case folding
@@ -82,8 +82,29 @@ def time_table(events: DataFrame, hour_from: str = "timestamp") -> DataFrame:
                      *[c.cast("int").alias(n) for n, c in parts.items()])
 
 
+def play_key_counts(play_rows: DataFrame) -> DataFrame:
+    """Plays per (song, artist, length) key, all parts non-null: the one
+    aggregate from which every hot key of the play-to-catalog joins follows."""
+    cond = F.lit(True)
+    for c in PLAY_MATCH_KEYS:
+        cond = cond & F.col(c).isNotNull()
+    return play_rows.where(cond).groupBy(*PLAY_MATCH_KEYS).agg(F.count(F.lit(1)).alias("_rows"))
+
+
+def matched_id_counts(key_counts: DataFrame, catalog: DataFrame, id_col: str) -> DataFrame:
+    """songplays rows per catalog id (``song_id`` or ``artist_id``), from per-key play counts.
+
+    A play becomes one songplays row per matching record, so the rows holding
+    id ``x`` are the plays of every key held by a record with id ``x``.
+    """
+    rec = catalog.where(F.col(id_col).isNotNull()).select(
+        *[F.col(c).alias(p) for c, p in zip(CATALOG_MATCH_KEYS, PLAY_MATCH_KEYS)], id_col)
+    return (key_counts.join(rec, list(PLAY_MATCH_KEYS))
+            .groupBy(id_col).agg(F.sum("_rows").alias("_rows")))
+
+
 def match_catalog(play_rows: DataFrame, catalog: DataFrame, carry: list[str],
-                  rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+                  rows_per_task: int = DEFAULT_ROWS_PER_TASK, hot: DataFrame | None = None) -> DataFrame:
     """Plays left-joined to every catalog record with the same (title, artist_name, duration).
 
     ``carry`` names catalog columns to bring along (renamed ``rec_<name>``);
@@ -93,8 +114,10 @@ def match_catalog(play_rows: DataFrame, catalog: DataFrame, carry: list[str],
     rec = catalog.select(*[F.col(c).alias(f"_m_{c}") for c in CATALOG_MATCH_KEYS],
                          *[F.col(c).alias(f"rec_{c}") for c in carry],
                          F.lit(True).alias("rec_matched"))
+    if hot is None:
+        hot = hot_from_counts(play_key_counts(play_rows), PLAY_MATCH_KEYS, rows_per_task)
     return salted_left_join(play_rows, rec, PLAY_MATCH_KEYS,
-                            [f"_m_{c}" for c in CATALOG_MATCH_KEYS], "left", rows_per_task
+                            [f"_m_{c}" for c in CATALOG_MATCH_KEYS], "left", rows_per_task, hot
                             ).drop(*[f"_m_{c}" for c in CATALOG_MATCH_KEYS])
 
 

@@ -88,3 +88,19 @@ def test_rank_desc_equals_window_rank(spark):
     assert _bag(got.select("song", "rank")) == _bag(want.select("song", "rank"))
     top = rank_desc(df, "plays", max_rank=2)
     assert sorted(r["song"] for r in top.collect()) == ["s0", "s2", "s6"]
+
+
+def test_salted_wide_table_equals_plain(spark, data):
+    from playmart.plans import reports
+    root = str(data / "odd")
+    events = spark.read.parquet(f"{root}/listen_events.parquet")
+    catalog = spark.read.parquet(f"{root}/song_records.parquet")
+    hot_songs = reports.hot_ids(events, catalog, "song_id", 20)
+    hot_artists = reports.hot_ids(events, catalog, "artist_id", 20)
+    assert hot_songs.count() > 0 and hot_artists.count() > 0
+    salted = reports.enriched_plays(star.songplays_table(events, catalog, 20), star.songs_table(catalog),
+                                    star.one_row_per_artist(catalog), 20, hot_songs, hot_artists)
+    big = 10 ** 12
+    plain = reports.enriched_plays(star.songplays_table(events, catalog, big), star.songs_table(catalog),
+                                   star.one_row_per_artist(catalog), big)
+    assert _bag(salted) == _bag(plain)
