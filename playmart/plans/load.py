@@ -64,12 +64,20 @@ def stage_log_lines(spark: SparkSession, lines: DataFrame, output_root: str,
 
 
 def catalog_load(spark: SparkSession, lines: DataFrame, output_root: str,
-                 quarantine_name: str = "song_lines") -> tuple[DataFrame, DataFrame]:
+                 quarantine_name: str = "song_lines",
+                 quality_limits: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Write songs, artists and the rejected catalog lines under ``output_root``.
 
-    Returns (report of row counts read back, valid catalog records for the log load).
+    ``quality_limits`` maps data-quality rules (see
+    ``quality.catalog_quality_report``) to the most offending records allowed;
+    the load stops with ``QualityLimitExceeded`` before writing any table when
+    one is exceeded. Returns (report of row counts read back, valid catalog
+    records for the log load).
     """
     records, rejected = stage_catalog_lines(spark, lines, output_root)
+    if quality_limits:
+        from playmart.plans.quality import catalog_quality_report, enforce_limits
+        enforce_limits(catalog_quality_report(records.drop("file_path")), quality_limits)
     write_star_table(star.songs_table(records), output_root, "songs")
     write_star_table(star.artists_table(records), output_root, "artists")
     qpath = join_path(output_root, QUARANTINE, quarantine_name)

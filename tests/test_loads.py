@@ -40,3 +40,11 @@ def test_full_load_twice_is_idempotent(spark, data, tmp_path):
     second = sorted(map(tuple, load.full_load_rerun(spark, songs, logs, out).collect()))
     assert first == second
     assert load.unfinished_tables(spark, out) == []
+
+
+def test_catalog_load_stops_on_quality_limit(spark, data, tmp_path):
+    import pytest
+    from playmart.plans.quality import QualityLimitExceeded
+    songs = spark.read.parquet(str(data / "sf0.001" / "song_json.parquet"))
+    with pytest.raises(QualityLimitExceeded):
+        load.catalog_load(spark, songs, str(tmp_path / "out"), quality_limits={"year_zero": 0})
