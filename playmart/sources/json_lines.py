@@ -38,23 +38,33 @@ def _value_kind(vtype: Column) -> Column:
             .when(vtype.startswith("ARRAY"), "array"))
 
 
+def _mismatch(kinds: dict[str, str], key: Column, vtype: Column) -> Column:
+    """True when ``key`` is a known key and ``vtype`` is a non-null value of another kind."""
+    cond = None
+    for name, kind in kinds.items():
+        cond = (F.when(key == F.lit(name), ~_kind_ok(kind, vtype)) if cond is None
+                else cond.when(key == F.lit(name), ~_kind_ok(kind, vtype)))
+    return cond.otherwise(F.lit(False)) & ~vtype.isin(*_NULL_TYPES)
+
+
 def _parse(lines: DataFrame, kinds: dict[str, str], line_col: str) -> DataFrame:
+    """Parse each line once into a map of top-level keys to Variant values.
+
+    The whole validity test is one pass over the map's entries, so the JSON
+    text is parsed a bounded number of times per line however many keys are
+    checked, even after the optimizer pushes the validity filter down.
+    """
     line = F.col(line_col)
-    v = F.try_parse_json(line)
     blank = line.isNull() | line.rlike(r"^\s*$")
-    is_object = (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-                 & F.rtrim(line).endswith("}") & F.ltrim(line).startswith("{"))
-    parsed = lines.withColumn("_v", v)
-    wrong = F.lit(False)
-    values = {}
-    for key, kind in kinds.items():
-        field = F.expr(f"variant_get(_v, '$.{key}')")
-        vtype = F.schema_of_variant(field)
-        wrong = wrong | (vtype.isNotNull() & ~vtype.isin(*_NULL_TYPES) & ~_kind_ok(kind, vtype))
-        target = schemas.KIND_TYPES[kind].simpleString()
-        values[key] = F.expr(f"try_variant_get(_v, '$.{key}', '{target}')")
-    reason = (F.when(blank, "blank").when(~is_object, "not_json").when(wrong, "wrong_type"))
-    return parsed.withColumns({"_reason": reason, **{f"_f_{k}": c for k, c in values.items()}})
+    fields = F.expr(f"try_cast(try_parse_json({line_col}) AS map<string, variant>)")
+    parsed = lines.withColumn("_m", fields)
+    is_object = (F.col("_m").isNotNull() & F.rtrim(line).endswith("}") & F.ltrim(line).startswith("{"))
+    wrong = F.exists(F.map_entries("_m"),
+                     lambda e: _mismatch(kinds, e["key"], F.schema_of_variant(e["value"])))
+    reason = F.when(blank, "blank").when(~is_object, "not_json").when(wrong, "wrong_type")
+    values = {f"_f_{k}": F.expr(f"try_variant_get(_m['{k}'], '$', '{schemas.KIND_TYPES[kind].simpleString()}')")
+              for k, kind in kinds.items()}
+    return parsed.withColumns({"_reason": reason, **values})
 
 
 def _split(parsed: DataFrame, keep: list[str], kinds: dict[str, str],
