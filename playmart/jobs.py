@@ -189,22 +189,22 @@ def repeat_listens(spark: SparkSession, root: str, min_plays: int = 5) -> DataFr
 
 def top_songs(spark: SparkSession, root: str) -> DataFrame:
     """Matched songs ranked by plays."""
-    return activity.top_songs(_songplays(spark, root))
+    return activity.top_songs_from_log(_events(spark, root), _catalog(spark, root))
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
     """Matched artists ranked by plays, with listeners."""
-    return activity.top_artists(_songplays(spark, root))
+    return activity.top_artists_from_log(_events(spark, root), _catalog(spark, root))
 
 
 def monthly_top_songs(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ``k`` most played matched songs of each month."""
-    return activity.monthly_top_songs(_songplays(spark, root), k)
+    return activity.monthly_top_songs_from_log(_events(spark, root), _catalog(spark, root), k)
 
 
 def artist_share_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Each artist's share of a month's matched plays."""
-    return activity.artist_share_monthly(_songplays(spark, root))
+    return activity.artist_share_monthly_from_log(_events(spark, root), _catalog(spark, root))
 
 
 # Catalog matching ---------------------------------------------------------------
@@ -226,7 +226,7 @@ def near_miss_matches(spark: SparkSession, root: str) -> DataFrame:
 
 def plays_by_release_decade(spark: SparkSession, root: str) -> DataFrame:
     """Matched plays by release decade of the matched record."""
-    return matching.plays_by_release_decade(_events(spark, root), _catalog(spark, root))
+    return activity.plays_by_release_decade_from_log(_events(spark, root), _catalog(spark, root))
 
 
 # Sessions and listener histories -------------------------------------------------

@@ -140,3 +140,76 @@ def artist_share_monthly(songplays: DataFrame) -> DataFrame:
     return (per_artist.join(F.broadcast(per_month), ["year", "month"])
             .select("year", "month", "artist_id", "plays",
                     (F.col("plays") / F.col("_month_plays")).alias("share")))
+
+
+# The same reports straight from the log and the catalog ------------------------------
+#
+# A songplays row is a play paired with one matching record, so any count over
+# songplays rows grouped by record columns equals the plays counted per match
+# key (and per user, or month), joined to the records holding that key. The
+# plays are aggregated first; only one row per key and user reaches the join.
+
+def _key_counts(events: DataFrame, *extra) -> DataFrame:
+    from playmart.plans.star import PLAY_MATCH_KEYS
+    p = plays(events)
+    for c in PLAY_MATCH_KEYS:
+        p = p.where(F.col(c).isNotNull())
+    return p.groupBy(*extra, *PLAY_MATCH_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def _matched(counts: DataFrame, catalog: DataFrame, record_cols: list[str],
+             rows_per_task: int | None = None) -> DataFrame:
+    """Per-key counts joined to every catalog record holding the key."""
+    from playmart.operators.match import DEFAULT_ROWS_PER_TASK, salted_left_join
+    from playmart.plans.star import CATALOG_MATCH_KEYS, PLAY_MATCH_KEYS
+    rec = catalog.select(*[F.col(c).alias(f"_k_{c}") for c in CATALOG_MATCH_KEYS],
+                         *[F.col(c).alias(f"rec_{c}") for c in record_cols])
+    return salted_left_join(counts, rec, PLAY_MATCH_KEYS, [f"_k_{c}" for c in CATALOG_MATCH_KEYS],
+                            "inner", rows_per_task or DEFAULT_ROWS_PER_TASK)
+
+
+def top_songs_from_log(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``top_songs`` computed from per-(key, user) play counts."""
+    m = _matched(_key_counts(events, "userId"), catalog, ["song_id"]).where(F.col("rec_song_id").isNotNull())
+    agg = (m.groupBy(F.col("rec_song_id").alias("song_id"))
+           .agg(F.sum("_n").alias("plays"), F.count_distinct(listener_id("userId")).alias("listeners")))
+    return rank_desc(agg, "plays").select("song_id", "plays", "listeners", "rank")
+
+
+def top_artists_from_log(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``top_artists`` computed from per-(key, user) play counts."""
+    m = _matched(_key_counts(events, "userId"), catalog, ["artist_id"]).where(F.col("rec_artist_id").isNotNull())
+    agg = (m.groupBy(F.col("rec_artist_id").alias("artist_id"))
+           .agg(F.sum("_n").alias("plays"), F.count_distinct(listener_id("userId")).alias("listeners")))
+    return rank_desc(agg, "plays").select("artist_id", "plays", "listeners", "rank")
+
+
+def _monthly(events: DataFrame, catalog: DataFrame, id_col: str) -> DataFrame:
+    counts = _key_counts(events, utc_year("ts").alias("year"), utc_month("ts").alias("month"))
+    m = _matched(counts, catalog, [id_col]).where(F.col(f"rec_{id_col}").isNotNull())
+    return m.groupBy("year", "month", F.col(f"rec_{id_col}").alias(id_col)).agg(F.sum("_n").alias("plays"))
+
+
+def monthly_top_songs_from_log(events: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
+    """``monthly_top_songs`` computed from per-(month, key) play counts."""
+    return rank_desc(_monthly(events, catalog, "song_id"), "plays", ["year", "month"], max_rank=k).select(
+        "year", "month", "song_id", "plays", "rank")
+
+
+def artist_share_monthly_from_log(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``artist_share_monthly`` computed from per-(month, key) play counts."""
+    per_artist = _monthly(events, catalog, "artist_id")
+    per_month = per_artist.groupBy("year", "month").agg(F.sum("plays").alias("_month_plays"))
+    # One row per month: its size is bounded by the time span, so it is broadcast.
+    return (per_artist.join(F.broadcast(per_month), ["year", "month"])
+            .select("year", "month", "artist_id", "plays",
+                    (F.col("plays") / F.col("_month_plays")).alias("share")))
+
+
+def plays_by_release_decade_from_log(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Matched songplays rows by the matched record's release decade, from per-(key, user) counts."""
+    m = _matched(_key_counts(events, "userId"), catalog, ["year"])
+    year = F.col("rec_year")
+    decade = F.when(year.isNotNull() & (year != 0), F.floor(year / 10) * 10).cast("long")
+    return (m.groupBy(decade.alias("decade"))
+            .agg(F.sum("_n").alias("plays"), F.count_distinct(listener_id("userId")).alias("listeners")))

@@ -104,3 +104,20 @@ def test_salted_wide_table_equals_plain(spark, data):
     plain = reports.enriched_plays(star.songplays_table(events, catalog, big), star.songs_table(catalog),
                                    star.one_row_per_artist(catalog), big)
     assert _bag(salted) == _bag(plain)
+
+
+def test_reports_from_log_equal_reports_over_songplays(spark, data):
+    from playmart.plans import activity, matching
+    root = str(data / "odd")
+    events = spark.read.parquet(f"{root}/listen_events.parquet")
+    catalog = spark.read.parquet(f"{root}/song_records.parquet")
+    sp = star.songplays_table(events, catalog)
+    pairs = [
+        (activity.top_songs(sp), activity.top_songs_from_log(events, catalog)),
+        (activity.top_artists(sp), activity.top_artists_from_log(events, catalog)),
+        (activity.monthly_top_songs(sp, 3), activity.monthly_top_songs_from_log(events, catalog, 3)),
+        (activity.artist_share_monthly(sp), activity.artist_share_monthly_from_log(events, catalog)),
+        (matching.plays_by_release_decade(events, catalog), activity.plays_by_release_decade_from_log(events, catalog)),
+    ]
+    for over_fact, from_log in pairs:
+        assert _bag(over_fact) == _bag(from_log)
