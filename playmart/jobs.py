@@ -97,9 +97,7 @@ def artists_played_in_year(spark: SparkSession, root: str, year: int = 2018) ->
 
 
 def _plays_per_user(spark: SparkSession, root: str) -> DataFrame:
-    catalog, events = _catalog(spark, root), _events(spark, root)
-    return reports.plays_per_user(star.songplays_table(events, catalog), star.songs_table(catalog),
-                                  hot_songs=reports.hot_ids(events, catalog, "song_id"))
+    return reports.plays_per_user_from_log(_events(spark, root), _catalog(spark, root))
 
 
 def plays_per_user(spark: SparkSession, root: str) -> DataFrame:

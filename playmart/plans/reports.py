@@ -114,3 +114,28 @@ def top_listener_profiles(per_user: DataFrame, users: DataFrame) -> DataFrame:
 def songs_preview(songs: DataFrame, n: int = 3) -> DataFrame:
     """The first ``n`` songs rows ordered by every column, nulls last."""
     return songs.orderBy(*[F.col(c).asc_nulls_last() for c in star.SONG_COLUMNS]).limit(n)
+
+
+def plays_per_user_from_log(events: DataFrame, catalog: DataFrame,
+                            rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """``plays_per_user`` without building the wide table.
+
+    A play becomes, in the wide table, one row per matching record with a null
+    song id, plus one row per songs row sharing the song id of each matching
+    record with a song id; an unmatched play stays one row. That weight depends
+    only on the play's (song, artist, length) key, so plays are counted per key
+    and user and multiplied by their key's weight.
+    """
+    counts = (star.plays(events).groupBy(*star.PLAY_MATCH_KEYS, "userId")
+              .agg(F.count(F.lit(1)).alias("_n")))
+    per_song = star.songs_table(catalog).groupBy("song_id").agg(F.count(F.lit(1)).alias("_songs"))
+    rec = catalog.select(*[F.col(c).alias(f"_k_{c}") for c in star.CATALOG_MATCH_KEYS], "song_id")
+    weights = (rec.join(per_song, "song_id", "left")
+               .groupBy(*[f"_k_{c}" for c in star.CATALOG_MATCH_KEYS])
+               .agg(F.sum(F.when(F.col("song_id").isNull(), F.lit(1)).otherwise(F.col("_songs")))
+                    .alias("_weight")))
+    j = salted_left_join(counts, weights, star.PLAY_MATCH_KEYS,
+                         [f"_k_{c}" for c in star.CATALOG_MATCH_KEYS], "left", rows_per_task)
+    per_user = (j.groupBy(F.col("userId").alias("user_id"))
+                .agg(F.sum(F.col("_n") * F.coalesce(F.col("_weight"), F.lit(1))).cast("long").alias("count")))
+    return per_user.orderBy(F.col("count").desc(), F.col("user_id").asc_nulls_last())

@@ -121,3 +121,14 @@ def test_reports_from_log_equal_reports_over_songplays(spark, data):
     ]
     for over_fact, from_log in pairs:
         assert _bag(over_fact) == _bag(from_log)
+
+
+def test_plays_per_user_from_log_equals_wide_count(spark, data):
+    from playmart.plans import reports
+    root = str(data / "odd")
+    events = spark.read.parquet(f"{root}/listen_events.parquet")
+    catalog = spark.read.parquet(f"{root}/song_records.parquet")
+    wide = reports.enriched_plays(star.songplays_table(events, catalog), star.songs_table(catalog),
+                                  star.one_row_per_artist(catalog))
+    want = wide.groupBy("user_id").count()
+    assert _bag(reports.plays_per_user_from_log(events, catalog, 20)) == _bag(want)
