@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import (
-    activity, append, load, matching, models, quality, reports, sessions, sketches, star, users,
+    activity, append, load, matching, models, primitives, quality, reports, sessions, sketches, star, users,
 )
 from playmart.session import work_dir
 from playmart.sources.json_lines import json_field_profile, parse_catalog_lines, parse_log_lines
@@ -448,3 +448,133 @@ def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFr
 def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Listeners clustered by the artists they play."""
     return models.listener_taste_clusters(_events(spark, root))
+
+
+# Relational steps on their own ----------------------------------------------------
+
+def song_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The songs columns of every catalog record."""
+    return primitives.song_columns(_catalog(spark, root))
+
+
+def renamed_play_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Play columns under the fact table's names."""
+    return primitives.renamed_play_columns(_events(spark, root))
+
+
+def play_calendar_parts(spark: SparkSession, root: str) -> DataFrame:
+    """start_time and UTC calendar parts of every play."""
+    return primitives.play_calendar_parts(_events(spark, root))
+
+
+def records_with_song_id(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog records with a song id."""
+    return primitives.records_with_song_id(_catalog(spark, root))
+
+
+def songplays_in_year(spark: SparkSession, root: str, year: int = 2018) -> DataFrame:
+    """Stored songplays of one play year, read through partition pruning."""
+    out = work_dir(spark, "songplays_year")
+    write_star_table(_songplays(spark, root), out, "songplays")
+    return primitives.plays_in_year(read_star_table(spark, out, "songplays"), year)
+
+
+def songplays_partition_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Stored songplays read back through the path pattern of the 2018 partitions."""
+    out = work_dir(spark, "songplays_scan")
+    write_star_table(_songplays(spark, root), out, "songplays")
+    return read_star_table(spark, out, "songplays", "year=2018/month=*")
+
+
+def songs_by_sql(spark: SparkSession, root: str) -> DataFrame:
+    """The songs rows selected by SQL over a temporary view of the catalog."""
+    _catalog(spark, root).createOrReplaceTempView("playmart_song_records")
+    return spark.sql("SELECT song_id, duration, artist_id, year, title "
+                     "FROM playmart_song_records WHERE song_id IS NOT NULL")
+
+
+def match_plays_to_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every play left-joined to the catalog records of its exact key (not written)."""
+    return _songplays(spark, root)
+
+
+def songplays_with_songs(spark: SparkSession, root: str) -> DataFrame:
+    """songplays left-joined to the songs rows of the same song id."""
+    catalog = _catalog(spark, root)
+    return primitives.plays_with_songs(_songplays(spark, root), star.songs_table(catalog))
+
+
+def songplays_with_artist(spark: SparkSession, root: str) -> DataFrame:
+    """songplays left-joined to one row of the play's artist."""
+    catalog = _catalog(spark, root)
+    return primitives.plays_with_artist(_songplays(spark, root), star.one_row_per_artist(catalog))
+
+
+def user_counts_with_names(spark: SparkSession, root: str) -> DataFrame:
+    """Per-user wide-table counts joined to the users rows."""
+    return primitives.user_counts_with_names(_plays_per_user(spark, root), star.users_table(_events(spark, root)))
+
+
+def distinct_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct user profiles of plays (the users table, not written)."""
+    return star.users_table(_events(spark, root))
+
+
+def distinct_play_times(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct play timestamps with their start time."""
+    return primitives.distinct_play_times(_events(spark, root))
+
+
+def play_count_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per user id."""
+    return primitives.play_count_by_user(_events(spark, root))
+
+
+def play_count_by_user_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """Plays per user id, most first."""
+    return primitives.play_count_by_user_sorted(_events(spark, root))
+
+
+def play_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Play time in epoch seconds, fraction kept."""
+    return primitives.play_time_function(_events(spark, root), "seconds")
+
+
+def play_start_time(spark: SparkSession, root: str) -> DataFrame:
+    """Play time as a timestamp, exact to the millisecond."""
+    return primitives.play_time_function(_events(spark, root), "start_time")
+
+
+def play_date(spark: SparkSession, root: str) -> DataFrame:
+    """UTC date of each play."""
+    return primitives.play_time_function(_events(spark, root), "date")
+
+
+def play_hour(spark: SparkSession, root: str) -> DataFrame:
+    """UTC hour of each play."""
+    return primitives.play_time_function(_events(spark, root), "hour")
+
+
+def play_day(spark: SparkSession, root: str) -> DataFrame:
+    """UTC day of month of each play."""
+    return primitives.play_time_function(_events(spark, root), "day")
+
+
+def play_week(spark: SparkSession, root: str) -> DataFrame:
+    """ISO week of each play."""
+    return primitives.play_time_function(_events(spark, root), "week")
+
+
+def play_month(spark: SparkSession, root: str) -> DataFrame:
+    """UTC month of each play."""
+    return primitives.play_time_function(_events(spark, root), "month")
+
+
+def play_year(spark: SparkSession, root: str) -> DataFrame:
+    """UTC calendar year of each play."""
+    return primitives.play_time_function(_events(spark, root), "year")
+
+
+def play_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Weekday of each play, Sunday=1 to Saturday=7."""
+    return primitives.play_time_function(_events(spark, root), "weekday")
