@@ -422,7 +422,7 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Churn scores for every listener; the model and its held-out AUC are saved."""
     out = work_dir(spark, "churn_model")
-    scores, auc = models.churn_prediction(_events(spark, root), f"{out}/model")
+    scores, auc = models.churn_prediction(_events(spark, root), f"{out}/model", f"{out}/scores")
     _save_metric(spark, f"{out}/metrics", "held_out_auc", auc)
     return scores
 
@@ -430,7 +430,7 @@ def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
 def upgrade_prediction(spark: SparkSession, root: str) -> DataFrame:
     """Upgrade scores for listeners first seen free; the model and its held-out AUC are saved."""
     out = work_dir(spark, "upgrade_model")
-    scores, auc = models.upgrade_prediction(_events(spark, root), f"{out}/model")
+    scores, auc = models.upgrade_prediction(_events(spark, root), f"{out}/model", f"{out}/scores")
     _save_metric(spark, f"{out}/metrics", "held_out_auc", auc)
     return scores
 
