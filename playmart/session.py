@@ -14,11 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution to coalesce small
-# shuffles and split skewed join partitions at run time, UTC calendar parts.
+# shuffles and split skewed join partitions at run time, shuffle and scan
+# partitions sized to a few hundred megabytes, UTC calendar parts.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
