@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart import schemas
-from playmart.functions.events import is_play
 from playmart.plans import star
 from playmart.session import join_path
 from playmart.sources.json_lines import parse_catalog_lines, parse_log_lines

@@ -8,13 +8,13 @@ Sequences (the next event of a session, a user's previous level) use
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import CANCEL_PAGE, is_listener, is_play, listener_id
+from playmart.functions.events import CANCEL_PAGE, is_listener, is_play
 from playmart.functions.time import MS_PER_DAY, monday_of, ms_to_timestamp, utc_date, utc_month, utc_year
 from playmart.operators.match import salted_left_join
-from playmart.operators.pick import asc_nulls_last, pick_first
+from playmart.operators.pick import asc_nulls_last
 from playmart.operators.sequence import with_next
 from playmart.schemas import EVENT_CONTENT_COLUMNS
 

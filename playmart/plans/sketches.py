@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playmart.functions.events import is_play, listener_id
+from playmart.functions.events import listener_id
 from playmart.functions.time import utc_date
 from playmart.plans.sessions import session_summary
 from playmart.plans.star import plays
@@ -96,8 +96,13 @@ def approx_top_tracks(events: DataFrame, support: float = 0.001) -> DataFrame:
     the support and none under half of it.
     """
     import math
+    from playmart.session import checkpoint_root
     k = math.ceil(4 / support)
-    summaries = _tracks(events).select("song", "artist").mapInPandas(_misra_gries(k), _SUMMARY)
+    checkpoint_root(events.sparkSession)
+    # The summaries (at most k + 1 rows per task) are checkpointed, so the
+    # plays are read once although the total and the counts both use them.
+    summaries = (_tracks(events).select("song", "artist").mapInPandas(_misra_gries(k), _SUMMARY)
+                 .checkpoint(eager=True))
     total = summaries.agg(F.sum("rows")).scalar()
     merged = (summaries.where(F.col("song").isNotNull())
               .groupBy("song", "artist").agg(F.sum("count").alias("plays_estimate")))

@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from playmart import schemas
 from playmart.functions.events import is_listener, is_play
-from playmart.functions.time import MS_PER_DAY, MS_PER_HOUR, file_date, ms_to_timestamp, utc_date
+from playmart.functions.time import MS_PER_HOUR, ms_to_timestamp, utc_date
 from playmart.operators.pick import asc_nulls_last, pick_first
 from playmart.plans import star
 from playmart.plans.load import LOG_REJECT
