@@ -578,3 +578,10 @@ def play_year(spark: SparkSession, root: str) -> DataFrame:
 def play_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Weekday of each play, Sunday=1 to Saturday=7."""
     return primitives.play_time_function(_events(spark, root), "weekday")
+
+
+def active_listeners_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated active listeners per day, week and month, from stored daily sketches."""
+    out = work_dir(spark, "listener_sketches")
+    sketches.daily_listener_sketches(_events(spark, root)).write.mode("overwrite").parquet(out)
+    return sketches.active_listeners_by_period(spark.read.parquet(out))

@@ -112,3 +112,27 @@ def approx_top_tracks(events: DataFrame, support: float = 0.001) -> DataFrame:
 def sample_plays(events: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable Bernoulli sample of plays: each kept with probability ``fraction``."""
     return plays(events).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def daily_listener_sketches(events: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One HLL sketch of listeners per UTC date, with the date's event count.
+
+    Stored, these sketches answer distinct-listener questions for any set of
+    days (weeks, months, campaigns) without reading the log again.
+    """
+    return (events.groupBy(utc_date("ts").alias("date"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.hll_sketch_agg(listener_id(), lg_k).alias("sketch")))
+
+
+def active_listeners_by_period(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct listeners per day, ISO week (from Monday) and month,
+    by unioning stored daily sketches."""
+    from playmart.functions.time import monday_of
+    periods = {"day": F.col("date"), "week": monday_of(F.col("date")), "month": F.trunc("date", "month")}
+    parts = [sketches.groupBy(start.alias("period_start"))
+             .agg(F.sum("events").alias("events"),
+                  F.hll_sketch_estimate(F.hll_union_agg("sketch", True)).alias("active_users"))
+             .select(F.lit(name).alias("period"), "period_start", "events", "active_users")
+             for name, start in periods.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

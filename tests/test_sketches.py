@@ -76,3 +76,19 @@ def test_sample_is_repeatable_subset(spark, data):
     n = events.where("page = 'NextSong'").count()
     assert abs(len(rows_a) - 0.05 * n) <= 4 * math.sqrt(n * 0.05 * 0.95)
     assert all(r[4] == "NextSong" for r in rows_a)
+
+
+def test_active_listeners_by_period(spark, data):
+    root = data / "sf0.01"
+    exact = {}
+    for period, trunc in [("day", "day"), ("week", "week"), ("month", "month")]:
+        for start, n in duckdb.sql(f"""SELECT CAST(date_trunc('{trunc}', make_timestamp(ts * 1000)) AS DATE),
+                count(DISTINCT userId) FROM read_parquet('{root}/listen_events.parquet')
+                WHERE userId <> '' GROUP BY 1""").fetchall():
+            exact[(period, start)] = n
+    sk = sketches.daily_listener_sketches(_events(spark, root))
+    rows = sketches.active_listeners_by_period(sk).collect()
+    assert {r["period"] for r in rows} == {"day", "week", "month"}
+    for r in rows:
+        want = exact.get((r["period"], r["period_start"]), 0)
+        assert abs(r["active_users"] - want) <= 0.02 * want
