@@ -11,9 +11,13 @@ CANCEL_PAGE = "Cancellation Confirmation"
 
 
 def is_play(page: str | Column = "page") -> Column:
-    """True for a song play: page is exactly 'NextSong'; a null page is not a play."""
+    """True for a song play: page is exactly 'NextSong'.
+
+    A null page gives null, which filters and conditional counts treat as
+    false; the plain equality is pushed down to Parquet scans as a filter.
+    """
     col = F.col(page) if isinstance(page, str) else page
-    return F.coalesce(col == F.lit(PLAY_PAGE), F.lit(False))
+    return col == F.lit(PLAY_PAGE)
 
 
 def is_listener(user: str | Column = "userId") -> Column:

@@ -84,7 +84,10 @@ def _songplays(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_plays(spark: SparkSession, root: str) -> DataFrame:
     """Every play with its song columns and one row of its artist."""
-    catalog, events = _catalog(spark, root), _events(spark, root)
+    return _enriched(_catalog(spark, root), _events(spark, root))
+
+
+def _enriched(catalog: DataFrame, events: DataFrame) -> DataFrame:
     return reports.enriched_plays(star.songplays_table(events, catalog), star.songs_table(catalog),
                                   star.one_row_per_artist(catalog),
                                   hot_songs=reports.hot_ids(events, catalog, "song_id"),
@@ -92,8 +95,13 @@ def enriched_plays(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artists_played_in_year(spark: SparkSession, root: str, year: int = 2018) -> DataFrame:
-    """Artist name of every wide-table row played in ``year``."""
-    return reports.artists_played_in_year(enriched_plays(spark, root), year)
+    """Artist name of every wide-table row played in ``year``.
+
+    The play year is a function of ts, so the year becomes a ts range that
+    the Parquet scan can use to skip row groups before any join.
+    """
+    events = _events(spark, root).where(reports.ts_in_year("ts", year))
+    return reports.artists_played_in_year(_enriched(_catalog(spark, root), events), year)
 
 
 def _plays_per_user(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,14 @@ def hot_ids(events: DataFrame, catalog: DataFrame, id_col: str,
     return hot_from_counts(counts, [id_col], rows_per_task)
 
 
+def ts_in_year(ts: str, year: int):
+    """Epoch-millisecond ``ts`` within the UTC calendar year ``year``."""
+    import calendar
+    start = calendar.timegm((year, 1, 1, 0, 0, 0)) * 1000
+    end = calendar.timegm((year + 1, 1, 1, 0, 0, 0)) * 1000
+    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
+
+
 def artists_played_in_year(wide: DataFrame, year: int = 2018) -> DataFrame:
     """Artist name of every wide row whose play year is ``year``; repeats kept."""
     return wide.where(F.col("year") == F.lit(year)).select("artist_name")
