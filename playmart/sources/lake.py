@@ -19,15 +19,24 @@ from playmart.session import join_path
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                mode: str = "overwrite") -> None:
+                mode: str = "overwrite", files_per_partition: int = 1) -> None:
     """Write ``df`` as Parquet at ``path``, replacing the table by default.
 
-    Before a partitioned write the rows are rebalanced on the partition
-    columns, so each output partition is written by a few tasks rather than
-    every task writing a small file into every partition.
+    Before a partitioned write the rows are hash-partitioned on the partition
+    columns into as many tasks as the cluster has slots, so each output folder
+    gets ``files_per_partition`` files rather than one small file from every
+    task. The task count is fixed so adaptive execution cannot fold a table of
+    thousands of small folders into a single writing task. Tables where one
+    partition value holds a large share of the rows should raise
+    ``files_per_partition``: such a folder is then written by that many tasks.
     """
     if partition_by:
-        df = df.repartition(*partition_by)
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 2
+        keys = [F.col(c) for c in partition_by]
+        if files_per_partition > 1:
+            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+            keys.append(spread)
+        df = df.repartition(tasks, *keys)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
