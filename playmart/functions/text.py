@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +11,7 @@ from pyspark.sql import types as T
 @F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC form; Spark SQL has no built-in normalization."""
-    return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else None)
+    return text.str.normalize("NFC")
 
 
 def normal_form(col: str | Column) -> Column:
