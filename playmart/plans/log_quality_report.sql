@@ -6,11 +6,11 @@ UNION ALL SELECT 'play_missing_song', count(*) FILTER (WHERE page = 'NextSong' A
 UNION ALL SELECT 'song_outside_play', count(*) FILTER (WHERE page IS DISTINCT FROM 'NextSong' AND song IS NOT NULL) FROM f
 UNION ALL SELECT 'late', count(*) FILTER (WHERE fd > ed) FROM f
 UNION ALL SELECT 'null_level', count(*) FILTER (WHERE level IS NULL) FROM f
-UNION ALL SELECT 'repeated_row', coalesce(sum(n - 1), 0) FROM (
+UNION ALL SELECT 'repeated_row', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
   SELECT count(*) AS n FROM listen_events
   GROUP BY ts, userId, sessionId, itemInSession, page, auth, method, status, level, firstName, lastName,
            gender, location, userAgent, registration, song, artist, length, source_file)
-UNION ALL SELECT 'redelivered', coalesce(sum(n - 1), 0) FROM (
+UNION ALL SELECT 'redelivered', CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (
   SELECT count(*) AS n FROM listen_events
   GROUP BY ts, userId, sessionId, itemInSession, page, auth, method, status, level, firstName, lastName,
            gender, location, userAgent, registration, song, artist, length)
