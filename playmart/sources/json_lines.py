@@ -56,9 +56,8 @@ def _parse(lines: DataFrame, kinds: dict[str, str], line_col: str) -> DataFrame:
     """
     line = F.col(line_col)
     blank = line.isNull() | line.rlike(r"^\s*$")
-    fields = F.expr(f"try_cast(try_parse_json({line_col}) AS map<string, variant>)")
-    parsed = lines.withColumn("_m", fields)
-    is_object = (F.col("_m").isNotNull() & F.rtrim(line).endswith("}") & F.ltrim(line).startswith("{"))
+    parsed = lines.withColumn("_m", _object_fields(line_col))
+    is_object = F.col("_m").isNotNull()
     wrong = F.exists(F.map_entries("_m"),
                      lambda e: _mismatch(kinds, e["key"], F.schema_of_variant(e["value"])))
     reason = F.when(blank, "blank").when(~is_object, "not_json").when(wrong, "wrong_type")
@@ -99,18 +98,26 @@ def parse_log_lines(lines: DataFrame, line_col: str = "line",
     return _split(parsed, ["file_path", "line_no", line_col], kinds, order, list(carry))
 
 
+def _object_fields(line_col: str) -> Column:
+    """The line's top-level keys mapped to Variant values, or null when the
+    line is not exactly one JSON object.
+
+    Wrapping the line in brackets makes trailing text after the object, or a
+    second object, invalid JSON; the object is then the array's only element.
+    """
+    wrapped = f"try_parse_json(concat('[', {line_col}, ']'))"
+    return F.expr(f"CASE WHEN variant_get({wrapped}, '$[1]') IS NULL "
+                  f"THEN try_cast(variant_get({wrapped}, '$[0]') AS map<string, variant>) END")
+
+
 def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Top-level keys of JSON-object lines: presence, nulls and value kinds.
 
     One row per key: lines containing it, lines where it is null, and the sorted
     distinct kinds of its non-null values.
     """
-    line = F.col(line_col)
-    v = F.try_parse_json(line)
-    objects = lines.select(v.alias("_v"), line.alias("_line")).where(
-        F.col("_v").isNotNull() & F.schema_of_variant("_v").startswith("OBJECT")
-        & F.rtrim("_line").endswith("}") & F.ltrim("_line").startswith("{"))
-    fields = objects.select(F.explode(F.col("_v").cast("map<string,variant>")).alias("key", "value"))
+    objects = lines.select(_object_fields(line_col).alias("_m")).where(F.col("_m").isNotNull())
+    fields = objects.select(F.explode("_m").alias("key", "value"))
     vtype = F.schema_of_variant("value")
     is_null = vtype.isin(*_NULL_TYPES)
     return (fields.groupBy("key")

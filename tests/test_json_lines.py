@@ -84,11 +84,15 @@ def test_made_up_lines(spark):
         ("a", 6, '{"userId": 7}'),
         ("a", 7, '{"ts": null, "extra": {"nested": [1]}}'),
         ("a", 8, '{"song": "caf\\u00e9 "}'),
+        ("a", 9, '{"ts": 1}{"ts": 2}'),
+        ("a", 10, '{"ts": 1} trailing'),
+        ("a", 11, '{"ts": 1}, {"ts": 2}'),
     ]
     df = spark.createDataFrame(lines, "file_path string, line_no long, line string")
     good, bad = parse_log_lines(df)
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
-    assert reasons == {1: "blank", 2: "not_json", 3: "not_json", 4: "wrong_type", 5: "wrong_type", 6: "wrong_type"}
+    assert reasons == {1: "blank", 2: "not_json", 3: "not_json", 4: "wrong_type", 5: "wrong_type", 6: "wrong_type",
+                       9: "not_json", 10: "not_json", 11: "not_json"}
     rows = {r["line_no"]: r for r in good.collect()}
     assert rows[0]["length"] == 3.0 and rows[0]["ts"] == 1 and rows[0]["userId"] == "7"
     assert rows[7]["ts"] is None
