@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution to coalesce small
 # shuffles and split skewed join partitions at run time, shuffle and scan
@@ -64,6 +64,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/playmart/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stage_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Cuts the lineage: later steps reread files that every executor sees, so a
+    lost executor repeats only its own reads, and values that depend on how
+    rows were dealt out (row ids, samples) stay as first written.
+    """
+    path = work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts for local paths and Hadoop URIs alike."""
     if "://" in root or root.startswith("file:"):
