@@ -1,0 +1,41 @@
+"""Connected components of a large graph by repeated contraction."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playmart.session import stage_table
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every node of ``links`` (columns ``a``, ``b``) to one node of its component.
+
+    Returns ``node`` and ``root``. Each round every node points to the
+    neighbour (or itself) with the smallest random rank, pointers are followed
+    once more, and links are redrawn between the nodes pointed to. A constant share of
+    the nodes goes away each round, so long chains end as soon as wide groups,
+    and the links left are written to the shared checkpoint folder.
+    """
+    left = stage_table(links.where("a <> b").distinct(), "links")
+    nodes = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    pointers, turn = [], 0
+    while not left.isEmpty():
+        both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        rank = F.struct(F.xxhash64("n", F.lit(turn)).alias("r"), F.col("n").alias("to"))
+        near = (both.select("a", F.explode(F.array("a", "b")).alias("n")).groupBy("a")
+                .agg(F.min(rank).alias("m")).select(F.col("a").alias("at"), F.col("m.to").alias("to")))
+        near = stage_table(near, "pointers")
+        step = near.join(near.select(F.col("at").alias("to"), F.col("to").alias("further")), "to").select(
+            "at", F.col("further").alias("to"))
+        step = stage_table(step, "pointers")
+        pointers.append(step)
+        ends = [step.select(F.col("at").alias(c), F.col("to").alias(f"_{c}")) for c in ("a", "b")]
+        left = stage_table(left.join(ends[0], "a").join(ends[1], "b")
+                           .select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a <> b").distinct(), "links")
+        turn += 1
+    out = nodes.withColumn("root", F.col("node"))
+    for step in pointers:
+        out = (out.join(step, out["root"] == step["at"], "left")
+               .select("node", F.coalesce("to", "root").alias("root")))
+    return out
