@@ -8,13 +8,17 @@ Hashes are 64 bits wide and the same on every machine.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 
 _U = np.uint64
 _P = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) | _U(1)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: For each byte, whether it stands between words.
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+#: As above, with all ASCII characters but digits and letters between words.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -45,16 +49,33 @@ _POW = _powers(_P, _WINDOW)
 _INV = _powers(pow(_P, -1, 2**64), _WINDOW)
 
 
-def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of every text.
+@dataclass
+class Words:
+    """The words of a list of texts, in reading order.
 
-    Returns the hashes of all words in reading order, and ``offsets`` with one
-    more entry than ``texts``: the words of text i are ``hashes[offsets[i]:offsets[i + 1]]``.
-    A null text has no words.
+    ``hashes``, ``start`` and ``end`` have one entry per word; the latter two
+    are places in ``data``, the joined bytes of all texts. The words of text i
+    stand at ``offsets[i]:offsets[i + 1]``.
     """
-    data = b"\n".join([t or b"" for t in texts]) + b"\n"
-    raw = _LOWER[np.frombuffer(data, np.uint8)]
-    inside = ~_SPACE[raw]
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    data: np.ndarray
+
+
+def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """``hashes`` and ``offsets`` of the words between white space."""
+    words = scan(texts)
+    return words.hashes, words.offsets
+
+
+def scan(texts: list[bytes | None], between: np.ndarray = WHITE_SPACE) -> Words:
+    """Find and hash every word of every text. A null text has no words."""
+    data = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", np.uint8)
+    raw = _LOWER[data]
+    inside = ~between[raw]
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
         edge = np.concatenate([[0], edge])
@@ -80,7 +101,7 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter((len(t) + 1 if t else 1 for t in texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
     offsets = np.concatenate([[0], np.searchsorted(start, ends)])
-    return mix(h + (end - start).astype(np.uint64)), offsets
+    return Words(mix(h + (end - start).astype(np.uint64)), offsets, start, end, data)
 
 
 def shingle_sets(texts: list[bytes | None], width: int) -> list[np.ndarray]:
