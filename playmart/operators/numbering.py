@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from playmart.session import stage_table
 
+#: Rows of (task, groups, shift) that are sent to every task at most.
+BROADCAST_ROWS = 100_000
 
-def number_rows(df: DataFrame, order_by: list[str | Column], within: list[str] | None = None,
+
+def number_rows(df: DataFrame, order_by: list[str | Column] | None = None, within: list[str] | None = None,
                 name: str = "position") -> DataFrame:
-    """Add ``name``: 0, 1, 2, ... in the given order, starting anew for each value of ``within``.
+    """Add ``name``: 0, 1, 2, ... in the given order (any, without one), starting anew for each value of ``within``.
 
     A range shuffle sorts the rows across tasks, and each task's rows get
     increasing ids. One row per task and group then suffices to turn these ids
@@ -20,9 +23,9 @@ def number_rows(df: DataFrame, order_by: list[str | Column], within: list[str] |
     may cut the tasks elsewhere.
     """
     within = within or []
-    keys = [*within, *order_by]
-    ids = stage_table(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-                      .withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    keys = [*within, *(order_by or [])]
+    ranked = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+    ids = stage_table(ranked.withColumn("_id", F.monotonically_increasing_id()), "numbered")
     # Row ids hold the task number above their lowest 33 bits.
     ids = ids.withColumn("_task", F.shiftright("_id", 33))
     runs = ids.groupBy("_task", *within).agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
@@ -33,6 +36,7 @@ def number_rows(df: DataFrame, order_by: list[str | Column], within: list[str] |
     same = F.col("_task") == F.col("_t")
     for i, c in enumerate(within):
         same = same & F.col(c).eqNullSafe(F.col(f"_w{i}"))
-    # At most one row per task and group border: small enough to broadcast at any table size.
-    return (ids.join(F.broadcast(runs), same)
-            .withColumn(name, F.col("_id") + F.col("_shift")).select(*df.columns, name))
+    # One row per task, or per group and task that holds it: small unless there are very many groups.
+    if runs.count() <= BROADCAST_ROWS:
+        runs = F.broadcast(runs)
+    return ids.join(runs, same).withColumn(name, F.col("_id") + F.col("_shift")).select(*df.columns, name)
