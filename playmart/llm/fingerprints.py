@@ -37,7 +37,9 @@ def add_codes(docs: DataFrame, text: str = "text", name: str = "codes") -> DataF
     bin_of = lambda v: F.shiftright(v, 63 - (BINS - 1).bit_length())
     shingles = F.slice(F.transform("_words", ranked), 1, F.greatest(F.size("_words") - WIDTH + 1, F.lit(1)))
     out = out.withColumn("_ranked", F.sort_array(shingles))
-    out = out.withColumn("_low", F.filter("_ranked", lambda v, i: (i == 0) | (bin_of(v) != bin_of(F.get("_ranked", i - 1)))))
+    # The smallest value of a bin differs from the value before it in the bin's bits.
+    out = out.withColumn("_low", F.filter("_ranked", lambda v, i: F.coalesce(
+        v.bitwiseXOR(F.get("_ranked", i - 1)) >= F.lit(2**63 // BINS), F.lit(True))))
     code = lambda v: v.bitwiseAND(F.lit(2**BITS - 1)).cast("int")
     out = out.withColumn("_codes", F.transform("_low", code)).withColumn(
         "_bins", F.transform("_low", lambda v: bin_of(v).cast("int")))
