@@ -10,9 +10,9 @@ similarity of at least ``percent`` / 100. The search works in four steps.
    to post each class under a prefix of its coordinate values, rarest first:
    any two that agree so often share a posting there. Values that very many
    documents have, such as those of a common line, come last and are skipped.
-3. Postings with several classes form candidate groups. Inside a group, agreeing
-   coordinates are counted, and pairs above the threshold are confirmed on full
-   shingle sets. Large groups are dealt out in blocks.
+3. Classes that collide in several postings form candidate groups. Inside a
+   group, agreeing coordinates are counted, and pairs above the threshold are
+   confirmed on full shingle sets. Large groups are dealt out in blocks.
 4. Links form components; the smallest document id names each.
 
 The prefix order only decides the work, never the result.
@@ -38,6 +38,11 @@ _FACTORS = _RNG.integers(1, 2**32, (COORDINATES, 1), dtype=np.uint32) | np.uint3
 _SHIFTS = _RNG.integers(0, 2**32, (COORDINATES, 1), dtype=np.uint32)
 #: A value is frequent from this share of all documents on; this bounds the table of frequent values.
 FREQUENT_SHARE = 1 / 8192
+#: Pairs are counted in lists of up to this many classes.
+SHORT_LIST = 32
+#: Postings that two linked classes share at least, unless one of these is a long list. The threshold on
+#: whole signatures makes sure of one; pairs at the similarity limit share twenty on average.
+COLLISIONS = 4
 BLOCK = 2000
 HUBS = 64
 
@@ -163,6 +168,19 @@ def _link(percent: int, threshold: int, across: bool):
     return run
 
 
+def _candidates(postings: DataFrame) -> DataFrame:
+    """Links between classes that may be alike, from postings that at least two classes share.
+
+    Collisions are counted for all pairs in short lists. A long list links its
+    members through one of them, since counting its pairs would take too long.
+    """
+    pairs = (postings.where(F.col("n") <= SHORT_LIST).groupBy("token").agg(F.collect_list("node").alias("nodes"))
+             .select(F.explode("nodes").alias("a"), "nodes")
+             .select("a", F.explode(F.filter("nodes", lambda x: x > F.col("a"))).alias("b"))
+             .groupBy("a", "b").count().where(F.col("count") >= COLLISIONS).select("a", "b"))
+    return pairs.unionByName(postings.where(F.col("n") > SHORT_LIST).select(F.col("node").alias("a"), "b"))
+
+
 def _confirmed(sets: DataFrame, percent: int, threshold: int) -> DataFrame:
     """Enough true links to join whatever belongs together in each candidate group."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("long")
@@ -216,7 +234,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = stage_table(signed.where("n_shingles > 0").groupBy("k1", "k2").agg(first)
                           .select("k1", "k2", "first", F.col("first.row").alias("node")), "classes")
 
-    least = max(4, int(signed.count() * FREQUENT_SHARE))
+    least = max(SHORT_LIST, int(signed.count() * FREQUENT_SHARE))
     frequent = (signed.where("n_shingles > 0").select("signature").mapInArrow(_repeated, "token long, n long")
                 .groupBy("token").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow().sort_by("token"))
     frequent = docs.sparkSession.sparkContext.broadcast(
@@ -225,7 +243,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     postings = (signed.join(classes.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "signature")
                 .mapInArrow(_post(frequent, COORDINATES - threshold + 1), "token long, node long"))
     heads = postings.groupBy("token").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = connected_components(postings.join(heads, "token").select(F.col("node").alias("a"), "b"))
+    groups = connected_components(_candidates(stage_table(postings.join(heads, "token"), "postings")))
 
     members = groups.select("node", F.col("root").alias("grp"))
     sized = members.join(members.groupBy("grp").agg(F.count(F.lit(1)).alias("size")), "grp")

@@ -51,9 +51,10 @@ def made_up_rows():
     return [(i * 3, t, "other") for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("block", [2000, 20])
-def test_equals_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, short", [(2000, 32), (20, 5)])
+def test_equals_all_pairs(spark, monkeypatch, block, short):
     monkeypatch.setattr(nd, "BLOCK", block)
+    monkeypatch.setattr(nd, "SHORT_LIST", short)
     monkeypatch.setattr(nd, "HUBS", 4)
     rows = made_up_rows()
     got = nd.near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3), 4, 80).collect()
@@ -68,8 +69,7 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     df = spark.createDataFrame(rows, SCHEMA)
     kept = nd.drop_near_duplicates(df)
     assert kept.columns == df.columns
-    assert sorted(r["text"] or "" for r in kept.collect()) == ["", text, "other words here", "quite another text"][:1] + sorted(
-        [text, "other words here", "quite another text"])
+    assert sorted(r["text"] or "" for r in kept.collect()) == ["", text, "other words here", "quite another text"]
     assert nd.near_duplicates(df.limit(0)).count() == 0
 
 
