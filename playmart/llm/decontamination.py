@@ -130,7 +130,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         _cut("doc_id", widths, known), schema.format("doc_id"))
     pairs = hits.select("doc_id", "form", "window", F.col("filled").alias("theirs")).join(
         asked.select("item_id", "form", "window", F.col("filled").alias("ours")), ["form", "window"])
-    pairs = pairs.groupBy("doc_id", "item_id", "form", "window").agg(F.min(F.struct("theirs", "ours")).alias("w"))
+    pairs = stage_table(pairs.groupBy("doc_id", "item_id", "form", "window").agg(
+        F.min(F.struct("theirs", "ours")).alias("w")), "leaks")
     # A value of the question that answers to several values of the text is unsteady.
     value = F.explode_outer(F.arrays_zip("w.ours", "w.theirs")).alias("v")
     values = (pairs.select("doc_id", "item_id", "form", "window", value)
