@@ -242,6 +242,11 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return sessions.session_summary(_events(spark, root))
 
 
+def session_funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Share of sessions that go from the upgrade page to submitting an upgrade, per month and level."""
+    return sessions.session_funnel_conversion(_events(spark, root))
+
+
 def sessions_per_user(spark: SparkSession, root: str) -> DataFrame:
     """Sessions, plays per session and active days per listener."""
     return sessions.sessions_per_user(_events(spark, root))

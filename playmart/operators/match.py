@@ -6,7 +6,7 @@ Here the hot keys are found first with a map-side-combined count; each hot key
 is then split into ``ceil(rows / rows_per_task)`` salts: its left rows are
 spread over the salts by a hash of the whole row (deterministic, so a lost task
 recomputes the same rows) and its right rows are copied once per salt. Cold
-keys keep salt 0. The set of hot keys holds at most ``left rows /
+keys keep salt 0. Rows with a null key match nothing and are spread by their hash. The set of hot keys holds at most ``left rows /
 rows_per_task`` entries, which bounds what is broadcast.
 """
 
@@ -52,9 +52,10 @@ def salted_left_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str]
 
     row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     salted_left = (left.join(hot_l, left_keys, "left")
-                   .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
+                   .withColumn("_salt", F.when(~_all_not_null(left_keys), F.hash(*left.columns))
+                               .when(F.col("_salts").isNull(), F.lit(0))
                                .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
-                   .drop("_salts"))
+                   .select(*left.columns, "_salt"))
     salted_right = (right.where(_all_not_null(right_keys))
                     .join(hot_r, right_keys, "left")
                     .withColumn("_rsalt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))

@@ -1,29 +1,25 @@
 """Load the activity log one delivery date at a time into existing tables.
 
-For each date not yet loaded, oldest first, the date's lines are parsed and:
+A ledger holds the path of every log file loaded. Files not in it are parsed
+once, then loaded date by date, oldest first. For each date:
 
 * new distinct users rows are appended, anti-joined null-safely against the
   stored table, so repeats across days never duplicate a row;
 * new distinct play timestamps are appended to their year/month partitions,
   anti-joined against only the stored partitions of the same months (a late
   event never re-adds a timestamp an earlier file brought);
-* the date's songplays are written under ``year=/month=/load_date=``
-  partitions with dynamic partition overwrite, so no other partition is
-  rewritten and publishing a date twice replaces rather than duplicates it;
-* rejected lines go to a per-date quarantine folder.
-
-A marker per loaded date is written last; marked dates are skipped, so a
-restart resumes after the last finished date and repeating a load changes
-nothing.
-
-When several dates are pending (a backfill, or a restart after an outage)
-they can be loaded in one pass: every table ends exactly as if the dates had
-been loaded in turn, because a users row or timestamp is appended once
-whichever date brings it first, and songplays partitions are per date.
+* songplays are written under one partition for each file, with dynamic
+  partition overwrite. A file that arrives after its date was loaded adds its
+  own plays, and loading a file twice replaces its rows;
+* the date's files enter the ledger last, so a restart resumes after the last
+  finished date, and repeating a load changes nothing.
+
+Rejected lines go to a quarantine table, partitioned by file as well.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,31 +29,20 @@ from playmart import schemas
 from playmart.functions.time import file_date
 from playmart.plans import star
 from playmart.plans.load import QUARANTINE, _events_from_scan
-from playmart.session import join_path
-from playmart.sources.json_lines import parse_log_lines
+from playmart.session import join_path, stage_table
+from playmart.sources.json_lines import checked_lines
 from playmart.sources.lake import is_complete, read_star_table, table_row_counts
 
-LEDGER = "_loaded_dates"
-LOAD_DATE = "load_date"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _mark(spark: SparkSession, output_root: str, tag: str) -> None:
-    fs, p = _fs(spark, join_path(output_root, LEDGER, tag))
-    fs.create(p, True).close()
+LEDGER = "_loaded_files"
+LOAD_FILE = "load_file"
 
 
-def loaded_dates(spark: SparkSession, output_root: str) -> set[str]:
-    """Delivery dates already loaded under ``output_root``."""
-    fs, p = _fs(spark, join_path(output_root, LEDGER))
-    if not fs.exists(p):
-        return set()
-    return {s.getPath().getName() for s in fs.listStatus(p)}
+def loaded_files(spark: SparkSession, output_root: str) -> DataFrame:
+    """Paths of the log files already loaded under ``output_root``: column file_path."""
+    path = join_path(output_root, LEDGER)
+    if not is_complete(spark, path):
+        return spark.createDataFrame([], "file_path string")
+    return spark.read.schema("file_path string").parquet(path)
 
 
 def _null_safe_anti(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
@@ -66,80 +51,55 @@ def _null_safe_anti(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataF
     return new.join(s, cond, "left_anti")
 
 
-def delivery_dates(lines: DataFrame) -> list:
-    """Distinct delivery dates of the lines, oldest first (one row per calendar day)."""
-    rows = lines.select(file_date("file_path").alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in rows]
-
-
-def _tag(day) -> str:
-    return "undated" if day is None else day.isoformat()
-
-
-def load_log_dates(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
-                   tags: list[str]) -> None:
-    """Append the lines of the delivery dates ``tags`` to users, time and songplays.
-
-    ``lines`` must carry ``_tag``, the delivery date of each line as text.
-    """
-    good, bad = parse_log_lines(lines.where(F.col("_tag").isin(*tags)), carry=["_tag"])
-    ev = _events_from_scan(good).withColumn(LOAD_DATE, F.col("_tag"))
-    users_path = join_path(output_root, "users")
-    time_path = join_path(output_root, "time")
-    sp_path = join_path(output_root, "songplays")
+def _append_users(spark: SparkSession, ev: DataFrame, output_root: str) -> None:
+    new = star.users_table(ev)
+    if is_complete(spark, join_path(output_root, "users")):
+        new = _null_safe_anti(new, read_star_table(spark, output_root, "users"), schemas.USERS.fieldNames())
+    new.write.mode("append").parquet(join_path(output_root, "users"))
 
-    new_users = star.users_table(ev)
-    if is_complete(spark, users_path):
-        new_users = _null_safe_anti(new_users, read_star_table(spark, output_root, "users"),
-                                    [f.name for f in schemas.USERS.fields])
-    new_users.write.mode("append").parquet(users_path)
 
-    new_time = star.time_table(ev)
-    if is_complete(spark, time_path):
+def _append_time(spark: SparkSession, ev: DataFrame, output_root: str) -> None:
+    new = star.time_table(ev)
+    if is_complete(spark, join_path(output_root, "time")):
         stored = read_star_table(spark, output_root, "time").select("ts", "year", "month")
-        months = new_time.select("year", "month").distinct()
+        months = new.select("year", "month").distinct()
         # Only the stored partitions of the months the new timestamps fall in are read.
         stored = stored.join(F.broadcast(months), ["year", "month"], "left_semi").select("ts")
-        new_time = _null_safe_anti(new_time, stored, ["ts"])
-    new_time.write.mode("append").partitionBy("year", "month").parquet(time_path)
-
-    (star.songplays_table(ev, catalog, carry=[LOAD_DATE])
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("year", "month", LOAD_DATE).parquet(sp_path))
-
-    (bad.withColumnRenamed("_tag", LOAD_DATE).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(LOAD_DATE)
-     .parquet(join_path(output_root, QUARANTINE, "log_lines_daily")))
-    for tag in tags:
-        _mark(spark, output_root, tag)
-
-
-def load_log_date(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
-                  day) -> None:
-    """Load one delivery date (a ``datetime.date``, or None for undated files)."""
-    tagged = lines.withColumn("_tag", _tag_col())
-    load_log_dates(spark, tagged, catalog, output_root, [_tag(day)])
-
-
-def _tag_col():
-    return F.coalesce(F.date_format(file_date("file_path"), "yyyy-MM-dd"), F.lit("undated"))
-
-
-def daily_log_append(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str,
-                     dates_per_pass: int | None = None) -> DataFrame:
-    """Load every delivery date not yet loaded, oldest first; report table row counts.
-
-    ``dates_per_pass=1`` loads strictly one date per pass; ``None`` loads all
-    pending dates in one pass, ending with the same tables.
-    """
-    done = loaded_dates(spark, output_root)
-    pending = [t for t in (_tag(d) for d in delivery_dates(lines)) if t not in done]
-    step = dates_per_pass or max(len(pending), 1)
-    tagged = lines.withColumn("_tag", _tag_col())
-    for i in range(0, len(pending), step):
-        load_log_dates(spark, tagged, catalog, output_root, pending[i:i + step])
-    return table_row_counts({
-        "users": read_star_table(spark, output_root, "users"),
-        "time": read_star_table(spark, output_root, "time"),
-        "songplays": read_star_table(spark, output_root, "songplays"),
-    })
+        new = _null_safe_anti(new, stored, ["ts"])
+    new.write.mode("append").partitionBy("year", "month").parquet(join_path(output_root, "time"))
+
+
+def _replace_files(df: DataFrame, path: str, *parts: str) -> None:
+    """Write rows under one partition for each file, replacing only those files' rows."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts, LOAD_FILE).parquet(path))
+
+
+def _load_date(spark: SparkSession, rows: DataFrame, catalog: DataFrame, output_root: str) -> None:
+    """Append one date's parsed lines to users, time and songplays, then enter its files in the ledger."""
+    ev = _events_from_scan(rows.where(F.col("reason").isNull()).drop("line", "reason", "_day"))
+    bad = rows.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason", LOAD_FILE)
+    plays = star.songplays_table(ev, catalog, carry=[LOAD_FILE])
+    writes = [
+        lambda: _append_users(spark, ev, output_root),
+        lambda: _append_time(spark, ev, output_root),
+        lambda: _replace_files(plays, join_path(output_root, "songplays"), "year", "month"),
+        lambda: _replace_files(bad, join_path(output_root, QUARANTINE, "log_lines_daily")),
+    ]
+    # The tables do not depend on each other, and one date's jobs are too small to fill a cluster alone.
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+    rows.select("file_path").distinct().coalesce(1).write.mode("append").parquet(join_path(output_root, LEDGER))
+
+
+def daily_log_append(spark: SparkSession, lines: DataFrame, catalog: DataFrame, output_root: str) -> DataFrame:
+    """Load every log file not yet loaded, one delivery date at a time, oldest first; report table row counts."""
+    new = _null_safe_anti(lines, loaded_files(spark, output_root), ["file_path"])
+    marked = new.withColumn(LOAD_FILE, F.hex(F.xxhash64("file_path"))).withColumn("_day", file_date("file_path"))
+    parsed = stage_table(checked_lines(marked, schemas.LOG_JSON_KINDS, schemas.SCANNED_LOG.fieldNames(),
+                                       carry=[LOAD_FILE, "_day"]).repartitionByRange("_day").sortWithinPartitions("_day"), "pending")
+    # One row per calendar day.
+    for row in parsed.select("_day").distinct().orderBy("_day").collect():
+        _load_date(spark, parsed.where(F.col("_day").eqNullSafe(F.lit(row["_day"]).cast("date"))), catalog, output_root)
+    return table_row_counts({name: read_star_table(spark, output_root, name) for name in ("users", "time", "songplays")})

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playmart import schemas
 from playmart.plans import star
 from playmart.session import join_path
-from playmart.sources.json_lines import parse_catalog_lines, parse_log_lines
+from playmart.sources.json_lines import checked_lines
 from playmart.sources.lake import (
     read_star_table, read_table, table_row_counts, write_star_table, write_table,
 )
@@ -29,15 +29,11 @@ STAGING = "_staging"
 QUARANTINE = "quarantine"
 
 
-def _stage(spark: SparkSession, good: DataFrame, bad: DataFrame, path: str,
-           good_schema, bad_schema) -> tuple[DataFrame, DataFrame]:
-    """Write valid and rejected lines to one staging table split by validity."""
-    valid = good.select(*[F.col(f.name) for f in good_schema.fields]).withColumn("part", F.lit("valid"))
-    rejected = bad.select(*[F.col(f.name) for f in bad_schema.fields]).withColumn("part", F.lit("rejected"))
-    both = valid.unionByName(rejected, allowMissingColumns=True)
-    both.write.mode("overwrite").partitionBy("part").parquet(path)
-    fields = {f.name: f for f in [*good_schema.fields, *bad_schema.fields]}
-    staged = spark.read.schema(schemas.T.StructType([*fields.values(), schemas.T.StructField("part", schemas.S)])).parquet(path)
+def _stage(spark: SparkSession, checked: DataFrame, path: str, good_schema, bad_schema) -> tuple[DataFrame, DataFrame]:
+    """Write parsed lines once, split by validity; returns (valid, rejected) as read back."""
+    part = F.when(F.col("reason").isNull(), "valid").otherwise("rejected")
+    checked.withColumn("part", part).write.mode("overwrite").partitionBy("part").parquet(path)
+    staged = spark.read.schema(schemas.T.StructType([*checked.schema.fields, schemas.T.StructField("part", schemas.S)])).parquet(path)
     return (staged.where(F.col("part") == "valid").select(*[f.name for f in good_schema.fields]),
             staged.where(F.col("part") == "rejected").select(*[f.name for f in bad_schema.fields]))
 
@@ -49,16 +45,16 @@ LOG_REJECT = schemas.struct(("file_path", schemas.S), ("line_no", schemas.L), ("
 
 def stage_catalog_lines(spark: SparkSession, lines: DataFrame, output_root: str) -> tuple[DataFrame, DataFrame]:
     """Parse song-file lines once; returns (valid catalog records, rejected lines)."""
-    good, bad = parse_catalog_lines(lines)
-    return _stage(spark, good, bad, join_path(output_root, STAGING, "catalog_lines"),
+    checked = checked_lines(lines, schemas.CATALOG_JSON_KINDS, schemas.SCANNED_CATALOG.fieldNames())
+    return _stage(spark, checked, join_path(output_root, STAGING, "catalog_lines"),
                   schemas.SCANNED_CATALOG, CATALOG_REJECT)
 
 
 def stage_log_lines(spark: SparkSession, lines: DataFrame, output_root: str,
                     name: str = "log_lines") -> tuple[DataFrame, DataFrame]:
     """Parse log lines once; returns (valid events, rejected lines)."""
-    good, bad = parse_log_lines(lines)
-    return _stage(spark, good, bad, join_path(output_root, STAGING, name),
+    checked = checked_lines(lines, schemas.LOG_JSON_KINDS, schemas.SCANNED_LOG.fieldNames())
+    return _stage(spark, checked, join_path(output_root, STAGING, name),
                   schemas.SCANNED_LOG, LOG_REJECT)
 
 
@@ -135,6 +131,28 @@ def full_load(spark: SparkSession, song_lines: DataFrame, log_lines: DataFrame,
             .unionByName(log_report.replace(lnames, subset=["table_name"])))
 
 
+SONG_FILES, LOG_FILES = "song_data/*/*/*/*.json", "log-data/*/*/*.json"
+
+
+def read_lines(spark: SparkSession, input_root: str, pattern: str) -> DataFrame:
+    """Lines of all files under ``input_root`` that match ``pattern``, but for blank ones.
+
+    Columns: file_path (below the root), line_no (null, as files are read in parallel) and line.
+    """
+    text = spark.read.text(join_path(input_root, pattern)).where(~F.col("value").rlike(r"^\s*$"))
+    return text.select(F.substring_index("_metadata.file_path", "/", -len(pattern.split("/"))).alias("file_path"),
+                       F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+
+
+def load_files(spark: SparkSession, input_root: str, output_root: str) -> DataFrame:
+    """Load the JSON files under ``input_root`` into the five star tables under ``output_root``.
+
+    Song files lie in three levels of folders below ``song_data``, log files in
+    two below ``log-data``. Returns row counts read back, as ``full_load`` does.
+    """
+    return full_load(spark, read_lines(spark, input_root, SONG_FILES), read_lines(spark, input_root, LOG_FILES), output_root)
+
+
 def star_load(spark: SparkSession, catalog: DataFrame, events: DataFrame, output_root: str) -> DataFrame:
     """Write the five star tables from typed catalog records and log events."""
     write_star_table(star.songs_table(catalog), output_root, "songs")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.match import salted_left_join
 from playmart.functions.events import listener_id
 from playmart.functions.text import normal_form
 from playmart.functions.time import utc_date
@@ -46,7 +47,9 @@ def unmatched_plays(events: DataFrame, catalog: DataFrame) -> DataFrame:
     p = plays(events).where(F.col("song").isNotNull())
     per_key = (p.groupBy(*PLAY_MATCH_KEYS, listener_id().alias("_listener"))
                .agg(F.count(F.lit(1)).alias("_n")))
-    missed = per_key.join(catalog_keys(catalog), list(PLAY_MATCH_KEYS), "left_anti")
+    known = catalog_keys(catalog).select(*[F.col(c).alias(f"_k_{c}") for c in PLAY_MATCH_KEYS], F.lit(True).alias("_known"))
+    missed = salted_left_join(per_key, known, PLAY_MATCH_KEYS, [f"_k_{c}" for c in PLAY_MATCH_KEYS]).where(
+        F.col("_known").isNull())
     return (missed.groupBy("song", "artist")
             .agg(F.sum("_n").alias("plays"), F.count_distinct("_listener").alias("listeners"),
                  F.count_distinct("length").alias("lengths"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.match import salted_left_join
 from playmart.functions.time import calendar_parts, ms_to_timestamp, utc_date
 from playmart.plans import star
 
@@ -47,8 +48,7 @@ def plays_with_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
     """Left join of songplays to every songs row with the same song id."""
     s = songs.select(F.col("song_id").alias("_sid"), "title", "duration",
                      F.col("year").alias("song_year"), F.col("artist_id").alias("song_artist_id"))
-    j = songplays.join(s, F.col("song_id") == F.col("_sid"), "left")
-    return j.drop("_sid")
+    return salted_left_join(songplays, s, ["song_id"], ["_sid"]).drop("_sid")
 
 
 def plays_with_artist(songplays: DataFrame, artists_one: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def plays_with_artist(songplays: DataFrame, artists_one: DataFrame) -> DataFrame
     a = artists_one.select(F.col("artist_id").alias("_aid"), "artist_name", "artist_location",
                            "artist_latitude", "artist_longitude", F.col("year").alias("artist_year"),
                            "num_songs")
-    return songplays.join(a, F.col("artist_id") == F.col("_aid"), "left").drop("_aid")
+    return salted_left_join(songplays, a, ["artist_id"], ["_aid"]).drop("_aid")
 
 
 def user_counts_with_names(per_user: DataFrame, users: DataFrame) -> DataFrame:

@@ -159,3 +159,21 @@ def listening_sessions(events: DataFrame, gap_ms: int = 30 * 60 * 1000) -> DataF
             .agg(F.min("ts").alias("_start"), F.max("ts").alias("_last"), F.sum("_n").alias("plays"))
             .select(F.col("userId").alias("user_id"), ms_to_timestamp("_start").alias("session_start"),
                     ms_to_timestamp(F.col("_last") + F.lit(gap_ms)).alias("session_end"), "plays"))
+
+
+def session_funnel_conversion(events: DataFrame) -> DataFrame:
+    """Share of sessions that submit an upgrade after visiting the upgrade page, per month and level.
+
+    A session counts in the month and level of its first 'Upgrade' event, and
+    converts when a 'Submit Upgrade' event is later by time, then by place in
+    the session. One grouped pass finds both ends of each session.
+    """
+    at = F.struct(F.col("ts"), F.col("itemInSession"))
+    ends = (events.where(F.col("page").isin("Upgrade", "Submit Upgrade")).groupBy("sessionId")
+            .agg(F.min(F.when(F.col("page") == "Upgrade", F.struct("ts", "itemInSession", "level"))).alias("entry"),
+                 F.max(F.when(F.col("page") == "Submit Upgrade", at)).alias("submit"))
+            .where(F.col("entry").isNotNull()))
+    later = F.col("submit") > F.struct("entry.ts", "entry.itemInSession")
+    return (ends.groupBy(utc_year("entry.ts").alias("year"), utc_month("entry.ts").alias("month"), F.col("entry.level").alias("level"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.count(F.when(later, 1)).alias("converted"))
+            .withColumn("conversion", F.col("converted") / F.col("sessions")))

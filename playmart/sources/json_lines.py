@@ -30,7 +30,8 @@ def _kind_ok(kind: str, vtype: Column) -> Column:
 
 def _value_kind(vtype: Column) -> Column:
     """JSON kind of a non-null value from its Variant type name."""
-    return (F.when(vtype.isin(*_INTEGER_TYPES), "integer")
+    # Whole numbers beyond 64 bits come as decimals of 19 digits or more without a fraction.
+    return (F.when(vtype.isin(*_INTEGER_TYPES) | vtype.rlike(r"^DECIMAL\((19|[2-9]\d),0\)$"), "integer")
             .when(vtype.startswith("DECIMAL") | vtype.isin("DOUBLE", "FLOAT"), "number")
             .when(vtype == "STRING", "string")
             .when(vtype == "BOOLEAN", "boolean")
@@ -74,6 +75,18 @@ def _split(parsed: DataFrame, keep: list[str], kinds: dict[str, str],
     return good, bad
 
 
+def checked_lines(lines: DataFrame, kinds: dict[str, str], order: list[str], carry: list[str] = (),
+                  line_col: str = "line") -> DataFrame:
+    """All lines in one table: typed columns, and for rejected lines their text and ``reason``.
+
+    Write it once, and valid and rejected lines can be read apart without parsing again.
+    """
+    bad = F.col("_reason").isNotNull()
+    typed = [F.when(~bad, F.col(f"_f_{c}")).alias(c) if c in kinds else F.col(c) for c in order]
+    return _parse(lines, kinds, line_col).select(
+        *typed, F.when(bad, F.col(line_col)).alias("line"), F.col("_reason").alias("reason"), *carry)
+
+
 def parse_catalog_lines(lines: DataFrame, line_col: str = "line",
                         carry: list[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Song-file lines (file_path, line) to (catalog records with file_path, rejects).
@@ -102,11 +115,13 @@ def _object_fields(line_col: str) -> Column:
     """The line's top-level keys mapped to Variant values, or null when the
     line is not exactly one JSON object.
 
-    Wrapping the line in brackets makes trailing text after the object, or a
-    second object, invalid JSON; the object is then the array's only element.
+    Wrapping the line in brackets makes a second value an element of its own.
+    Text that closes the bracket early ends the parse there; it cannot close a
+    brace as well, so the line must also parse as the value of a key.
     """
     wrapped = f"try_parse_json(concat('[', {line_col}, ']'))"
-    return F.expr(f"CASE WHEN variant_get({wrapped}, '$[1]') IS NULL "
+    keyed = f"try_parse_json(concat('{{\"v\":', {line_col}, '}}'))"
+    return F.expr(f"CASE WHEN variant_get({wrapped}, '$[1]') IS NULL AND {keyed} IS NOT NULL "
                   f"THEN try_cast(variant_get({wrapped}, '$[0]') AS map<string, variant>) END")
 
 

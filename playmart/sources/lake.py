@@ -10,6 +10,8 @@ and positions, and an empty or missing partition set still loads.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,31 +20,46 @@ from playmart import schemas
 from playmart.session import join_path
 
 
+#: Rows in one output file of a partitioned table, at most about.
+ROWS_PER_FILE = 5_000_000
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                mode: str = "overwrite", files_per_partition: int = 1) -> None:
+                mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write ``df`` as Parquet at ``path``, replacing the table by default.
 
-    Before a partitioned write the rows are hash-partitioned on the partition
-    columns into as many tasks as the cluster has slots, so each output folder
-    gets ``files_per_partition`` files rather than one small file from every
-    task. The task count is fixed so adaptive execution cannot fold a table of
-    thousands of small folders into a single writing task. Tables where one
-    partition value holds a large share of the rows should raise
-    ``files_per_partition``: such a folder is then written by that many tasks.
+    Before a partitioned write the rows are dealt out by partition value, so a
+    small folder gets one file rather than one from every task. Partition
+    values with more than ``rows_per_file`` rows are counted first (a pass over
+    the partition columns only) and spread over as many tasks as they need
+    files. The task count is fixed, and grows with the rows, so adaptive
+    execution cannot fold thousands of small folders into a single writing task.
     """
     if partition_by:
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism, 1) * 2
-        keys = [F.col(c) for c in partition_by]
-        if files_per_partition > 1:
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-            keys.append(spread)
-        df = df.repartition(tasks, *keys)
+        df = _dealt_by_partition(df, list(partition_by), rows_per_file)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _dealt_by_partition(df: DataFrame, keys: list[str], rows_per_file: int) -> DataFrame:
+    spark = df.sparkSession
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    # At most (all rows / rows_per_file) values are large.
+    large = F.when(F.col("_rows") > rows_per_file, F.struct(*keys, F.ceil(F.col("_rows") / rows_per_file).alias("_files")))
+    total, found = sizes.agg(F.coalesce(F.sum("_rows"), F.lit(0)), F.collect_list(large)).first()
+    tasks = max(2 * spark.sparkContext.defaultParallelism, -(-total // rows_per_file))
+    if not found:
+        return df.repartition(tasks, *keys)
+    schema = T.StructType([*[df.schema[k] for k in keys], T.StructField("_files", T.LongType())])
+    files = spark.createDataFrame([tuple(r) for r in found], schema).withColumnsRenamed({k: f"_k_{k}" for k in keys})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_files", F.lit(1)))
+    dealt = df.join(F.broadcast(files), same, "left").withColumn("_part", part)
+    return dealt.repartition(tasks, *keys, "_part").select(df.columns)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                glob: str | None = None) -> DataFrame:
     """Read a Parquet table with its declared schema, columns in declared order.
@@ -84,7 +101,6 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     Each count is a distributed aggregate over the table as read back, so the
     report reflects what storage holds, not what was meant to be written.
     """
-    from functools import reduce
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]

@@ -11,18 +11,27 @@ import duckdb
 TABLES = ("song_records", "listen_events", "song_json", "log_json")
 
 
-def duckdb_rows(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
+def _run(root: Path, sql: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         p = root / f"{t}.parquet"
         if p.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    cur = con.execute(sql)
+    return con.execute(sql)
+
+
+def duckdb_rows(root: Path, sql: str) -> tuple[list[str], list[tuple]]:
+    cur = _run(root, sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def duckdb_types(root: Path, sql: str) -> list[tuple[str, str]]:
+    """Names and types of the result's columns."""
+    return [(d[0], str(d[1])) for d in _run(root, sql).description]
+
+
 def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):

@@ -97,3 +97,15 @@ def test_made_up_lines(spark):
     assert rows[0]["length"] == 3.0 and rows[0]["ts"] == 1 and rows[0]["userId"] == "7"
     assert rows[7]["ts"] is None
     assert rows[8]["song"] == "café "
+
+
+def test_text_that_closes_its_wrapping_is_rejected(spark):
+    from playmart.sources.json_lines import json_field_profile, parse_log_lines
+    # Deliberately broken lines, made up for the test.
+    lines = ['{"ts": 1}]', '{"ts": 1}] trailing', '{"ts": 1}],[{"ts": 2}', '{"ts": 1}}', '{"ts": 1}', '{"big": 123456789012345678901, "f": 3.0}']
+    df = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "file_path string, line_no long, line string")
+    good, bad = parse_log_lines(df)
+    assert sorted(r["line_no"] for r in good.collect()) == [4, 5]
+    assert {r["reason"] for r in bad.collect()} == {"not_json"}
+    kinds = {r["key"]: r["kinds"] for r in json_field_profile(df).collect()}
+    assert kinds["big"] == ["integer"] and kinds["f"] == ["number"]

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from playmart.plans import append, load
-from playmart.sources.lake import read_star_table
+from playmart.sources.lake import read_star_table, write_table
 
 
 def _bag(df):
@@ -19,16 +21,45 @@ def test_daily_append_equals_bulk(spark, data, tmp_path):
     bulk, daily = str(tmp_path / "bulk"), str(tmp_path / "daily")
     records, _ = load.stage_catalog_lines(spark, songs, bulk)
     load.log_load(spark, logs, records, bulk).collect()
-    dates = append.delivery_dates(logs)
-    # The first dates one at a time, then the rest in one pass, then a repeat.
-    for day in dates[:3]:
-        append.load_log_date(spark, logs, records, daily, day)
+    # One file of a date that has others comes only after everything else was loaded.
+    late = logs.agg(F.max("file_path")).first()[0]
+    append.daily_log_append(spark, logs.where(F.col("file_path") != late), records, daily).collect()
     append.daily_log_append(spark, logs, records, daily).collect()
     counts = {r["table_name"]: r["row_count"] for r in append.daily_log_append(spark, logs, records, daily).collect()}
     for name in ["users", "time", "songplays"]:
         assert _bag(read_star_table(spark, daily, name)) == _bag(read_star_table(spark, bulk, name)), name
         assert counts[name] == read_star_table(spark, bulk, name).count()
-    assert len(append.loaded_dates(spark, daily)) == len(dates)
+    assert _bag(append.loaded_files(spark, daily)) == _bag(logs.select("file_path").distinct())
+
+
+def test_json_files_load_like_tables(spark, data, tmp_path):
+    """The same lines, laid out as nested files next to files that the load must not read."""
+    root = data / "sf0.001"
+    songs = spark.read.parquet(str(root / "song_json.parquet"))
+    logs = spark.read.parquet(str(root / "log_json.parquet"))
+    lines = [(r["file_path"], r["line"]) for r in [*songs.collect(), *logs.orderBy("file_path", "line_no").collect()]]
+    lines += [("song_data/A/stray.json", "{}"), ("log-data/2018/11/notes.txt", "{}")]
+    for path, line in lines:
+        file = tmp_path / "in" / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        with file.open("a") as f:
+            f.write((line or "") + "\n")
+    report = load.load_files(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    blank = F.col("line").isNull() | F.col("line").rlike(r"^\s*$")
+    expected = load.full_load(spark, songs.where(~blank), logs.where(~blank), str(tmp_path / "tables")).collect()
+    assert sorted(map(tuple, report)) == sorted(map(tuple, expected))
+    rejects = spark.read.parquet(str(tmp_path / "out" / "quarantine" / "log_lines"))
+    assert {r["file_path"] for r in rejects.collect()} <= {p for p, _ in lines}
+
+
+def test_large_partitions_are_written_by_many_tasks(spark, tmp_path):
+    df = spark.range(10_000).select("id", F.when(F.col("id") < 9000, "large").otherwise(
+        F.concat(F.lit("small"), F.col("id") % 50)).alias("part"))
+    out = tmp_path / "t"
+    write_table(df, str(out), ["part"], rows_per_file=1000)
+    files = {d.name: len(list(d.glob("*.parquet"))) for d in out.glob("part=*")}
+    assert files.pop("part=large") >= 5 and set(files.values()) == {1} and len(files) == 50
+    assert spark.read.parquet(str(out)).count() == 10_000
 
 
 def test_full_load_twice_is_idempotent(spark, data, tmp_path):

@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with reference SQL returns the same columns and rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,32 +6,22 @@ import pytest
 
 from playmart import jobs
 from playmart.plans.sql import reference_sql
-from tests.compare import assert_same, duckdb_rows, spark_rows
+from tests.compare import assert_same, duckdb_rows, duckdb_types, spark_rows
 
 SQL = reference_sql()
 FOLDERS = ["sf0.01", "odd"]
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, data, name, folder):
-    root = data / folder
-    df = getattr(jobs, name)(spark, str(root))
-    assert_same(spark_rows(df), duckdb_rows(root, SQL[name]))
-
-
 DUCKDB_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
                 "DATE": "date", "TIMESTAMP": "timestamp", "BOOLEAN": "boolean",
                 "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>", "DOUBLE[]": "array<double>"}
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_column_types_match_reference_sql(spark, data, name):
-    import duckdb
-    root = data / "sf0.001"
-    con = duckdb.connect()
-    for t in ("song_records", "listen_events", "song_json", "log_json"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root / (t + '.parquet')}')")
-    expected = [(c[0], DUCKDB_TYPES.get(str(c[1]), str(c[1]))) for c in con.execute(SQL[name]).description]
+def test_matches_reference_sql(spark, data, name, folder):
+    root = data / folder
     df = getattr(jobs, name)(spark, str(root))
+    expected = [(name, DUCKDB_TYPES.get(kind, kind)) for name, kind in duckdb_types(root, SQL[name])]
     assert [(f.name, f.dataType.simpleString()) for f in df.schema.fields] == expected
+    assert_same(spark_rows(df), duckdb_rows(root, SQL[name]))
