@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.match import salted_left_join
 from playmart.session import stage_table
 
 #: Leading bits that group documents into cells, split together before single documents are.
@@ -35,8 +36,9 @@ def _split(items: DataFrame, limit: int, first: int, last: int) -> tuple[DataFra
         depths = F.array(*[F.lit(d) for d in range(low, min(low + LEVELS, last + 1))])
         tried = items.withColumn("depth", F.explode(depths)).withColumn("prefix", _prefix(F.col("depth")))
         fits = (tried.groupBy("depth", "prefix").agg(F.sum("bytes").alias("_b"), F.sum("n").alias("_n"))
-                .where((F.col("_b") <= limit) | (F.col("_n") == 1)).select("depth", "prefix"))
-        least = tried.join(fits, ["depth", "prefix"]).groupBy("key").agg(F.min("depth").alias("depth"))
+                .where((F.col("_b") <= limit) | (F.col("_n") == 1)).select(F.col("depth").alias("_d"), F.col("prefix").alias("_p")))
+        # Short prefixes hold most items, so this join splits keys of many rows.
+        least = salted_left_join(tried, fits, ["depth", "prefix"], ["_d", "_p"], "inner").groupBy("key").agg(F.min("depth").alias("depth"))
         marked = stage_table(items.join(least, "key", "left"), "split")
         done = marked.where("depth is not null").withColumn("prefix", _prefix(F.col("depth")))
         placed = done if placed is None else placed.unionByName(done)
