@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from playmart.session import stage_table
 
 
+LINKS_PER_TASK = 500_000
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every node of ``links`` (columns ``a``, ``b``) to one node of its component.
 
@@ -20,19 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     left = stage_table(links.where("a <> b").distinct(), "links")
     nodes = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     pointers, turn = [], 0
-    while not left.isEmpty():
+    while rows := left.count():
+        # Later rounds are small; many tasks would only cost time.
+        tasks = 8 + rows // LINKS_PER_TASK
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
         rank = F.struct(F.xxhash64("n", F.lit(turn)).alias("r"), F.col("n").alias("to"))
         near = (both.select("a", F.explode(F.array("a", "b")).alias("n")).groupBy("a")
                 .agg(F.min(rank).alias("m")).select(F.col("a").alias("at"), F.col("m.to").alias("to")))
-        near = stage_table(near, "pointers")
+        near = stage_table(near.coalesce(tasks), "pointers")
         step = near.join(near.select(F.col("at").alias("to"), F.col("to").alias("further")), "to").select(
             "at", F.col("further").alias("to"))
-        step = stage_table(step, "pointers")
+        step = stage_table(step.coalesce(tasks), "pointers")
         pointers.append(step)
         ends = [step.select(F.col("at").alias(c), F.col("to").alias(f"_{c}")) for c in ("a", "b")]
         left = stage_table(left.join(ends[0], "a").join(ends[1], "b")
-                           .select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a <> b").distinct(), "links")
+                           .select(F.col("_a").alias("a"), F.col("_b").alias("b")).where("a <> b").distinct().coalesce(tasks), "links")
         turn += 1
     out = nodes.withColumn("root", F.col("node"))
     for step in pointers:
