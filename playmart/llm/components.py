@@ -14,11 +14,12 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every node of ``links`` (columns ``a``, ``b``) to one node of its component.
 
-    Returns ``node`` and ``root``. Each round every node points to the
-    neighbour (or itself) with the smallest random rank, pointers are followed
-    once more, and links are redrawn between the nodes pointed to. A constant share of
-    the nodes goes away each round, so long chains end as soon as wide groups,
-    and the links left are written to the shared checkpoint folder.
+    Returns ``node`` and ``root``. Each round every node points to the one with
+    most links among itself and its neighbours, pointers are followed once more,
+    and links are redrawn between the nodes pointed to. Wide groups meet in their centre
+    at once, and long chains shrink by a constant share each round, since nodes
+    with equally many links are ranked at random. The links left are written
+    to the shared checkpoint folder.
     """
     left = stage_table(links.where("a <> b").distinct(), "links")
     nodes = left.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -27,9 +28,11 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Later rounds are small; many tasks would only cost time.
         tasks = 8 + rows // LINKS_PER_TASK
         both = left.unionByName(left.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        rank = F.struct(F.xxhash64("n", F.lit(turn)).alias("r"), F.col("n").alias("to"))
-        near = (both.select("a", F.explode(F.array("a", "b")).alias("n")).groupBy("a")
-                .agg(F.min(rank).alias("m")).select(F.col("a").alias("at"), F.col("m.to").alias("to")))
+        rank = lambda links, node: F.struct(links, F.xxhash64(node, F.lit(turn)).alias("r"), node.alias("to"))
+        links_of = both.groupBy("a").agg(F.count(F.lit(1)).alias("n")).select(F.col("a").alias("b"), "n")
+        near = (both.join(links_of, "b").groupBy("a")
+                .agg(F.max(rank(F.col("n"), F.col("b"))).alias("m"), F.count(F.lit(1)).alias("n"))
+                .select(F.col("a").alias("at"), F.greatest("m", rank(F.col("n"), F.col("a")))["to"].alias("to")))
         near = stage_table(near.coalesce(tasks), "pointers")
         step = near.join(near.select(F.col("at").alias("to"), F.col("to").alias("further")), "to").select(
             "at", F.col("further").alias("to"))
