@@ -15,6 +15,6 @@ def nfc(text: pd.Series) -> pd.Series:
 
 
 def normal_form(col: str | Column) -> Column:
-    """NFC, then lower case, then leading and trailing white space removed."""
+    """NFC, then lower case, then leading and trailing white space, as Unicode defines it, removed."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(F.lower(nfc(c)), r"^\s+|\s+$", "")
+    return F.regexp_replace(F.lower(nfc(c)), r"(?U)^\s+|\s+$", "")

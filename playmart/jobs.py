@@ -278,20 +278,13 @@ def churned_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def users_level_history(spark: SparkSession, root: str) -> DataFrame:
-    """Each listener's level history, one row per continuous period."""
-    return users.users_level_history(_events(spark, root))
+    """Each listener's level history, one row per continuous period, merged month by month."""
+    return users.stored_level_history(_events(spark, root))
 
 
 def current_users(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per listener, from the latest event, upserted into a stored table."""
-    out = work_dir(spark, "current_users")
-    state = users.merge_current_users(_empty_state(spark, _events(spark, root)), _events(spark, root))
-    state.write.mode("overwrite").parquet(out)
-    return users.current_users_from_state(spark.read.parquet(out))
-
-
-def _empty_state(spark: SparkSession, events: DataFrame) -> DataFrame:
-    return users.current_users_state(events).limit(0)
+    """One current row per listener, from the latest event, upserted month by month."""
+    return users.stored_current_users(_events(spark, root))
 
 
 # Data quality -----------------------------------------------------------------

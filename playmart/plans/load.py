@@ -14,6 +14,8 @@ stopped part-way is repaired by running again.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from playmart.sources.lake import (
     read_star_table, read_table, table_row_counts, write_star_table, write_table,
 )
 
+log = logging.getLogger(__name__)
+
 STAGING = "_staging"
 QUARANTINE = "quarantine"
 
@@ -194,8 +198,9 @@ def full_load_rerun(spark: SparkSession, song_lines: DataFrame, log_lines: DataF
 
     Every table is replaced as a whole, so rows of the earlier run cannot
     survive and none is written twice; tables without a commit marker are
-    reported by ``unfinished_tables`` before they are redone. Output files of
+    logged before they are redone. Output files of
     a stopped job sit in ``_temporary`` folders that readers never list, and
     are replaced by the overwrite.
     """
+    log.warning("unfinished tables under %s: %s", output_root, unfinished_tables(spark, output_root) or "none")
     return full_load(spark, song_lines, log_lines, output_root)

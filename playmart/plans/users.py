@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import is_listener
-from playmart.functions.time import MS_PER_DAY, ms_to_timestamp
+from playmart.functions.time import MS_PER_DAY, file_date, ms_to_timestamp
+from playmart.operators.match import salted_left_join
 from playmart.operators.pick import asc_nulls_last, pick_first
 from playmart.operators.prefix import running_total_before
 from playmart.operators.sequence import with_next
 from playmart.schemas import EVENT_COLUMNS
+from playmart.session import stage_table
 
-HISTORY_COLUMNS = ["user_id", "level", "valid_from", "valid_to", "is_current", "events"]
 
 
 def _day():
@@ -27,8 +28,9 @@ def _day():
 
 def level_periods(events: DataFrame) -> DataFrame:
     """Periods as epoch values: user_id, level, from_ts, to_ts, events."""
-    keyed = (events.where(is_listener() & F.col("level").isNotNull())
-             .groupBy("userId", "ts", "level").agg(F.count(F.lit(1)).alias("_n")))
+    # Written once, since the steps below read it several times.
+    keyed = stage_table(events.where(is_listener() & F.col("level").isNotNull())
+                        .groupBy("userId", "ts", "level").agg(F.count(F.lit(1)).alias("_n")), "level_events")
     seq = with_next(keyed, ["userId"], [F.col("ts"), F.col("level")], _day(), ["ts", "level"])
     changed = (seq.where(F.col("next_exists") & (F.col("next_level") != F.col("level")))
                .select("userId", F.col("next_ts").alias("ts"), F.col("next_level").alias("level")))
@@ -47,33 +49,57 @@ def level_periods(events: DataFrame) -> DataFrame:
 
 def users_level_history(events: DataFrame) -> DataFrame:
     """One row per user and continuous period at one level."""
-    p = level_periods(events)
-    return p.select("user_id", "level", ms_to_timestamp("from_ts").alias("valid_from"),
-                    ms_to_timestamp("to_ts").alias("valid_to"),
-                    F.col("to_ts").isNull().alias("is_current"), "events")
+    return _history(level_periods(events))
 
 
-def merge_level_history(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold the events of a later batch into a stored history.
+def _history(periods: DataFrame) -> DataFrame:
+    return periods.select("user_id", "level", ms_to_timestamp("from_ts").alias("valid_from"),
+                          ms_to_timestamp("to_ts").alias("valid_to"),
+                          F.col("to_ts").isNull().alias("is_current"), "events")
 
-    The batch's events must not be older than the stored ones (cut batches by
-    event time). The user's open period is extended when the batch starts at
-    the same level, and closed at the batch's first period otherwise. Only
-    period rows are windowed, a few per user.
+
+def merge_level_periods(stored: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
+    """Fold a batch of events, late ones included, into stored periods (as ``level_periods`` returns them).
+
+    ``log`` holds all events so far, those of the batch too. A listener's periods
+    are worked out again from the last one that began before the batch's first
+    event; earlier periods and other listeners' stay as stored.
     """
-    both = stored.select(*HISTORY_COLUMNS).unionByName(
-        users_level_history(batch).select(*HISTORY_COLUMNS))
-    w = Window.partitionBy("user_id").orderBy("valid_from", "level")
-    prev = F.lag("level").over(w)
-    marked = both.withColumn("_start", (prev.isNull() | (prev != F.col("level"))).cast("int"))
-    runs = marked.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = (runs.groupBy("user_id", "_run")
-              .agg(F.min("valid_from").alias("valid_from"), F.first("level").alias("level"),
-                   F.sum("events").alias("events")))
-    wr = Window.partitionBy("user_id").orderBy("valid_from")
-    nxt = F.lead("valid_from").over(wr)
-    return merged.select("user_id", "level", "valid_from", nxt.alias("valid_to"),
-                         nxt.isNull().alias("is_current"), "events")
+    since = (batch.where(is_listener() & F.col("level").isNotNull()).groupBy(F.col("userId").alias("user_id"))
+             .agg(F.min("ts").alias("_since")))
+    begins = F.struct("from_ts", "level")
+    known = stored.join(since, "user_id", "left")
+    restart = known.where(F.col("from_ts") < F.col("_since")).groupBy("user_id").agg(F.max(begins).alias("_restart"))
+    touched = stage_table(since.join(restart, "user_id", "left").select("user_id", "_restart"), "touched")
+    kept = (stored.join(touched.withColumn("_touched", F.lit(True)), "user_id", "left")
+            .where(F.col("_touched").isNull() | (begins < F.col("_restart"))).select(stored.columns))
+    again = (salted_left_join(log, touched, ["userId"], ["user_id"], "inner")
+             .where(F.col("_restart").isNull() | (F.struct(F.col("ts").alias("from_ts"), "level") >= F.col("_restart"))))
+    return kept.unionByName(level_periods(again.select("userId", "ts", "level")))
+
+
+def _by_delivery_month(events: DataFrame, first, merge, label: str) -> DataFrame:
+    """Store ``first`` of the first month's deliveries, then merge one month after another into it.
+
+    ``merge`` takes the stored table, all events delivered so far and those of the month.
+    """
+    month = F.coalesce(F.date_format(file_date("source_file"), "yyyy-MM"), F.lit("undated"))
+    months = sorted(r[0] for r in events.select(month).distinct().collect())
+    stored = stage_table(first(events.where(month == months[0]) if months else events), label)
+    for m in months[1:]:
+        stored = stage_table(merge(stored, events.where(month <= m), events.where(month == m)), label)
+    return stored
+
+
+def stored_level_history(events: DataFrame) -> DataFrame:
+    """The level history, kept in a stored table that each month's deliveries are merged into."""
+    return _history(_by_delivery_month(events, level_periods, merge_level_periods, "level_history"))
+
+
+def stored_current_users(events: DataFrame) -> DataFrame:
+    """Current users, kept in a stored table that each month's deliveries are merged into."""
+    return current_users_from_state(_by_delivery_month(
+        events, current_users_state, lambda stored, _, batch: merge_current_users(stored, batch), "current_users"))
 
 
 CURRENT_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "location",

@@ -70,20 +70,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
     """
     reader = spark.read.schema(schema).option("basePath", path)
     df = reader.parquet(join_path(path, glob) if glob else path)
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return df.select(*schema.fieldNames())
+
+
+def _text_keys(schema: T.StructType, parts: list[str]) -> list[str]:
+    """Partition columns that hold text. A folder name cannot tell '' from null, so the files hold these too."""
+    return [k for k in parts if schema[k].dataType == T.StringType()]
+
+
+def _copy(column: str) -> str:
+    return f"{column}_text"
 
 
 def read_star_table(spark: SparkSession, root: str, name: str, glob: str | None = None) -> DataFrame:
     """Read star table ``name`` (songs, artists, users, time, songplays) under ``root``."""
-    schema, _ = schemas.STAR_TABLES[name]
-    return read_table(spark, join_path(root, name), schema, glob)
+    schema, parts = schemas.STAR_TABLES[name]
+    texts = _text_keys(schema, parts)
+    stored = T.StructType([*schema.fields, *[T.StructField(_copy(k), T.StringType()) for k in texts]])
+    df = read_table(spark, join_path(root, name), stored, glob)
+    return df.select(*[F.col(_copy(c)).alias(c) if c in texts else c for c in schema.fieldNames()])
 
 
 def write_star_table(df: DataFrame, root: str, name: str) -> str:
     """Write star table ``name`` under ``root`` with its partitioning; returns its path."""
     schema, parts = schemas.STAR_TABLES[name]
     path = join_path(root, name)
-    write_table(df.select(*[f.name for f in schema.fields]), path, parts)
+    copies = [F.col(k).alias(_copy(k)) for k in _text_keys(schema, parts)]
+    write_table(df.select(*schema.fieldNames(), *copies), path, parts)
     return path
 
 

@@ -6,10 +6,12 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from playmart.functions.text import normal_form
 from playmart.functions.time import file_date
 from playmart.plans import star, users
 from playmart.plans.reports import plays_per_user
 from playmart import schemas
+from playmart.sources.lake import read_star_table, write_star_table
 
 
 def _bag(df):
@@ -38,10 +40,34 @@ def test_current_users_independent_of_batches(spark, data):
 def test_level_history_merge_equals_whole(spark, data):
     events = _events(spark, data)
     whole = users.users_level_history(events)
-    cut = 1_543_000_000_000
-    stored = users.users_level_history(events.where(F.col("ts") < cut))
-    merged = users.merge_level_history(stored, events.where(F.col("ts") >= cut))
-    assert _bag(merged.select(*users.HISTORY_COLUMNS)) == _bag(whole.select(*users.HISTORY_COLUMNS))
+    assert _bag(users.stored_level_history(events)) == _bag(whole)
+
+
+def test_level_history_takes_late_events(spark):
+    # Made-up events; each batch has some that are older than what is stored.
+    batches = [[("1", 10, "free"), ("1", 30, "free"), ("2", 5, "paid"), ("1", 50, "paid"), ("1", 50, "free")],
+               [("1", 20, "paid"), ("3", 1, "free")],
+               [("1", 50, "paid"), ("2", 1, "free"), ("1", 60, "paid"), ("", 3, "free"), (None, 3, "free")],
+               [("1", 5, "free"), ("2", 9, None)]]
+    frame = lambda rows: spark.createDataFrame(rows, "userId string, ts long, level string")
+    stored, seen = users.level_periods(frame(batches[0])), list(batches[0])
+    for batch in batches[1:]:
+        seen += batch
+        stored = users.merge_level_periods(stored, frame(seen), frame(batch))
+        assert _bag(stored) == _bag(users.level_periods(frame(seen)))
+
+
+def test_empty_artist_id_survives_storage(spark, tmp_path):
+    # Made-up songs: an empty and a missing artist id share a folder.
+    rows = [("S1", 1.0, "", 2001, "a"), ("S2", 1.0, None, 2001, "b"), ("S3", 1.0, "A", None, "c")]
+    write_star_table(spark.createDataFrame(rows, schemas.SONGS), str(tmp_path), "songs")
+    assert _bag(read_star_table(spark, str(tmp_path), "songs")) == Counter(rows)
+    assert _bag(read_star_table(spark, str(tmp_path), "songs", "year=2001/artist_id=*")) == Counter(rows[:2])
+
+
+def test_normal_form_trims_all_white_space(spark):
+    text = spark.createDataFrame([("\u00a0\u3000 Caf\u0065\u0301\u2003",)], "t string")
+    assert text.select(normal_form("t")).first()[0] == "caf\u00e9"
 
 
 def test_edge_rows(spark):
