@@ -80,8 +80,10 @@ def _cut(id_name: str, widths: list[int], known=None):
             ids, texts = batch.column(id_name), batch.column("text").cast(pa.binary()).to_pylist()
             for a, b in hashing.slices(texts):
                 rows = []
-                for form in (0, 1):
-                    words, values, text = _templates(texts[a:b], form == 1)
+                # Capitals tell names; the form without names ignores case, also of letters beyond A-Z.
+                lowered = [t and t.decode(errors="replace").lower().encode() for t in texts[a:b]]
+                for form, given in enumerate((lowered, texts[a:b])):
+                    words, values, text = _templates(given, form == 1)
                     plain = np.concatenate([[0], np.cumsum(values == 0)])
                     lengths = np.bincount(text, minlength=b - a)
                     for width in widths:

@@ -158,15 +158,17 @@ def test_cached_words_encode_like_whole_texts(data):
 def test_leaks_with_other_values(spark, odd):
     # Made up: a question as it stands, with other values, with unsteady values, and a short one.
     question = "A train leaves Boston at 60 mph and after 3 hours it meets Anna who left at 60 mph too; how far did it go by then?"
-    items = spark.createDataFrame([(1, question), (2, "seven lonely wizards ride"), (3, None), (4, "1 2 3 4 5 6 7 8 9")],
+    items = spark.createDataFrame([(1, question), (2, "seven lonely wizards ride"), (3, None), (4, "1 2 3 4 5 6 7 8 9"),
+                                   (5, "El ñandú corrió más allá del río según él")],
                                   "item_id long, text string")
     other = question.replace("60", "75.5").replace("Boston", "Oslo").replace("Anna", "Olav").replace("3", "12")
     mixed = "A train leaves Boston at 61 mph and after 62 hours it stops. " * 3
     docs = spark.createDataFrame([(10, "So: " + question + " Yes."), (11, "intro words here " + other), (12, mixed), (13, None),
-                                  (14, "The SEVEN lonely wizards ride on"), (15, "9 8 7 6 5 4 3 2 1 0 1 2"), (16, question[:40])],
+                                  (14, "The SEVEN lonely wizards ride on"), (15, "9 8 7 6 5 4 3 2 1 0 1 2"), (16, question[:40]),
+                                  (17, "¡EL ÑANDÚ CORRIÓ MÁS ALLÁ DEL RÍO SEGÚN ÉL!")],
                                  "doc_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["exact"] for r in find_leaks(docs, items).collect()}
-    assert got == {(10, 1): True, (11, 1): False, (14, 2): True}
+    assert got == {(10, 1): True, (11, 1): False, (14, 2): True, (17, 5): True}
     assert {r["doc_id"] for r in drop_leaks(docs, items).collect()} == {12, 13, 15, 16}
     assert drop_leaks(odd, items).count() == len(ODD) and find_leaks(odd, items.limit(0)).count() == 0
 
