@@ -448,7 +448,7 @@ def _save_metric(spark: SparkSession, path: str, name: str, value) -> None:
 
 def track_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Top ``k`` unplayed tracks per listener from implicit play counts."""
-    return models.track_recommendations(_events(spark, root), k)
+    return models.track_recommendations(_events(spark, root), _catalog(spark, root), k)
 
 
 def listener_taste_clusters(spark: SparkSession, root: str) -> DataFrame:
