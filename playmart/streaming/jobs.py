@@ -116,6 +116,10 @@ def read_hourly_plays(spark: SparkSession, output: str) -> DataFrame:
             .agg(F.sum("_l.plays").alias("plays"), F.count(F.when(is_listener("userId"), 1)).alias("listeners")))
 
 
+WINDOW_PLAYS = T.StructType([T.StructField("window_start_ms", T.LongType()), T.StructField("plays", T.LongType())])
+MAX_TS = T.StructType([T.StructField("max_ts", T.LongType())])
+
+
 def start_hourly_plays_watermark(events: DataFrame, output: str, checkpoint: str,
                                  delay_ms: int = 24 * MS_PER_HOUR,
                                  trigger: dict | None = None) -> StreamingQuery:
@@ -123,54 +127,42 @@ def start_hourly_plays_watermark(events: DataFrame, output: str, checkpoint: str
 
     Before batch ``d`` the watermark is the largest ts of earlier batches minus
     ``delay_ms``; a play of batch ``d`` whose hour window ends at or before it
-    is dropped (and counted as dropped). After each batch the windows whose
-    end the new watermark has passed are emitted, each once, to
-    ``<output>/emitted``. Per-batch counts and progress sit under
-    ``<output>/counts`` and ``<output>/progress``.
+    is dropped. Each batch writes to ``<output>/windows``, by kind: windows
+    that the new watermark has passed ('final', each once, with its plays),
+    those still open with their plays so far ('open'), and how many plays it
+    dropped ('dropped'). A batch reads only what the batch before it left open.
     """
     spark = events.sparkSession
-    counts_path, progress_path, emitted_path = (f"{output}/counts", f"{output}/progress", f"{output}/emitted")
-    progress_schema = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField(BATCH, T.LongType())])
-    counts_schema = T.StructType([T.StructField("window_start_ms", T.LongType()),
-                                  T.StructField("plays", T.LongType()), T.StructField("dropped", T.LongType()),
-                                  T.StructField(BATCH, T.LongType())])
-    emitted_schema = T.StructType([T.StructField("window_start_ms", T.LongType()),
-                                   T.StructField(BATCH, T.LongType())])
+    windows = f"{output}/windows"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, progress_path, progress_schema).where(F.col(BATCH) < batch_id)
-        prev_max = before.agg(F.max("max_ts")).first()[0]
-        mark = None if prev_max is None else prev_max - delay_ms
+        before = read_batches(spark, f"{output}/progress/{BATCH}={batch_id - 1}", MAX_TS).first()
+        left_open = read_batches(spark, f"{windows}/kind=open/{BATCH}={batch_id - 1}", WINDOW_PLAYS)
         df.persist()
-        start = F.floor(F.col("ts") / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)
-        late = F.lit(False) if mark is None else (start + F.lit(MS_PER_HOUR) <= F.lit(mark))
-        per_window = (df.where(is_play() & F.col("ts").isNotNull())
-                      .groupBy(start.cast("long").alias("window_start_ms"))
-                      .agg(F.count(F.when(~late, 1)).alias("plays"), F.count(F.when(late, 1)).alias("dropped")))
-        write_batch(per_window, counts_path, batch_id)
-        write_batch(df.agg(F.max("ts").alias("max_ts")), progress_path, batch_id)
+        newest = [t for t in (before and before["max_ts"], df.agg(F.max("ts")).first()[0]) if t is not None]
+        ends_by = lambda ts: F.lit(False) if ts is None else F.col("window_start_ms") + MS_PER_HOUR <= ts - delay_ms
+        start = (F.floor(F.col("ts") / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)).cast("long")
+        plays = (df.where(is_play() & F.col("ts").isNotNull()).groupBy(start.alias("window_start_ms"))
+                 .agg(F.count(F.lit(1)).alias("plays")))
+        late = ends_by(before and before["max_ts"])
+        kept = left_open.unionByName(plays.where(~late)).groupBy("window_start_ms").agg(F.sum("plays").alias("plays"))
+        kind = F.when(ends_by(max(newest, default=None)), "final").otherwise("open")
+        write_batch(kept.withColumn("kind", kind).unionByName(plays.where(late).withColumn("kind", F.lit("dropped"))),
+                    windows, batch_id, ["kind"])
+        write_batch(spark.createDataFrame([(max(newest, default=None),)], MAX_TS), f"{output}/progress", batch_id)
         df.unpersist()
-        new_max = read_batches(spark, progress_path, progress_schema).where(
-            F.col(BATCH) <= batch_id).agg(F.max("max_ts")).first()[0]
-        if new_max is None:
-            return
-        new_mark = new_max - delay_ms
-        seen = read_batches(spark, counts_path, counts_schema).where(F.col(BATCH) <= batch_id)
-        done = read_batches(spark, emitted_path, emitted_schema).where(F.col(BATCH) < batch_id)
-        due = (seen.where(F.col("window_start_ms") + F.lit(MS_PER_HOUR) <= F.lit(new_mark))
-               .select("window_start_ms").distinct().join(done.select("window_start_ms"), "window_start_ms", "left_anti"))
-        write_batch(due, emitted_path, batch_id)
 
     return _start(events, "hourly_plays_watermark", checkpoint, trigger, batch)
 
 
 def read_hourly_plays_watermark(spark: SparkSession, output: str) -> DataFrame:
-    """Final per-window kept and dropped plays over the whole stream."""
-    counts_schema = T.StructType([T.StructField("window_start_ms", T.LongType()),
-                                  T.StructField("plays", T.LongType()), T.StructField("dropped", T.LongType()),
-                                  T.StructField(BATCH, T.LongType())])
-    counts = read_batches(spark, f"{output}/counts", counts_schema)
-    per = counts.groupBy("window_start_ms").agg(F.sum("plays").alias("plays"), F.sum("dropped").alias("dropped"))
+    """Kept and dropped plays of every window so far: final ones, and those the last batch left open."""
+    last = read_batches(spark, f"{output}/progress", _with_batch(MAX_TS)).agg(F.max(BATCH)).first()[0]
+    schema = T.StructType([*WINDOW_PLAYS.fields, T.StructField("kind", T.StringType()), T.StructField(BATCH, T.LongType())])
+    rows = read_batches(spark, f"{output}/windows", schema).where((F.col("kind") != "open") | (F.col(BATCH) == F.lit(last)))
+    dropped = F.col("kind") == "dropped"
+    per = rows.groupBy("window_start_ms").agg(F.sum(F.when(dropped, 0).otherwise(F.col("plays"))).alias("plays"),
+                                              F.sum(F.when(dropped, F.col("plays")).otherwise(0)).alias("dropped"))
     return per.select(ms_to_timestamp("window_start_ms").alias("window_start"),
                       ms_to_timestamp(F.col("window_start_ms") + F.lit(MS_PER_HOUR)).alias("window_end"),
                       "plays", "dropped")
@@ -210,7 +202,8 @@ def start_listening_sessions(events: DataFrame, output: str, checkpoint: str,
 
     A custom stateful operator (``applyInPandasWithState``) keeps each user's
     sessions; a late play merges into, or joins, earlier sessions. Each batch
-    emits the full session list of the users it touched.
+    emits the sessions it changed; one that went into an earlier one, or now
+    starts sooner, is taken back with 0 plays at its old start.
     """
     plays = (events.where(is_play() & is_listener() & F.col("ts").isNotNull())
              .select(F.col("userId").alias("user_id"), "ts"))
@@ -222,9 +215,12 @@ def start_listening_sessions(events: DataFrame, output: str, checkpoint: str,
             s, l, c = list(s), list(l), list(c)
         else:
             s, l, c = [], [], []
+        before = set(zip(s, l, c))
+        gone = set(s)
         s, l, c = merge_sessions(s, l, c, new_ts, gap_ms)
         state.update((s, l, c))
-        yield pd.DataFrame({"user_id": [key[0]] * len(s), "start_ms": s, "last_ms": l, "plays": c})
+        changed = [x for x in zip(s, l, c) if x not in before] + [(t, t, 0) for t in gone.difference(s)]
+        yield pd.DataFrame([(key[0], *x) for x in changed], columns=SESSION_OUT.fieldNames())
 
     sessions = plays.groupBy("user_id").applyInPandasWithState(
         update, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout)
@@ -235,10 +231,10 @@ def start_listening_sessions(events: DataFrame, output: str, checkpoint: str,
 
 
 def read_listening_sessions(spark: SparkSession, output: str, gap_ms: int = 30 * 60 * 1000) -> DataFrame:
-    """Each user's sessions as emitted by the latest batch that touched the user."""
+    """Each user's sessions as last emitted."""
     rows = read_batches(spark, output, _with_batch(SESSION_OUT))
-    latest = rows.groupBy("user_id").agg(F.max(BATCH).alias("_last"))
-    current = rows.join(latest, "user_id").where(F.col(BATCH) == F.col("_last"))
+    current = (rows.groupBy("user_id", "start_ms").agg(F.max(F.struct(BATCH, "last_ms", "plays")).alias("_l"))
+               .select("user_id", "start_ms", "_l.last_ms", "_l.plays").where("plays > 0"))
     return current.select("user_id", ms_to_timestamp("start_ms").alias("session_start"),
                           ms_to_timestamp(F.col("last_ms") + F.lit(gap_ms)).alias("session_end"), "plays")
 
