@@ -2,8 +2,10 @@
 
 Texts become templates: runs of numbers turn into one placeholder, units and
 names into theirs. Windows of template words from each question are joined by hash with
-those of the documents. What the placeholders stand for must agree: within a
-document, one value of the question always answers to one value of the text.
+those of the documents. What the placeholders stand for must agree: within an
+occurrence, one value of the question always answers to one value of the text.
+A document may hold a question several times with different values, so each
+occurrence is judged by itself.
 
 A fixed-size bit array of the questions' windows goes to every task first, so only
 windows that a question may have enter the join.
@@ -11,6 +13,8 @@ windows that a question may have enter the join.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +33,8 @@ COVERAGE = 0.5
 PLAIN_WORDS = 4
 #: Share of a question's values that must each answer to one value of the text.
 STEADY = 0.8
+#: An occurrence may have up to 2**DRIFT_BITS words more or fewer than the question.
+DRIFT_BITS = 3
 #: Units of measure and currencies, as words.
 UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces "
          "pound pounds ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours "
@@ -73,6 +79,8 @@ def _cut(id_name: str, widths: list[int], known=None):
 
     With ``known``, a bit array, only windows that may be among the known ones
     come out. Without it, texts shorter than ``WINDOW`` come out as one window.
+    Places count template words from a start of the text's own, so that places in
+    different texts are far apart.
     """
     def run(batches):
         bits = known.value if known else None
@@ -86,6 +94,7 @@ def _cut(id_name: str, widths: list[int], known=None):
                     words, values, text = _templates(given, form == 1)
                     plain = np.concatenate([[0], np.cumsum(values == 0)])
                     lengths = np.bincount(text, minlength=b - a)
+                    first = np.cumsum(lengths) - lengths
                     for width in widths:
                         if len(words) < width:
                             continue
@@ -96,9 +105,12 @@ def _cut(id_name: str, widths: list[int], known=None):
                         else:
                             at = h & _U(FILTER_BITS - 1)
                             good &= (bits[at >> _U(6)] >> (at & _U(63))) & _U(1) == 1
-                        for i in np.flatnonzero(good).tolist():
+                        found = np.flatnonzero(good)
+                        starts = {t: (zlib.crc32(texts[a + t]) << 30) - int(first[t]) for t in set(text[found].tolist())}
+                        for i in found.tolist():
                             filled = values[i:i + width]
-                            rows.append((ids[a + int(text[i])].as_py(), form, int(h[i].view(np.int64)), i, width,
+                            t = int(text[i])
+                            rows.append((ids[a + t].as_py(), form, int(h[i].view(np.int64)), starts[t] + i, width,
                                          filled[filled != 0].view(np.int64).tolist()))
                 if rows:
                     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))
@@ -107,12 +119,24 @@ def _cut(id_name: str, widths: list[int], known=None):
     return run
 
 
+def _spots(shift):
+    """The parts of a document that a window counts for, given its place in the text less that in the question.
+
+    Windows of one occurrence share their shift, or nearly so if words were added or
+    left out; two ranges overlap at every shift, so one of them holds the whole
+    occurrence. The document as a whole also counts, for questions in scattered parts.
+    """
+    near = F.shiftright(shift, DRIFT_BITS)
+    return F.array(*[F.struct(F.lit(kind).alias("kind"), at.alias("at")) for kind, at in (
+        (0, F.lit(0).cast("long")), (1, shift), (2, near), (2, near + 1))])
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item whose question the document contains.
 
     Reads ``doc_id``, ``text`` and ``item_id``, ``text``. Returns doc_id, item_id,
     coverage (share of the item's windows found, at least ``COVERAGE``) and
-    ``exact`` (every placeholder holds the item's own value). An item shorter than
+    ``exact`` (in some occurrence, every placeholder holds the item's own value). An item shorter than
     a window is one window. Null and empty texts match nothing, nor do items with
     fewer than ``PLAIN_WORDS`` words besides placeholders. Rows that share a
     doc_id count as one document.
@@ -130,23 +154,23 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     hits = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _cut("doc_id", widths, known), schema.format("doc_id"))
-    pairs = hits.select("doc_id", "form", "window", F.col("filled").alias("theirs")).join(
-        asked.select("item_id", "form", "window", F.col("filled").alias("ours")), ["form", "window"])
-    pairs = stage_table(pairs.groupBy("doc_id", "item_id", "form", "window").agg(
+    pairs = hits.select("doc_id", "form", "window", F.col("place").alias("there"), F.col("filled").alias("theirs")).join(
+        asked.select("item_id", "form", "window", "place", F.col("filled").alias("ours")), ["form", "window"])
+    spot = ["doc_id", "item_id", "form", "spot"]
+    pairs = stage_table(pairs.withColumn("spot", F.explode(_spots(F.col("there") - F.col("place")))).groupBy(*spot, "window").agg(
         F.min(F.struct("theirs", "ours")).alias("w")), "leaks")
+    total = asked.groupBy("item_id", "form").agg(F.count_distinct("window").alias("total"))
+    found = (pairs.groupBy(spot).agg(F.count(F.lit(1)).alias("n")).join(total, ["item_id", "form"])
+             .withColumn("coverage", F.col("n") / F.col("total")).where(F.col("coverage") >= COVERAGE))
     # A value of the question that answers to several values of the text is unsteady.
     value = F.explode_outer(F.arrays_zip("w.ours", "w.theirs")).alias("v")
-    values = (pairs.select("doc_id", "item_id", "form", "window", value)
-              .groupBy("doc_id", "item_id", "form", F.col("v.ours").alias("ours"))
+    values = (pairs.select(*spot, value).groupBy(*spot, F.col("v.ours").alias("ours"))
               .agg(F.min("v.theirs").alias("low"), F.max("v.theirs").alias("high")))
-    slots = values.groupBy("doc_id", "item_id", "form").agg(
+    slots = values.groupBy(spot).agg(
         F.avg(F.when(F.col("low").eqNullSafe(F.col("high")), 1).otherwise(0)).alias("steady"),
         F.min(F.col("low").eqNullSafe(F.col("ours")) & F.col("high").eqNullSafe(F.col("ours"))).alias("exact"))
-    total = asked.groupBy("item_id", "form").agg(F.count_distinct("window").alias("total"))
-    found = pairs.groupBy("doc_id", "item_id", "form").agg(F.count(F.lit(1)).alias("n"))
-    # A question may match as it stands or only with its names replaced; the better form counts.
-    return (found.join(total, ["item_id", "form"]).withColumn("coverage", F.col("n") / F.col("total"))
-            .where(F.col("coverage") >= COVERAGE).join(slots, ["doc_id", "item_id", "form"]).where(F.col("steady") >= STEADY)
+    # A question may match as it stands or only with its names replaced, and in several places; the best counts.
+    return (found.join(slots, spot).where(F.col("steady") >= STEADY)
             .groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"), F.max("exact").alias("exact")))
 
 

@@ -173,6 +173,21 @@ def test_leaks_with_other_values(spark, odd):
     assert drop_leaks(odd, items).count() == len(ODD) and find_leaks(odd, items.limit(0)).count() == 0
 
 
+def test_leaks_in_documents_that_repeat_a_question(spark):
+    # Made up: exercise sheets that hold a question several times, with other numbers each time.
+    question = ("Tom buys 14 red apples and 35 green pears at the market, then gives 6 of them away to his sister. "
+                "How many pieces of fruit does he still have in the basket?")
+    def other(a, b, c):
+        return question.replace("14", str(a)).replace("35", str(b)).replace(" 6 ", f" {c} ")
+    many = [other(20 + i, 90 - i, 3 + 7 * i % 11) for i in range(12)]
+    longer = [q.replace("red apples", "very red apples") for q in many]
+    sheets = [question + " " + other(21, 18, 9), other(90, 2, 71) + " " + question, " ".join(many), "\n".join([*many, question]),
+              " ".join(longer)]
+    docs = spark.createDataFrame(list(enumerate(sheets)), "doc_id long, text string")
+    got = {r["doc_id"]: r["exact"] for r in find_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string")).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: True, 4: False}
+
+
 def test_license_phrases_and_statements(spark, odd):
     # Made up license lines.
     texts = ["Released under the MIT License. mit license", "Licensed under the Apache License, Version 2.0.",
