@@ -2,15 +2,13 @@
 
 Each rule is a regular expression over a text's words. Rules come from a table
 of licenses and a few ways to state one. A text is only looked at closely if it
-holds a keyword; then rules are tried at words that can begin a statement. Where
+holds what every match must contain; then rules are tried at words that can begin a statement. Where
 several match, the one of higher priority wins, then the longer one, and a
 detection inside another of equal or higher priority is dropped.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,8 +88,10 @@ FORMS = {
 }
 #: Phrases that always count, wherever their words follow each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Texts without any of these hold no statement.
-KEYWORDS = ("licen", "spdx")
+#: What a text must hold for a form or phrase to match, as a pattern; for forms that are not listed, ``KEYWORD``.
+#: A license can be granted by its name alone, as in 'released under the GPLv3'.
+NEEDS = {"granted": FORMS["granted"][2]}
+KEYWORD = "licen"
 #: Most words that a detection spans.
 REACH = 24
 
@@ -104,8 +104,38 @@ def _rules() -> Column:
                               F.lit(r).alias("pattern")) for p, label, c, r in rows])
 
 
+_NAMES = "|".join(LICENSES.values())
+_ANY = "|".join(pattern.replace("NAME", _NAMES) for _, _, pattern in FORMS.values())
 #: One pattern for each form, to try before the form's rules.
-_STARTS = "^(" + "|".join(pattern.replace("NAME", "|".join(LICENSES.values())) for _, _, pattern in FORMS.values()) + ")(?= |$)"
+_STARTS = f"^({_ANY})(?= |$)"
+
+
+def _first_words(pattern: str) -> list[str]:
+    """Every word that a match of the pattern can begin with.
+
+    Knows what the rules are written in: letters, groups, ``|``, ``?`` and sets such as ``[cs]``.
+    """
+    def read(i: int) -> tuple[set[str], int]:
+        found, now = set(), {""}
+        while i < len(pattern) and pattern[i] != ")":
+            if pattern[i] == "|":
+                found, now, i = found | now, {""}, i + 1
+                continue
+            if pattern[i] == "(":
+                part, i = read(i + 1)
+            elif pattern[i] == "[":
+                end = pattern.index("]", i)
+                part, i = set(pattern[i + 1:end]), end
+            else:
+                part = {pattern[i]}
+            i += 1
+            if pattern[i:i + 1] == "?":
+                part, i = part | {""}, i + 1
+            # A space ends the first word; what follows it does not matter.
+            now = {a if a.endswith(" ") else a + b for a in now for b in part}
+        return found | now, i
+
+    return sorted({word.strip() for word in read(0)[0]})
 
 
 def _phrase_places(phrase: str, label: str) -> Column:
@@ -131,9 +161,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     plain = F.trim(F.regexp_replace(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
-    held = F.lit(False)
-    for k in KEYWORDS:
-        held = held | F.col("_plain").rlike(f"(?i){k}")
+    held = F.col("_plain").rlike(f"(?i){KEYWORD}")
+    for need in NEEDS.values():
+        held = held | F.col("_plain").rlike(rf"(?i)\b({need.replace('NAME', _NAMES)})(?= |$)")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     out = docs.withColumn("_plain", plain).withColumn("n_words", F.when(F.col("_plain") == "", F.lit(0)).otherwise(
         F.length("_plain") - F.length(F.replace("_plain", F.lit(" "), F.lit(""))) + 1).cast("long"))
@@ -145,7 +175,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     # Text from each word on, as far as a detection may reach, where some rule matches at all.
     ahead = F.transform("_words", lambda w, i: F.struct(i.cast("long").alias("start"), F.when(
-        w.isin(_vocabulary()), F.array_join(F.slice("_words", i + 1, F.lit(REACH)), " ")).alias("text")))
+        w.isin(_first_words(_ANY)), F.array_join(F.slice("_words", i + 1, F.lit(REACH)), " ")).alias("text")))
     out = out.withColumn("_ahead", F.filter(ahead, lambda a: a["text"].rlike(_STARTS)))
     span = lambda found: F.length(found) - F.length(F.replace(found, F.lit(" "), F.lit(""))) + 1
     best = F.transform("_ahead", lambda a: F.array_min(F.transform(
@@ -163,12 +193,6 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     return out.withColumn("licenses", kept).select(*docs.columns, "n_words", "phrases", "licenses")
 
 
-def _vocabulary() -> list[str]:
-    """All words of all rules. Few other words can begin a match, so most places are passed over at once."""
-    patterns = [*LICENSES.values(), *(pattern for _, _, pattern in FORMS.values())]
-    return sorted(set(re.findall(r"[a-z0-9]+", " ".join(patterns).replace("[cs]", "c"))) | {"beerware", "sharealike"})
-
-
 def license_report(docs: DataFrame) -> DataFrame:
     """One row per document: its phrases' places and all license labels.
 

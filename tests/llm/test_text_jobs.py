@@ -202,6 +202,15 @@ def test_license_phrases_and_statements(spark, odd):
     assert license_report(odd).count() == len(ODD)
 
 
+def test_licenses_named_without_the_word(spark):
+    # Made up license lines.
+    texts = {"Released under the GPLv3": "gpl-3.0", "(c) Ann. Distributed under CC BY-SA 4.0.": "cc-by-sa-4.0",
+             "This tool uses the GPLv3 license": "gpl-3.0", "the GPLv2 license": "gpl-2.0", "an AGPLv3 license": "agpl-3.0",
+             "Released under the Beer-ware license": "beerware", "Beerware license": "beerware", "we released it under pressure": ""}
+    got = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["labels"] for r in got] == list(texts.values())
+
+
 def test_fingerprints_estimate_likeness(spark, odd):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
