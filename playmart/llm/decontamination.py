@@ -5,7 +5,8 @@ names into theirs. Windows of template words from each question are joined by ha
 those of the documents. What the placeholders stand for must agree: within an
 occurrence, one value of the question always answers to one value of the text.
 A document may hold a question several times with different values, so each
-occurrence is judged by itself.
+occurrence is judged by itself. Questions with too few words for a template, such as
+sums, must occur word for word.
 
 A fixed-size bit array of the questions' windows goes to every task first, so only
 windows that a question may have enter the join.
@@ -13,6 +14,7 @@ windows that a question may have enter the join.
 
 from __future__ import annotations
 
+import re
 import zlib
 
 import numpy as np
@@ -42,6 +44,11 @@ UNITS = ("mm cm m km inch inches foot feet yard yards mile miles mg g kg gram gr
          "degree degrees celsius fahrenheit kelvin watt watts volt volts amp amps joule joules newton newtons")
 _UNIT_HASHES = np.sort(hashing.scan([UNITS.encode()]).hashes)
 _NUMBER, _UNIT, _NAME = hashing.mix(np.array([11, 12, 13], np.uint64))
+#: Number of the form in which texts keep all their words; the others are templates without and with names.
+VERBATIM = 2
+#: In that form, signs of arithmetic are words, and a decimal point is part of its number.
+_SIGN, _POINT = re.compile(rb"[-+*/^=<>%()|]"), re.compile(rb"(?<=[0-9])\.(?=[0-9])")
+_BETWEEN = hashing.PUNCTUATION & ~np.isin(np.arange(256), np.frombuffer(b"\x01-+*/^=<>%()|", np.uint8))
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
 _STOP = np.isin(np.arange(256), np.frombuffer(b".!?:;\n\"'(", np.uint8))
@@ -67,6 +74,12 @@ def _templates(texts: list[bytes | None], names: bool):
     return words[kept], values[kept], text[kept]
 
 
+def _verbatim(texts: list[bytes | None]):
+    """All words of all texts, in the shape of ``_templates``."""
+    found = hashing.scan([t and _SIGN.sub(rb" \g<0> ", _POINT.sub(b"\x01", t)) for t in texts], _BETWEEN)
+    return found.hashes, np.zeros(len(found.hashes), np.uint64), np.repeat(np.arange(len(texts)), np.diff(found.offsets))
+
+
 def _windows(words: np.ndarray, width: int) -> np.ndarray:
     h = np.zeros(len(words) - width + 1, np.uint64)
     for i in range(width):
@@ -74,11 +87,13 @@ def _windows(words: np.ndarray, width: int) -> np.ndarray:
     return hashing.mix(h + _U(width))
 
 
-def _cut(id_name: str, widths: list[int], known=None):
-    """Emit windows of every text: id, template form, hash, place, width and what fills the placeholders.
+def _cut(id_name: str, widths: dict[int, list[int]], known=None):
+    """Emit windows of every text: id, form, hash, place, width and what fills the placeholders.
 
+    ``widths`` has the widths wanted for each form.
     With ``known``, a bit array, only windows that may be among the known ones
-    come out. Without it, texts shorter than ``WINDOW`` come out as one window.
+    come out. Without it, texts shorter than ``WINDOW`` come out as one window,
+    and only texts without any template window come out verbatim.
     Places count template words from a start of the text's own, so that places in
     different texts are far apart.
     """
@@ -90,22 +105,29 @@ def _cut(id_name: str, widths: list[int], known=None):
                 rows = []
                 # Capitals tell names; the form without names ignores case, also of letters beyond A-Z.
                 lowered = [t and t.decode(errors="replace").lower().encode() for t in texts[a:b]]
-                for form, given in enumerate((lowered, texts[a:b])):
-                    words, values, text = _templates(given, form == 1)
+                usable = np.zeros(b - a, bool)
+                for form in sorted(widths):
+                    words, values, text = _verbatim(lowered) if form == VERBATIM else _templates(
+                        texts[a:b] if form else lowered, form == 1)
                     plain = np.concatenate([[0], np.cumsum(values == 0)])
                     lengths = np.bincount(text, minlength=b - a)
                     first = np.cumsum(lengths) - lengths
-                    for width in widths:
+                    for width in widths[form]:
                         if len(words) < width:
                             continue
                         h = _windows(words, width)
-                        good = (text[width - 1:] == text[:len(h)]) & (plain[width:] - plain[:len(h)] >= PLAIN_WORDS)
+                        good = (text[width - 1:] == text[:len(h)]) & (
+                            (form == VERBATIM) | (plain[width:] - plain[:len(h)] >= PLAIN_WORDS))
                         if bits is None:
                             good &= (lengths[text[:len(h)]] == width) | (width == WINDOW)
+                            if form == VERBATIM:
+                                good &= ~usable[text[:len(h)]]
                         else:
                             at = h & _U(FILTER_BITS - 1)
                             good &= (bits[at >> _U(6)] >> (at & _U(63))) & _U(1) == 1
                         found = np.flatnonzero(good)
+                        if form != VERBATIM:
+                            usable[text[found]] = True
                         starts = {t: (zlib.crc32(texts[a + t]) << 30) - int(first[t]) for t in set(text[found].tolist())}
                         for i in found.tolist():
                             filled = values[i:i + width]
@@ -137,31 +159,37 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Reads ``doc_id``, ``text`` and ``item_id``, ``text``. Returns doc_id, item_id,
     coverage (share of the item's windows found, at least ``COVERAGE``) and
     ``exact`` (in some occurrence, every placeholder holds the item's own value). An item shorter than
-    a window is one window. Null and empty texts match nothing, nor do items with
-    fewer than ``PLAIN_WORDS`` words besides placeholders. Rows that share a
+    a window is one window. An item without a window of ``PLAIN_WORDS`` words besides
+    placeholders must occur word for word. Null and empty texts match nothing. Rows that share a
     doc_id count as one document.
     """
     schema = "{} long, form long, window long, place long, width long, filled array<long>"
     asked = stage_table(benchmark.select(F.col("item_id").cast("long"), "text").mapInArrow(
-        _cut("item_id", list(range(PLAIN_WORDS, WINDOW + 1))), schema.format("item_id")), "windows")
+        _cut("item_id", {form: list(range(1 if form == VERBATIM else PLAIN_WORDS, WINDOW + 1)) for form in range(3)}), schema.format("item_id")), "windows")
     # At most FILTER_BITS / 64 numbers, however many questions there are.
     words = (asked.groupBy(F.shiftright(F.col("window").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("i"))
              .agg(F.bit_or(F.expr("shiftleft(1L, cast(window & 63 as int))")).alias("bits")).toArrow())
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[words.column("i").to_numpy()] = words.column("bits").to_numpy()
     known = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
-    widths = sorted(r["width"] for r in asked.select("width").distinct().collect())
+    widths = {}
+    for r in asked.select("form", "width").distinct().collect():  # at most WINDOW for each form
+        widths.setdefault(r["form"], []).append(r["width"])
 
     hits = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _cut("doc_id", widths, known), schema.format("doc_id"))
     pairs = hits.select("doc_id", "form", "window", F.col("place").alias("there"), F.col("filled").alias("theirs")).join(
         asked.select("item_id", "form", "window", "place", F.col("filled").alias("ours")), ["form", "window"])
     spot = ["doc_id", "item_id", "form", "spot"]
-    pairs = stage_table(pairs.withColumn("spot", F.explode(_spots(F.col("there") - F.col("place")))).groupBy(*spot, "window").agg(
+    # Word for word means every window in its place, also one that the question repeats.
+    verbatim = F.col("form") == VERBATIM
+    part = F.when(verbatim, F.col("place")).otherwise(F.col("window"))
+    pairs = stage_table(pairs.withColumn("spot", F.explode(_spots(F.col("there") - F.col("place")))).groupBy(*spot, part.alias("part")).agg(
         F.min(F.struct("theirs", "ours")).alias("w")), "leaks")
-    total = asked.groupBy("item_id", "form").agg(F.count_distinct("window").alias("total"))
+    total = asked.groupBy("item_id", "form").agg(F.count_distinct(part).alias("total"))
     found = (pairs.groupBy(spot).agg(F.count(F.lit(1)).alias("n")).join(total, ["item_id", "form"])
-             .withColumn("coverage", F.col("n") / F.col("total")).where(F.col("coverage") >= COVERAGE))
+             .withColumn("coverage", F.col("n") / F.col("total")).where(F.col("coverage") >= COVERAGE)
+             .where(~verbatim | ((F.col("coverage") == 1) & (F.col("spot.kind") == 1))))
     # A value of the question that answers to several values of the text is unsteady.
     value = F.explode_outer(F.arrays_zip("w.ours", "w.theirs")).alias("v")
     values = (pairs.select(*spot, value).groupBy(*spot, F.col("v.ours").alias("ours"))

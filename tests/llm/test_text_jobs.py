@@ -188,6 +188,16 @@ def test_leaks_in_documents_that_repeat_a_question(spark):
     assert got == {0: True, 1: True, 2: False, 3: True, 4: False}
 
 
+def test_leaks_of_questions_without_a_template(spark):
+    # Made up: sums and other questions of few words.
+    items = ["What is 17 * 23 + 5?", "Evaluate log 8", "1 2 3 4 5 6 7 8 9 10", "7 7 7 7 7 7 7 7 7 7"]
+    docs = ["Warm up. What is 17*23 + 5? Answer: 396", "So, EVALUATE log 8.", "0 1 2 3 4 5 6 7 8 9 10 11", "What is 17 + 23 * 5?",
+            "Evaluate log 8.5 now", "1 2 3 4 5 6 7 8 and 2 3 4 5 6 7 8 9 10", "7 7 7 7 7 7 7 7 7", "7 " * 10]
+    table = lambda texts, name: spark.createDataFrame(list(enumerate(texts)), f"{name} long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    assert got == {(0, 0), (1, 1), (2, 2), (7, 3)}
+
+
 def test_license_phrases_and_statements(spark, odd):
     # Made up license lines.
     texts = ["Released under the MIT License. mit license", "Licensed under the Apache License, Version 2.0.",
