@@ -64,8 +64,8 @@ def text_quality_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_batches(spark: SparkSession, root: str) -> DataFrame:
-    """The batch and slot of every text, with as little padding as the length buckets allow."""
-    return pack(read_input(spark, root, "documents"), with_text=False)
+    """Every text in its batch and slot, with as little padding as the length buckets allow."""
+    return pack(read_input(spark, root, "documents"))
 
 
 def license_statements(spark: SparkSession, root: str) -> DataFrame:

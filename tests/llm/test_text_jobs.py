@@ -123,6 +123,13 @@ def test_batches_hold_whole_texts(spark, odd):
     assert pack(odd.limit(0)).count() == 0
 
 
+def test_batches_of_a_folder_hold_all_texts(spark, data):
+    root = data / "sf0.001"
+    size = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
+    whole = spark.read.parquet(str(root / "documents.parquet")).agg(size).first()[0]
+    assert jobs.packed_batches(spark, str(root)).agg(size).first()[0] == whole > 0
+
+
 def test_permutation_and_resumed_reads(spark, odd):
     for n in (1, 2, 3, 100, 4097):
         assert sorted(permute(np.arange(n), n, 7).tolist()) == list(range(n))
