@@ -19,6 +19,7 @@ from playmart.llm.packing import pack
 from playmart.llm.quality import fit_quality, score_quality
 from playmart.llm.sharding import assign_shards
 from playmart.llm.training_order import training_shards
+from playmart.llm.whitening import fit_whitening, identity_error, whiten
 from playmart.sources.tables import read_input
 
 #: Bytes of text in a shard at most.
@@ -81,3 +82,15 @@ def training_order(spark: SparkSession, root: str) -> DataFrame:
     folder = os.environ.get("TOKENIZER_DIR")
     ranks = Path(folder, "byte_bpe_50k.tiktoken").read_bytes() if folder else None
     return training_shards(read_input(spark, root, "documents"), ORDER_KEY, ranks=ranks)
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's strongest 16 uncorrelated components, one row each, with how much of the variance each explains."""
+    vectors = read_input(spark, root, "embeddings")
+    model, distinct = fit_whitening(vectors, most=16)
+    error = identity_error(model, distinct)
+    shares = F.array(*[F.lit(float(v / model.total)) for v in model.variances]).cast("array<double>")
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "entry"))
+    return rows.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                       F.col("entry").alias("whitened"), F.get(shares, F.col("at")).alias("explained"),
+                       F.lit(error).alias("identity_error"))
