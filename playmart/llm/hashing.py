@@ -19,8 +19,8 @@ _BYTE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
 WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 #: As above, with all ASCII characters but digits and letters between words.
 PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -74,7 +74,7 @@ def word_hashes(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 def scan(texts: list[bytes | None], between: np.ndarray = WHITE_SPACE) -> Words:
     """Find and hash every word of every text. A null text has no words."""
     data = np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n", np.uint8)
-    raw = _LOWER[data]
+    raw = LOWER[data]
     inside = ~between[raw]
     edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     if inside[0]:
