@@ -18,6 +18,8 @@ from playmart.llm.near_duplicates import near_duplicates
 from playmart.llm.packing import pack
 from playmart.llm.quality import fit_quality, score_quality
 from playmart.llm.sharding import assign_shards
+from playmart.llm.simhash import similar_fingerprints
+from playmart.llm.token_alignment import align_tokens
 from playmart.llm.training_order import training_shards
 from playmart.llm.whitening import fit_whitening, identity_error, whiten
 from playmart.sources.tables import read_input
@@ -84,6 +86,21 @@ def training_order(spark: SparkSession, root: str) -> DataFrame:
     return training_shards(read_input(spark, root, "documents"), ORDER_KEY, ranks=ranks)
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How every text's tokens of one tokenizer line up with those of another.
+
+    Reads byte_bpe_50k.json and piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return align_tokens(read_input(spark, root, "documents"), (folder / "byte_bpe_50k.json").read_text(),
+                        (folder / "piece_bpe_32k.model").read_bytes())
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Documents grouped by SimHash fingerprints of four-word shingles that differ in few bits."""
+    return similar_fingerprints(read_input(spark, root, "documents"), width=4)
+
+
 def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's strongest 16 uncorrelated components, one row each, with how much of the variance each explains."""
     vectors = read_input(spark, root, "embeddings")
