@@ -32,9 +32,9 @@ from playmart.session import stage_table
 #: Pairs that are sent to every task, at most.
 FREQUENT_PAIRS = 1 << 18
 #: Bytes of encoded words that a task keeps for reuse, about.
-KEPT = 64 << 20
+KEPT = 32 << 20
 #: Bytes of text aligned at once; a longer text is aligned as a whole.
-SLICE = 2 << 20
+SLICE = 1 << 20
 #: Token ids lie below this power of two.
 ID_BITS = 20
 
