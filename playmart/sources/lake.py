@@ -24,8 +24,12 @@ from playmart.session import join_path
 ROWS_PER_FILE = 5_000_000
 
 
+#: Star tables with one folder for each month. Adaptive execution deals these out by size while they are written.
+BY_MONTH = ("time", "songplays")
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (),
-                mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE) -> None:
+                mode: str = "overwrite", rows_per_file: int = ROWS_PER_FILE, by_size: bool = True) -> None:
     """Write ``df`` as Parquet at ``path``, replacing the table by default.
 
     Before a partitioned write the rows are dealt out by partition value, so a
@@ -34,9 +38,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | tuple[str, .
     the partition columns only) and spread over as many tasks as they need
     files. The task count is fixed, and grows with the rows, so adaptive
     execution cannot fold thousands of small folders into a single writing task.
+
+    Counting computes ``df`` once more. Where that is dear and folders are few, ``by_size=False``
+    leaves it to adaptive execution to split large folders and join small ones.
     """
-    if partition_by:
+    if partition_by and by_size:
         df = _dealt_by_partition(df, list(partition_by), rows_per_file)
+    elif partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -91,15 +100,34 @@ def read_star_table(spark: SparkSession, root: str, name: str, glob: str | None
     return df.select(*[F.col(_copy(c)).alias(c) if c in texts else c for c in schema.fieldNames()])
 
 
-def write_star_table(df: DataFrame, root: str, name: str) -> str:
+def write_star_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") -> str:
     """Write star table ``name`` under ``root`` with its partitioning; returns its path."""
     schema, parts = schemas.STAR_TABLES[name]
     path = join_path(root, name)
     copies = [F.col(k).alias(_copy(k)) for k in _text_keys(schema, parts)]
-    write_table(df.select(*schema.fieldNames(), *copies), path, parts)
+    write_table(df.select(*schema.fieldNames(), *copies), path, parts, mode, by_size=name not in BY_MONTH)
     return path
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files of a stored table: ``path``, ``length`` in bytes, and the table's partition columns."""
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("basePath", path).load(path)
+    return listed.drop("content", "modificationTime")
+
+
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, parts: list[str], emptied: list[tuple] = ()) -> None:
+    """Replace the partitions that ``rows`` fall in, and leave all others as they are.
+
+    ``rows`` may read the table itself: new files take the old ones' place only once all are written.
+    ``emptied`` names partitions (values of ``parts``) that keep no row.
+    """
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    nothing = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name not in parts]))
+    for values in emptied:
+        folder = join_path(path, *[f"{c}={v}" for c, v in zip(parts, values)])
+        nothing.write.mode("overwrite").parquet(folder)
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when the table at ``path`` finished writing (its _SUCCESS marker exists)."""
     jvm = spark.sparkContext._jvm
