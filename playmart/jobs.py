@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import (
-    activity, append, load, matching, models, primitives, quality, reports, sessions, sketches, star, users,
+    activity, append, co_listening, concurrency, load, matching, models, overlap, primitives, quality, reports, sessions,
+    sketches, star, users,
 )
 from playmart.session import work_dir
-from playmart.sources.json_lines import json_field_profile, parse_catalog_lines, parse_log_lines
+from playmart.schemas import CATALOG_JSON_KINDS, LOG_JSON_KINDS
+from playmart.sources.json_lines import json_field_profile, parse_catalog_lines, parse_log_lines, schema_comparison
 from playmart.sources.lake import read_star_table, read_table, write_star_table, write_table
 from playmart.sources.tables import read_input
 
@@ -591,3 +593,36 @@ def active_listeners_by_period(spark: SparkSession, root: str) -> DataFrame:
     out = work_dir(spark, "listener_sketches")
     sketches.daily_listener_sketches(_events(spark, root)).write.mode("overwrite").parquet(out)
     return sketches.active_listeners_by_period(spark.read.parquet(out))
+
+
+# Listening together ---------------------------------------------------------
+
+def co_listen_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of tracks played in at least three common sessions, for lists of what listeners also played."""
+    return co_listening.co_listen_pairs(_events(spark, root))
+
+
+def co_listen_components(spark: SparkSession, root: str) -> DataFrame:
+    """Communities of tracks that are linked by common sessions, directly or through others."""
+    return co_listening.co_listen_components(_events(spark, root))
+
+
+def track_rank(spark: SparkSession, root: str) -> DataFrame:
+    """How central each track is among the tracks played together."""
+    return co_listening.track_rank(_events(spark, root))
+
+
+def artist_listener_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """For each pair of artists, the estimated share of one's listeners who also play the other."""
+    return overlap.artist_listener_overlap(star.songplays_table(_events(spark, root), _catalog(spark, root)))
+
+
+def peak_concurrent_plays(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's largest number of songs playing at the same moment, for planning capacity."""
+    return concurrency.peak_concurrent_plays(_events(spark, root))
+
+
+def inferred_json_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Fields and types found in all lines of both JSON deliveries, beside the declared types."""
+    return schema_comparison(read_input(spark, root, "song_json"), CATALOG_JSON_KINDS, "catalog").unionByName(
+        schema_comparison(read_input(spark, root, "log_json"), LOG_JSON_KINDS, "log"))

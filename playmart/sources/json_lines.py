@@ -139,3 +139,48 @@ def json_field_profile(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(is_null, 1)).alias("null_lines"),
                  F.array_sort(F.collect_set(F.when(~is_null, _value_kind(vtype)))).alias("kinds")))
+
+
+#: Column types by the name that ``infer_fields`` gives them. Nested values keep their JSON form.
+_INFERRED_TYPES = {"bigint": "bigint", "double": "double", "boolean": "boolean", "string": "string",
+                   "array": "variant", "struct": "variant"}
+
+
+def infer_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Top-level fields of all lines that are one JSON object, with the narrowest type that holds their values.
+
+    Columns: ``field`` and ``inferred_type``: 'bigint', 'double', 'boolean', 'array', 'struct' or
+    'string', which also holds any other mix; null for a field without a value. Names differ by case.
+    """
+    objects = lines.select(_object_fields(line_col).alias("_m")).where(F.col("_m").isNotNull())
+    vtype = F.schema_of_variant("value")
+    kind = (F.when(vtype.isin(*_INTEGER_TYPES), "bigint")
+            .when(vtype.startswith("DECIMAL") | vtype.isin("DOUBLE", "FLOAT"), "double")
+            .when(vtype == "BOOLEAN", "boolean").when(vtype.startswith("OBJECT"), "struct")
+            .when(vtype.startswith("ARRAY"), "array").when(~vtype.isin(*_NULL_TYPES), "string"))
+    kinds = (objects.select(F.explode("_m").alias("field", "value")).groupBy("field")
+             .agg(F.array_sort(F.collect_set(kind)).alias("kinds")))
+    both = F.col("kinds") == F.array(F.lit("bigint"), F.lit("double"))
+    return kinds.select("field", F.when(F.size("kinds") == 1, F.col("kinds")[0]).when(both, "double")
+                        .when(F.size("kinds") > 1, "string").alias("inferred_type"))
+
+
+def parse_inferred_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Lines that are one JSON object, typed by what ``infer_fields`` finds in all of them.
+
+    The fields, in order of their names, make up the struct ``record``; the other columns of ``lines``
+    stay. Reading infers first, so it takes two passes; the declared schema needs one.
+    """
+    fields = infer_fields(lines, line_col).orderBy("field").collect()  # one row per field
+    values = [F.try_variant_get(F.col("_m")[r["field"]], "$", _INFERRED_TYPES[r["inferred_type"] or "string"]).alias(r["field"])
+              for r in fields]
+    parsed = lines.withColumn("_m", _object_fields(line_col)).where(F.col("_m").isNotNull())
+    return parsed.withColumn("record", F.struct(*values) if values else F.lit(None)).drop("_m", line_col)
+
+
+def schema_comparison(lines: DataFrame, kinds: dict[str, str], source: str) -> DataFrame:
+    """Inferred and declared type of every field that occurs in ``lines`` or is declared in ``kinds``."""
+    declared = lines.sparkSession.createDataFrame(
+        [(name, schemas.KIND_TYPES[kind].simpleString()) for name, kind in kinds.items()], "field string, declared_type string")
+    return infer_fields(lines).join(declared, "field", "full").select(
+        F.lit(source).alias("source"), "field", "inferred_type", "declared_type")

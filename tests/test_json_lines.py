@@ -109,3 +109,23 @@ def test_text_that_closes_its_wrapping_is_rejected(spark):
     assert {r["reason"] for r in bad.collect()} == {"not_json"}
     kinds = {r["key"]: r["kinds"] for r in json_field_profile(df).collect()}
     assert kinds["big"] == ["integer"] and kinds["f"] == ["number"]
+
+
+def test_inferred_types(spark):
+    """Made-up lines: every kind of value, mixes, other lines, and names that differ by case."""
+    from playmart.sources.json_lines import infer_fields, parse_inferred_lines
+    lines = ['{"n": 1, "f": 1, "e": 1e2, "z": 1.0, "big": 92233720368547758070, "b": true, "s": "x", "m": 1, "o": {"a": 1}, "l": [1], "u": null}',
+             '{"n": -5, "f": 2.5, "e": 3, "m": "1", "o": null, "N": "upper", "bo": true}', '{"bo": 1, "l": [{"a": 2}]}',
+             "", "[1]", '{"n": "cut', '{"n": "text"} {"n": 1}', "{}", None]
+    df = spark.createDataFrame([(f"f{i}", line) for i, line in enumerate(lines)], "file_path string, line string").repartition(3)
+    assert {r["field"]: r["inferred_type"] for r in infer_fields(df).collect()} == {
+        "n": "bigint", "f": "double", "e": "double", "z": "double", "big": "double", "b": "boolean", "s": "string", "m": "string",
+        "o": "struct", "l": "array", "u": None, "N": "string", "bo": "string"}
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        read = {r["file_path"]: r["record"].asDict() for r in parse_inferred_lines(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    assert read.keys() == {"f0", "f1", "f2", "f7"}
+    assert (read["f0"]["n"], read["f0"]["f"], read["f0"]["m"], read["f1"]["N"], read["f2"]["bo"]) == (1, 1.0, "1", "upper", "1")
+    assert read["f7"]["n"] is None and read["f0"]["o"].toPython() == {"a": 1}
