@@ -107,6 +107,14 @@ CURRENT_COLUMNS = ["user_id", "first_name", "last_name", "gender", "level", "loc
 _REST = [c for c in EVENT_COLUMNS if c not in ("userId", "ts", "level", "sessionId", "itemInSession")]
 
 
+def _rows_at(rows: DataFrame, best: DataFrame) -> DataFrame:
+    """Rows whose (ts, level, sessionId, itemInSession) is ``_k`` of their user. A null there equals a null."""
+    same = F.col("userId") == F.col("_user")
+    for name in ("ts", "level", "sessionId", "itemInSession"):
+        same = same & F.col(name).eqNullSafe(F.col(f"_k.{name}"))
+    return rows.join(best.withColumnRenamed("userId", "_user"), same).drop("_user", "_k")
+
+
 def _latest_candidates(events: DataFrame) -> DataFrame:
     """Per user: the latest event (greatest ts, level, sessionId, itemInSession,
     then the other columns ascending, nulls last) and the first ts seen.
@@ -118,8 +126,7 @@ def _latest_candidates(events: DataFrame) -> DataFrame:
     e = events.where(is_listener())
     key = F.struct("ts", "level", "sessionId", "itemInSession")
     best = e.groupBy("userId").agg(F.max(key).alias("_k"), F.min("ts").alias("_first"))
-    best = best.select("userId", "_first", "_k.ts", "_k.level", "_k.sessionId", "_k.itemInSession")
-    ties = e.join(best, ["userId", "ts", "level", "sessionId", "itemInSession"])
+    ties = _rows_at(e, best.select("userId", "_first", "_k"))
     order = [x for c in _REST for x in asc_nulls_last(c)]
     picked = pick_first(ties, ["userId"], order,
                         ["ts", "level", "sessionId", "itemInSession", "_first", *_REST])
@@ -149,8 +156,7 @@ def merge_current_users(stored_state: DataFrame, batch: DataFrame) -> DataFrame:
     both = stored_state.unionByName(incoming)
     key = F.struct("ts", "level", "sessionId", "itemInSession")
     best = both.groupBy("userId").agg(F.max(key).alias("_k"), F.min("_first").alias("_first_all"))
-    best = best.select("userId", "_first_all", "_k.ts", "_k.level", "_k.sessionId", "_k.itemInSession")
-    ties = both.join(best, ["userId", "ts", "level", "sessionId", "itemInSession"])
+    ties = _rows_at(both, best)
     order = [x for c in _REST for x in asc_nulls_last(c)]
     picked = pick_first(ties, ["userId"], order,
                         ["ts", "level", "sessionId", "itemInSession", "_first_all", *_REST])

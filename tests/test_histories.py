@@ -37,6 +37,17 @@ def test_current_users_independent_of_batches(spark, data):
     assert _bag(merged) == _bag(whole)
 
 
+def test_current_users_with_unknown_level(spark, data):
+    """Made up for the test: listeners whose latest event, or only event, has no level."""
+    one = _events(spark, data).where("userId <> ''").limit(1)
+    rows = [(5, "ann", None), (4, "ann", "paid"), (1, "bob", None)]
+    events = spark.createDataFrame(rows, "t long, u string, l string").crossJoin(one).select(
+        *[{"ts": F.col("t"), "userId": F.col("u"), "level": F.col("l")}.get(c, F.col(c)).alias(c) for c in schemas.EVENT_COLUMNS])
+    merged = users.merge_current_users(users.current_users_state(events.where("ts < 5")), events)
+    for found in (users.current_users(events), users.current_users_from_state(merged)):
+        assert {r["user_id"]: r["level"] for r in found.collect()} == {"ann": None, "bob": None}
+
+
 def test_level_history_merge_equals_whole(spark, data):
     events = _events(spark, data)
     whole = users.users_level_history(events)
