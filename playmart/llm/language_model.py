@@ -16,7 +16,7 @@ kept in chunks; each chunk asks for the states and arcs it needs, words and pair
 dealt out to buckets by hash. A bucket adds up the counts of all chunks and
 answers each, and every chunk then runs its texts through its own part.
 A chunk asks once however often a word occurs in it, so frequent words weigh
-no more than rare ones.
+no more than rare ones, and it asks only buckets that hold some of its words.
 """
 
 from __future__ import annotations
@@ -123,7 +123,7 @@ def _ask(buckets: int):
                 pairs, pair_at, pair_edges = c.pairs
                 n, m = c.counts(at, len(words)), c.counts(pair_at, len(pairs))
                 rows = [(b, chunk, words[i:j].tobytes(), n[i:j].tobytes(), _pack(pairs[k:l], buckets), m[k:l].tobytes())
-                        for b, (i, j, k, l) in enumerate(zip(edges, edges[1:], pair_edges, pair_edges[1:]))]
+                        for b, (i, j, k, l) in enumerate(zip(edges, edges[1:], pair_edges, pair_edges[1:])) if j > i or l > k]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
                                                  ["bucket", "chunk", "words", "n", "pairs", "m"])
     return run
@@ -135,7 +135,7 @@ def _totals(keys: list[np.ndarray], counts: list[bytes]) -> tuple[list[bytes], n
     given = np.frombuffer(b"".join(counts), np.uint32)
     total = np.bincount(place, weights=given, minlength=len(unique)).astype(np.int64)
     ends = np.cumsum([0, *map(len, keys)])
-    answer = total[place].astype(np.uint32)
+    answer = total[place].astype(np.uint32 if total.max(initial=0) < 2**32 else np.uint64)
     return [answer[a:b].tobytes() for a, b in zip(ends, ends[1:])], total
 
 
@@ -149,6 +149,15 @@ def _answer(table: pa.Table) -> pa.Table:
                      "pairs": pa.array(pairs, pa.binary()), "tokens": once(total.sum()), "types": once((total > 0).sum())})
 
 
+def _counted(answers: pa.Table, name: str, edges: np.ndarray) -> np.ndarray:
+    """The counts that the buckets sent, in order. A bucket sends 64-bit numbers only where some count needs them."""
+    parts = [np.zeros(0)]
+    for bucket, data in zip(answers.column("bucket").to_pylist(), answers.column(name).to_pylist()):
+        if n := int(edges[bucket + 1] - edges[bucket]):
+            parts.append(np.frombuffer(data, f"u{len(data) // n}").astype(np.float64))
+    return np.concatenate(parts)
+
+
 def _read_through(buckets: int, tokens: int, types: int):
     """Run a chunk's texts through the part of the automaton that the buckets sent."""
     def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
@@ -156,8 +165,7 @@ def _read_through(buckets: int, tokens: int, types: int):
             return _SCORES.empty_table()
         c = _Chunk(chunk.column("data")[0].as_py(), buckets)
         answers = answers.sort_by("bucket")
-        counted = lambda name: np.frombuffer(b"".join(answers.column(name).to_pylist()), np.uint32).astype(np.float64)
-        alone, after = counted("words")[c.words[1]], counted("pairs")[c.pairs[1]]
+        alone, after = _counted(answers, "words", c.words[2])[c.words[1]], _counted(answers, "pairs", c.pairs[2])[c.pairs[1]]
         root = (alone + 1) / (tokens + 1.0 * (types + 1))
         state = np.roll(alone, 1)  # how often the word just read occurs
         state[c.first] = 0

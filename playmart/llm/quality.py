@@ -1,8 +1,9 @@
 """Text quality from how well good and bad examples help to compress a text.
 
 Two zstandard dictionaries are built, from texts labelled good and bad. Every
-text is compressed with each; the difference of the two sizes over their sum
-says which examples it resembles. A logistic curve fitted on other labelled
+text is compressed with each, block by block, as a dictionary helps most where a
+stretch begins; so a long text is judged like the short ones it could be cut into.
+The difference of the two sizes over their sum says which examples it resembles. A logistic curve fitted on other labelled
 texts turns this, with the compressed share of the text, into a probability.
 """
 
@@ -17,8 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Labelled texts of each kind that the dictionaries are built from, and characters taken of each.
-EXAMPLES, EXAMPLE_CHARS = 1500, 4000
+#: Labelled texts of each kind that the dictionaries are built from, whole.
+EXAMPLES = 1500
+#: Bytes of text that are compressed at a time.
+BLOCK = 4096
 #: Labelled texts of each kind that the curve is fitted on, whole.
 CALIBRATION = 3000
 DICTIONARY_BYTES = 1 << 16
@@ -33,8 +36,12 @@ class QualityModel:
     weights: np.ndarray
 
 
+def _blocks(text: bytes) -> list[bytes]:
+    return [text[at:at + BLOCK] for at in range(0, len(text), BLOCK)]
+
+
 def _dictionary(texts: list[str]) -> bytes:
-    data = [t.encode() for t in texts if t]
+    data = [block for t in texts for block in _blocks(t.encode())]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, data).as_bytes()
     except zstandard.ZstdError:  # too few examples to train on: they are the dictionary themselves
@@ -45,7 +52,7 @@ def _features(texts: list[bytes | None], compressors) -> np.ndarray:
     out = np.zeros((len(texts), 4))
     for i, t in enumerate(texts):
         if t:
-            bad, good = (len(c.compress(t)) for c in compressors)
+            bad, good = (sum(len(c.compress(block)) for block in _blocks(t)) for c in compressors)
             share = (bad + good) / (2 * len(t))
             out[i] = 1, 20 * (bad - good) / (bad + good), max(0.0, 0.3 - share) * 20, 20 / (20 + len(t))
         else:
@@ -106,7 +113,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column) -> QualityMo
         F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     part = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(EXAMPLES + CALIBRATION)) < EXAMPLES
     texts = {0: [], 1: []}
-    for r in sample.where(part).select("label", F.substring("text", 1, EXAMPLE_CHARS).alias("text")).toLocalIterator():
+    for r in sample.where(part).select("label", "text").toLocalIterator():
         texts[r["label"]].append(r["text"])
     total = sum(counts.values())
     if not texts[0] or not texts[1]:

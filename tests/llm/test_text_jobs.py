@@ -61,6 +61,37 @@ def test_language_model_probabilities_sum_to_one(spark):
     assert total == pytest.approx(1)
 
 
+def test_language_model_equals_plain_python(spark, monkeypatch):
+    """Every score follows from counts of words and pairs, however texts are dealt out to chunks and buckets."""
+    from playmart.llm import language_model
+    monkeypatch.setattr(language_model, "CHUNK_BYTES", 300)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 20)
+    rng = random.Random(8)
+    texts = {i: " ".join(rng.choices("the cat sat on a mat É zebra".split(), [9, 5, 4, 3, 3, 2, 1, 1], k=rng.randint(0, 40)))
+             for i in range(80)}
+    tokens = {i: [*t.split(), None] for i, t in texts.items()}
+    words = collections.Counter(w for i, t in tokens.items() if i % 5 for w in t)
+    pairs = collections.Counter(p for i, t in tokens.items() if i % 5 for p in zip(t, t[1:]))
+    n, k = sum(words.values()), language_model.SMOOTHING
+    root = lambda w: (words[w] + 1) / (n + len(words) + 1)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    for r in score_texts(df, F.col("doc_id") % 5 == 0).collect():
+        t = tokens[r["doc_id"]]
+        want = math.log10(root(t[0])) + sum(
+            math.log10((pairs[u, w] + k * root(w)) / (words[u] + k)) for u, w in zip(t, t[1:]))
+        assert r["score"] == pytest.approx(want)
+
+
+def test_language_model_counts_beyond_32_bits():
+    import numpy as np
+    import pyarrow as pa
+    from playmart.llm.language_model import _counted, _totals
+    keys = [np.array([3, 5], np.uint64), np.array([3], np.uint64)]
+    answers, _ = _totals(keys, [np.array([2**32 - 1, 1], np.uint32).tobytes(), np.array([9], np.uint32).tobytes()])
+    table = pa.table({"bucket": [1], "words": [answers[0]]})
+    assert _counted(table, "words", np.array([0, 0, 2])).tolist() == [2**32 + 8, 1]
+
+
 def test_held_out_texts_gain_from_the_model(spark, data):
     held = jobs.corpus_language_scores(spark, str(data / "sf0.01")).where("held_out")
     gain = held.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
@@ -75,6 +106,19 @@ def test_quality_on_held_out_labels(spark, data):
     assert n > 500 and right > 0.97
 
 
+def test_quality_does_not_fade_with_length(spark, data):
+    """Good held-out texts, joined into texts of 2 MB and more, still count as good; bad ones as bad."""
+    root = data / "sf0.1"
+    docs = spark.read.parquet(str(root / "documents.parquet")).select("doc_id", "text")
+    labels = spark.read.parquet(str(root / "labels.parquet"))
+    model = fit_quality(docs, labels, jobs.fold(4) != 2)
+    held = docs.join(labels.where(jobs.fold(4) == 2), "doc_id").where("text <> ''")
+    joined = held.groupBy("quality").agg(F.array_join(F.collect_list("text"), "\n").alias("text")).select(
+        "quality", F.expr("repeat(text, cast(ceil(2.1e6 / length(text)) as int))").alias("text"))
+    for r in score_quality(joined, model).select("quality", "score", F.length("text").alias("n")).collect():
+        assert r["n"] > 2_000_000 and (r["score"] >= 0.7) == (r["quality"] == 1), r
+
+
 def test_quality_of_odd_texts(spark, odd):
     none = spark.createDataFrame([], "doc_id long, quality int")
     docs = odd.select("doc_id", "text", "slot")
