@@ -9,11 +9,13 @@ was read back from storage.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.plans import (
-    activity, append, co_listening, concurrency, load, matching, models, overlap, primitives, quality, reports, sessions,
-    sketches, star, users,
+    activity, append, canonical, co_listening, concurrency, listeners, load, matching, models, overlap, primitives, publish,
+    quality, reports, sessions, sketches, star, users,
 )
 from playmart.session import work_dir
 from playmart.schemas import CATALOG_JSON_KINDS, LOG_JSON_KINDS
@@ -626,3 +628,34 @@ def inferred_json_schema(spark: SparkSession, root: str) -> DataFrame:
     """Fields and types found in all lines of both JSON deliveries, beside the declared types."""
     return schema_comparison(read_input(spark, root, "song_json"), CATALOG_JSON_KINDS, "catalog").unionByName(
         schema_comparison(read_input(spark, root, "log_json"), LOG_JSON_KINDS, "log"))
+
+
+# Songs and listeners --------------------------------------------------------
+
+def canonical_songs(spark: SparkSession, root: str) -> DataFrame:
+    """Every song id with one id for all records of the same song, so that their plays count together."""
+    return canonical.canonical_songs(_catalog(spark, root))
+
+
+def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners whose sessions play at the same time."""
+    return concurrency.shared_accounts(_events(spark, root))
+
+
+def listener_year_review(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's year in music."""
+    return listeners.listener_year_review(_events(spark, root))
+
+
+def listener_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's recent activity as of every date, stored by date."""
+    snapshots = listeners.listener_daily_snapshots(_events(spark, root))
+    out = work_dir(spark, "listener_daily_snapshots")
+    write_table(snapshots, out, ["date"], by_size=False)
+    return read_table(spark, out, snapshots.schema)
+
+
+def anonymised_songplays(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Songplays for outside analysts. Without a ``key``, a new secret one makes pseudonyms that nobody can repeat."""
+    plays = star.songplays_table(_events(spark, root), _catalog(spark, root))
+    return publish.publish_songplays(spark, plays, key or secrets.token_bytes(32), work_dir(spark, "published_songplays"))
