@@ -1,10 +1,10 @@
-"""Log-probabilities of texts under a word-pair language model learned from the corpus.
+"""Log-probabilities of texts under a language model of word sequences learned from the corpus.
 
-The model is a weighted automaton. Its states are the root and one state per
-word, meaning "this word was just read". A state has an arc for each word seen
-after it in the training texts, weighted by a smoothed probability, and a
-failure arc to the root, whose arcs are the words alone. With c(u) and c(u w)
-counts in the training texts, p(w) the root's probability and k ``SMOOTHING``:
+The model is a weighted automaton. Its states are the root and the sequences of
+up to ``order`` - 1 words, meaning "these words were just read". A state has an arc for each
+word seen after it in the training texts, weighted by a smoothed probability, and a
+failure arc to the state without its first word; the root's arcs are the words alone. With c(u) and c(u w)
+counts in the training texts, p(w) the probability from the state that the failure arc leads to and k ``SMOOTHING``:
 
     arc        (c(u w) + k p(w)) / (c(u) + k)
     failure    k / (c(u) + k)
@@ -12,7 +12,7 @@ counts in the training texts, p(w) the root's probability and k ``SMOOTHING``:
 so the probabilities after each state sum to one. A text is read once from left to right.
 
 The automaton is as large as the corpus, so no task holds it whole. Texts are
-kept in chunks; each chunk asks for the states and arcs it needs, words and pairs being
+kept in chunks; each chunk asks for the states and arcs it needs, words and longer sequences being
 dealt out to buckets by hash. A bucket adds up the counts of all chunks and
 answers each, and every chunk then runs its texts through its own part.
 A chunk asks once however often a word occurs in it, so frequent words weigh
@@ -67,9 +67,12 @@ def _chunks(batches):
 
 
 class _Chunk:
-    """A chunk's tokens, its distinct words and pairs, and where each token finds its own."""
+    """A chunk's tokens, its distinct words and longer sequences, and where each token finds its own.
 
-    def __init__(self, data: bytes, buckets: int):
+    ``runs`` holds the sequences of 2 to ``order`` words that end at each token, one length after the other.
+    """
+
+    def __init__(self, data: bytes, buckets: int, order: int):
         table = pa.ipc.open_stream(zstandard.decompress(data)).read_all()
         self.ids, held = table.column("doc_id"), table.column("held_out")
         self.held = held.to_numpy()
@@ -81,10 +84,18 @@ class _Chunk:
             sizes.append(np.diff(offsets) + 1)
         tokens, self.sizes = np.concatenate(words), np.concatenate(sizes)
         self.first = np.concatenate([[0], np.cumsum(self.sizes)[:-1]])
-        before = np.roll(tokens, 1)
-        before[self.first] = 0  # a text starts after no word
         self.words = self._dealt(tokens, buckets)
-        self.pairs = self._dealt(hashing.mix(before * np.uint64(3) + tokens), buckets)
+        runs, run = [np.empty(0, np.uint64)], tokens
+        for _ in range(order - 1):
+            run = hashing.mix(self.before(run) * np.uint64(3) + tokens)
+            runs.append(run)
+        self.runs = self._dealt(np.concatenate(runs), buckets)
+
+    def before(self, values: np.ndarray) -> np.ndarray:
+        """What the token before each one has; 0 where a text starts."""
+        out = np.roll(values, 1)
+        out[self.first] = 0
+        return out
 
     @staticmethod
     def _dealt(keys: np.ndarray, buckets: int):
@@ -99,11 +110,12 @@ class _Chunk:
     def counts(self, place: np.ndarray, size: int) -> np.ndarray:
         """How often the training texts of this chunk have each key."""
         training = np.repeat(~self.held, self.sizes)
+        training = np.tile(training, len(place) // len(training))
         return np.bincount(place[training], minlength=size).astype(np.uint32)
 
 
 def _pack(keys: np.ndarray, buckets: int) -> bytes:
-    """Five bytes for each key: within a bucket, forty more bits tell pairs apart."""
+    """Five bytes for each key: within a bucket, forty more bits tell sequences apart."""
     keys = keys // np.uint64(buckets)
     return keys.astype(np.uint32).tobytes() + (keys >> np.uint64(32)).astype(np.uint8).tobytes()
 
@@ -114,18 +126,18 @@ def _unpack(data: bytes) -> np.ndarray:
         np.frombuffer(data, np.uint8, n, 4 * n).astype(np.uint64) << np.uint64(32))
 
 
-def _ask(buckets: int):
+def _ask(buckets: int, order: int):
     def run(batches):
         for batch in batches:
             for chunk, data in zip(batch.column("chunk").to_pylist(), batch.column("data").to_pylist()):
-                c = _Chunk(data, buckets)
+                c = _Chunk(data, buckets, order)
                 words, at, edges = c.words
-                pairs, pair_at, pair_edges = c.pairs
-                n, m = c.counts(at, len(words)), c.counts(pair_at, len(pairs))
-                rows = [(b, chunk, words[i:j].tobytes(), n[i:j].tobytes(), _pack(pairs[k:l], buckets), m[k:l].tobytes())
-                        for b, (i, j, k, l) in enumerate(zip(edges, edges[1:], pair_edges, pair_edges[1:])) if j > i or l > k]
+                runs, run_at, run_edges = c.runs
+                n, m = c.counts(at, len(words)), c.counts(run_at, len(runs))
+                rows = [(b, chunk, words[i:j].tobytes(), n[i:j].tobytes(), _pack(runs[k:l], buckets), m[k:l].tobytes())
+                        for b, (i, j, k, l) in enumerate(zip(edges, edges[1:], run_edges, run_edges[1:])) if j > i or l > k]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
-                                                 ["bucket", "chunk", "words", "n", "pairs", "m"])
+                                                 ["bucket", "chunk", "words", "n", "runs", "m"])
     return run
 
 
@@ -142,11 +154,11 @@ def _totals(keys: list[np.ndarray], counts: list[bytes]) -> tuple[list[bytes], n
 def _answer(table: pa.Table) -> pa.Table:
     column = lambda name: table.column(name).to_pylist()
     words, total = _totals([np.frombuffer(w, np.uint64) for w in column("words")], column("n"))
-    pairs, _ = _totals([_unpack(p) for p in column("pairs")], column("m"))
+    runs, _ = _totals([_unpack(p) for p in column("runs")], column("m"))
     n = table.num_rows
     once = lambda value: pa.array([int(value)] + [0] * (n - 1), pa.int64())
     return pa.table({"chunk": table.column("chunk"), "bucket": table.column("bucket"), "words": pa.array(words, pa.binary()),
-                     "pairs": pa.array(pairs, pa.binary()), "tokens": once(total.sum()), "types": once((total > 0).sum())})
+                     "runs": pa.array(runs, pa.binary()), "tokens": once(total.sum()), "types": once((total > 0).sum())})
 
 
 def _counted(answers: pa.Table, name: str, edges: np.ndarray) -> np.ndarray:
@@ -158,20 +170,22 @@ def _counted(answers: pa.Table, name: str, edges: np.ndarray) -> np.ndarray:
     return np.concatenate(parts)
 
 
-def _read_through(buckets: int, tokens: int, types: int):
+def _read_through(buckets: int, order: int, tokens: int, types: int):
     """Run a chunk's texts through the part of the automaton that the buckets sent."""
     def run(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         if not chunk.num_rows:
             return _SCORES.empty_table()
-        c = _Chunk(chunk.column("data")[0].as_py(), buckets)
+        c = _Chunk(chunk.column("data")[0].as_py(), buckets, order)
         answers = answers.sort_by("bucket")
-        alone, after = _counted(answers, "words", c.words[2])[c.words[1]], _counted(answers, "pairs", c.pairs[2])[c.pairs[1]]
+        alone = _counted(answers, "words", c.words[2])[c.words[1]]
+        longer = _counted(answers, "runs", c.runs[2])[c.runs[1]].reshape(order - 1, len(alone))
         root = (alone + 1) / (tokens + 1.0 * (types + 1))
-        state = np.roll(alone, 1)  # how often the word just read occurs
-        state[c.first] = 0
-        start = np.zeros(len(alone), bool)
-        start[c.first] = True
-        weight = np.where(start, root, (after + SMOOTHING * root) / (state + SMOOTHING))
+        read = np.arange(len(alone)) - np.repeat(c.first, c.sizes)  # words of the text before this one
+        weight, state = root, alone
+        for words, seen in enumerate(longer, 1):
+            # A text's first words have no longer state behind them.
+            weight = np.where(read < words, weight, (seen + SMOOTHING * weight) / (c.before(state) + SMOOTHING))
+            state = seen
         add = lambda x: np.add.reduceat(x, c.first)
         return pa.table([c.ids.combine_chunks(), pa.array(c.held), pa.array(c.sizes), pa.array(add((alone > 0).astype(np.int64))),
                          pa.array(np.full(len(c.sizes), tokens)), pa.array(add(np.log10(root))),
@@ -183,27 +197,29 @@ _SCORES = pa.schema([("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_token
                      ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, order: int = 2) -> DataFrame:
     """Learn from the documents where ``held_out`` is false, and score all of them.
 
     Reads ``doc_id`` and ``text``; a null text counts as empty, a null
-    ``held_out`` as false. Tokens are the words between white space, A-Z
+    ``held_out`` as false. ``order`` is the number of words in the longest sequences that are counted, 1 or more. Tokens are the words between white space, A-Z
     lower-cased, and one end of text. Returns one row per input row: doc_id,
     held_out, n_tokens, n_known (tokens that the training texts have),
     train_tokens, base_score (base-10 logarithm of the text's probability from
     words alone) and score (from the whole automaton).
     """
+    if order < 1:
+        raise ValueError("order must be at least 1")
     packed = (docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
               .mapInArrow(_chunks, "bytes long, data binary").withColumn("chunk", F.monotonically_increasing_id()))
     chunks = stage_table(packed, "chunks")
     size = chunks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
     buckets = max(1, math.ceil(size / BUCKET_BYTES))
     asked = chunks.select("chunk", "data").mapInArrow(
-        _ask(buckets), "bucket long, chunk long, words binary, n binary, pairs binary, m binary")
+        _ask(buckets, order), "bucket long, chunk long, words binary, n binary, runs binary, m binary")
     answers = stage_table(asked.groupBy("bucket").applyInArrow(
-        _answer, "chunk long, bucket long, words binary, pairs binary, tokens long, types long"), "counts")
+        _answer, "chunk long, bucket long, words binary, runs binary, tokens long, types long"), "counts")
     tokens, types = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     return chunks.select("chunk", "data").groupBy("chunk").cogroup(
-        answers.select("chunk", "bucket", "words", "pairs").groupBy("chunk")).applyInArrow(
-        _read_through(buckets, tokens, types),
+        answers.select("chunk", "bucket", "words", "runs").groupBy("chunk")).applyInArrow(
+        _read_through(buckets, order, tokens, types),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
