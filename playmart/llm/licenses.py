@@ -1,10 +1,12 @@
 """License statements in texts, by ordered signature rules.
 
 Each rule is a regular expression over a text's words. Rules come from a table
-of licenses and a few ways to state one. A text is only looked at closely if it
+of licenses and a few ways to state one, and from sentences that only the
+licenses themselves hold. A text is only looked at closely if it
 holds what every match must contain; then rules are tried at words that can begin a statement. Where
 several match, the one of higher priority wins, then the longer one, and a
-detection inside another of equal or higher priority is dropped.
+detection inside another of equal or higher priority is dropped. Every license of an
+SPDX expression such as ``MIT OR Apache-2.0`` is a detection of its own.
 """
 
 from __future__ import annotations
@@ -78,36 +80,70 @@ LICENSES = {
     "zlib": "zlib( libpng)?",
     "zpl-2.1": "zope public license|zpl( 2 1)?",
 }
-#: Ways to state a license: priority (smaller wins), confidence and pattern. NAME stands for the license.
+#: Licenses whose names are also those of institutions and programs: 'published by MIT' and 'used with Ruby' state no license.
+SHARED_NAMES = {"isc", "mit", "ncsa", "openssl", "php-3.01", "postgresql", "psf-2.0", "python-2.0", "ruby", "vim", "w3c", "zlib"}
+#: Sentences of the licenses themselves: label, what a text must hold for them, and pattern.
+_GNU = "redistribute it and or modify it under the terms of the {} as published by the free software foundation (either )?version {}"
+SENTENCES = [
+    ("0bsd", "hereby granted", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    ("agpl-3.0", "redistribute it", _GNU.format("(gnu )?affero general public license", "3")),
+    ("apache-2.0", "reproduction and distribution", "terms and conditions for use reproduction and distribution"),
+    ("beerware", "retain this notice", "retain this notice you can do whatever you want with this stuff"),
+    ("bsd", "source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    ("bsd-3-clause", "endorse or promote", "endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd-4-clause", "advertising materials", "advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("bsl-1.0", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("cc0-1.0", "waived all copyright", "waived all copyright and related or neighboring rights"),
+    ("gpl-2.0", "redistribute it", _GNU.format("(gnu )?general public license", "2")),
+    ("gpl-3.0", "redistribute it", _GNU.format("(gnu )?general public license", "3")),
+    ("isc", "hereby granted", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided"),
+    ("lgpl-2.1", "redistribute it", _GNU.format("(gnu )?(lesser|library) general public license", "2( 1)?")),
+    ("lgpl-3.0", "redistribute it", _GNU.format("(gnu )?lesser general public license", "3")),
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("ncsa", "deal with the software", "deal with the software without restriction including without limitation the rights"),
+    ("ofl-1.1", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("unlicense", "unencumbered", "free and unencumbered software released into the public domain"),
+    ("zlib", "held liable", "without any express or implied warranty in no event will the authors be held liable"),
+]
+#: Ways to state a license: priority (smaller wins), confidence and pattern. NAME stands for the license, LINK for
+#: one of ``LINKS``. A joined license follows ``or`` or ``and`` in an SPDX expression, which ``&`` marks.
 FORMS = {
     "identifier": (1, 1.0, "(spdx license identifier|license identifier) (NAME)"),
+    "joined": (1, 1.0, "(&or|&and) (NAME)"),
     "granted": (2, 0.95, "(licensed|released|distributed|published|provided|dual licensed|available|redistributed|used|copied) "
-                         "(only )?(under|with|by|through|according to) (the |a |an )?(terms (and conditions )?of (the )?)?(NAME)( licen[cs]e)?"),
+                         "(only )?(LINK) (the |a |an )?(terms (and conditions )?of (the )?)?(NAME)( licen[cs]e)?"),
     "field": (3, 0.8, "(license|licence|licenses|licensing) (is |are |type |name )?(the |a |an )?(NAME)( licen[cs]e)?"),
     "named": (4, 0.6, "(NAME) (public )?licen[cs]e"),
 }
+#: How a license is granted; with ``SHARED_NAMES`` only the first tells.
+LINKS = ("under", "with", "by", "through", "according to")
 #: Phrases that always count, wherever their words follow each other.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: What a text must hold for a form or phrase to match, as a pattern; for forms that are not listed, ``KEYWORD``.
 #: A license can be granted by its name alone, as in 'released under the GPLv3'.
-NEEDS = {"granted": FORMS["granted"][2]}
+NEEDS = {"granted": FORMS["granted"][2].replace("LINK", "|".join(LINKS))}
 KEYWORD = "licen"
 #: Most words that a detection spans.
-REACH = 24
+REACH = 28
 
 
 def _rules() -> Column:
     """All rules as one constant array, in order of priority."""
-    rows = [(priority, label, confidence, f"^{pattern.replace('NAME', name)}(?= |$)")
+    rows = [(priority, label, confidence, pattern.replace("NAME", name).replace("LINK", LINKS[0] if label in SHARED_NAMES else "|".join(LINKS)))
             for priority, confidence, pattern in FORMS.values() for label, name in LICENSES.items()]
+    rows += [(1, label, 1.0, pattern) for label, _, pattern in SENTENCES]
     return F.array(*[F.struct(F.lit(p).alias("priority"), F.lit(label).alias("label"), F.lit(c).alias("confidence"),
-                              F.lit(r).alias("pattern")) for p, label, c, r in rows])
+                              F.lit(f"^({r})(?= |$)").alias("pattern")) for p, label, c, r in rows])
 
 
 _NAMES = "|".join(LICENSES.values())
-_ANY = "|".join(pattern.replace("NAME", _NAMES) for _, _, pattern in FORMS.values())
-#: One pattern for each form, to try before the form's rules.
+_ANY = "|".join([pattern.replace("NAME", _NAMES).replace("LINK", "|".join(LINKS)) for _, _, pattern in FORMS.values()]
+                + [pattern for _, _, pattern in SENTENCES])
+#: One pattern for all rules, to try before each by itself.
 _STARTS = f"^({_ANY})(?= |$)"
+#: The part of an SPDX expression before an ``or`` or ``and``.
+_EXPRESSION = f"license identifier ({_NAMES})( only| or later)?( (or|and) ({_NAMES})( only| or later)?)*$"
 
 
 def _first_words(pattern: str) -> list[str]:
@@ -161,7 +197,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     plain = F.trim(F.regexp_replace(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " "))
-    held = F.col("_plain").rlike(f"(?i){KEYWORD}")
+    held = F.col("_plain").rlike("(?i)" + "|".join(sorted({KEYWORD, *(keyword for _, keyword, _ in SENTENCES)})))
     for need in NEEDS.values():
         held = held | F.col("_plain").rlike(rf"(?i)\b({need.replace('NAME', _NAMES)})(?= |$)")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -174,8 +210,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     out = out.withColumn("phrases", F.array_sort(places))
 
     # Text from each word on, as far as a detection may reach, where some rule matches at all.
-    ahead = F.transform("_words", lambda w, i: F.struct(i.cast("long").alias("start"), F.when(
-        w.isin(_first_words(_ANY)), F.array_join(F.slice("_words", i + 1, F.lit(REACH)), " ")).alias("text")))
+    def from_here(w: Column, i: Column) -> Column:
+        text = F.array_join(F.slice("_words", i + 1, F.lit(REACH)), " ")
+        before = F.array_join(F.slice("_words", F.greatest(i - REACH + 1, F.lit(1)), F.least(i, F.lit(REACH))), " ")
+        joins = w.isin("or", "and") & F.get("_words", i + 1).isin(_first_words(_NAMES)) & before.rlike(_EXPRESSION)
+        return F.struct(i.cast("long").alias("start"), F.when(w.isin(_first_words(_ANY)), text)
+                        .when(joins, F.concat(F.lit("&"), text)).alias("text"))
+
+    ahead = F.transform("_words", from_here)
     out = out.withColumn("_ahead", F.filter(ahead, lambda a: a["text"].rlike(_STARTS)))
     span = lambda found: F.length(found) - F.length(F.replace(found, F.lit(" "), F.lit(""))) + 1
     best = F.transform("_ahead", lambda a: F.array_min(F.transform(

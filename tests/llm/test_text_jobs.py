@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import re
 import zlib
 
 import numpy as np
@@ -61,8 +62,9 @@ def test_language_model_probabilities_sum_to_one(spark):
     assert total == pytest.approx(1)
 
 
-def test_language_model_equals_plain_python(spark, monkeypatch):
-    """Every score follows from counts of words and pairs, however texts are dealt out to chunks and buckets."""
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_language_model_equals_plain_python(spark, monkeypatch, order):
+    """Every score follows from counts of word sequences, however texts are dealt out to chunks and buckets."""
     from playmart.llm import language_model
     monkeypatch.setattr(language_model, "CHUNK_BYTES", 300)
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 20)
@@ -70,15 +72,21 @@ def test_language_model_equals_plain_python(spark, monkeypatch):
     texts = {i: " ".join(rng.choices("the cat sat on a mat É zebra".split(), [9, 5, 4, 3, 3, 2, 1, 1], k=rng.randint(0, 40)))
              for i in range(80)}
     tokens = {i: [*t.split(), None] for i, t in texts.items()}
-    words = collections.Counter(w for i, t in tokens.items() if i % 5 for w in t)
-    pairs = collections.Counter(p for i, t in tokens.items() if i % 5 for p in zip(t, t[1:]))
-    n, k = sum(words.values()), language_model.SMOOTHING
-    root = lambda w: (words[w] + 1) / (n + len(words) + 1)
+    seen = collections.Counter(tuple(t[i:i + size]) for d, t in tokens.items() if d % 5
+                               for size in range(1, order + 1) for i in range(len(t) - size + 1))
+    alone = [count for run, count in seen.items() if len(run) == 1]
+
+    def weight(state, word):
+        """The arc for ``word`` from ``state``, or what its failure arcs lead to."""
+        if not state:
+            return (seen[word,] + 1) / (sum(alone) + len(alone) + 1)
+        k = language_model.SMOOTHING
+        return (seen[*state, word] + k * weight(state[1:], word)) / (seen[state] + k)
+
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
-    for r in score_texts(df, F.col("doc_id") % 5 == 0).collect():
+    for r in score_texts(df, F.col("doc_id") % 5 == 0, order).collect():
         t = tokens[r["doc_id"]]
-        want = math.log10(root(t[0])) + sum(
-            math.log10((pairs[u, w] + k * root(w)) / (words[u] + k)) for u, w in zip(t, t[1:]))
+        want = sum(math.log10(weight(tuple(t[max(0, i - order + 1):i]), w)) for i, w in enumerate(t))
         assert r["score"] == pytest.approx(want)
 
 
@@ -272,6 +280,38 @@ def test_licenses_named_without_the_word(spark):
     assert [r["labels"] for r in got] == list(texts.values())
 
 
+def test_licenses_by_their_own_text_and_expressions(spark):
+    # Made up lines around the public texts of well-known licenses.
+    texts = {
+        "The paper was published by MIT in 2004.": "", "Standards are published by W3C.": "", "Best used with Ruby.": "",
+        "Released under MIT.": "mit", "License: MIT": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+        "documentation files (the \"Software\"), to deal": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that": "isc",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+        "Software Foundation, either version 3 of the License": "gpl,gpl-3.0",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "apache-2.0,mit",
+        "SPDX-License-Identifier: GPL-2.0-or-later AND (ISC OR BSD-3-Clause) and more": "bsd-3-clause,gpl-2.0,isc",
+        "SPDX-License-Identifier: Zlib or so": "zlib", "This or Apache 2.0 and MIT, no license": ""}
+    got = license_report(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {t: r["labels"] for t, r in zip(texts, got)} == texts
+
+
+def test_license_phrases_equal_plain_python(spark, data):
+    """Places of phrases in all documents."""
+    docs = spark.read.parquet(f"{data}/sf0.01/documents.parquet").select("doc_id", "text")
+    phrases = [["mit", "license"], ["apache", "license"], ["general", "public", "license"]]
+    want = {}
+    for doc, text in docs.collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        starts = [i for i in range(len(words)) for p in phrases if words[i:i + len(p)] == p]
+        want[doc] = (len(words), len(starts), min(starts, default=None), max(starts, default=None))
+    got = license_report(docs).select("doc_id", "n_words", "n_base", "first_word", "last_word").collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == want
+
+
 def test_fingerprints_estimate_likeness(spark, odd):
     rng = random.Random(8)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(4))
