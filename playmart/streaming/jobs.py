@@ -116,8 +116,9 @@ def read_hourly_plays(spark: SparkSession, output: str) -> DataFrame:
             .agg(F.sum("_l.plays").alias("plays"), F.count(F.when(is_listener("userId"), 1)).alias("listeners")))
 
 
-WINDOW_PLAYS = T.StructType([T.StructField("window_start_ms", T.LongType()), T.StructField("plays", T.LongType())])
-MAX_TS = T.StructType([T.StructField("max_ts", T.LongType())])
+WINDOW_PLAYS = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("plays", T.LongType())])
+#: Without it, Spark tells late rows by the watermark of one batch earlier.
+_ONE_STATEFUL_OPERATOR = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
 def start_hourly_plays_watermark(events: DataFrame, output: str, checkpoint: str,
@@ -125,47 +126,44 @@ def start_hourly_plays_watermark(events: DataFrame, output: str, checkpoint: str
                                  trigger: dict | None = None) -> StreamingQuery:
     """Hourly play counts with a lateness bound.
 
-    Before batch ``d`` the watermark is the largest ts of earlier batches minus
-    ``delay_ms``; a play of batch ``d`` whose hour window ends at or before it
-    is dropped. Each batch writes to ``<output>/windows``, by kind: windows
-    that the new watermark has passed ('final', each once, with its plays),
-    those still open with their plays so far ('open'), and how many plays it
-    dropped ('dropped'). A batch reads only what the batch before it left open.
+    Spark keeps the open windows in its state. In each batch the watermark is the
+    largest ts of all earlier batches, plays or not, minus ``delay_ms``; a play whose hour ends
+    at or before it is dropped. A window is written once, after the watermark has
+    passed its end. Times before 1970 always count as late.
     """
-    spark = events.sparkSession
-    windows = f"{output}/windows"
+    # Plays are counted, not filtered: a filter would move below the watermark and hide the other events from it.
+    counts = (events.select(ms_to_timestamp("ts").alias("_t"), is_play().alias("_play"))
+              .withWatermark("_t", f"{delay_ms} milliseconds").groupBy(F.window("_t", "1 hour").alias("w"))
+              .agg(F.count_if("_play").alias("plays")).select(F.col("w.start").alias("window_start"), "plays"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        before = read_batches(spark, f"{output}/progress/{BATCH}={batch_id - 1}", MAX_TS).first()
-        left_open = read_batches(spark, f"{windows}/kind=open/{BATCH}={batch_id - 1}", WINDOW_PLAYS)
-        df.persist()
-        newest = [t for t in (before and before["max_ts"], df.agg(F.max("ts")).first()[0]) if t is not None]
-        ends_by = lambda ts: F.lit(False) if ts is None else F.col("window_start_ms") + MS_PER_HOUR <= ts - delay_ms
-        start = (F.floor(F.col("ts") / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)).cast("long")
-        plays = (df.where(is_play() & F.col("ts").isNotNull()).groupBy(start.alias("window_start_ms"))
-                 .agg(F.count(F.lit(1)).alias("plays")))
-        late = ends_by(before and before["max_ts"])
-        kept = left_open.unionByName(plays.where(~late)).groupBy("window_start_ms").agg(F.sum("plays").alias("plays"))
-        kind = F.when(ends_by(max(newest, default=None)), "final").otherwise("open")
-        write_batch(kept.withColumn("kind", kind).unionByName(plays.where(late).withColumn("kind", F.lit("dropped"))),
-                    windows, batch_id, ["kind"])
-        write_batch(spark.createDataFrame([(max(newest, default=None),)], MAX_TS), f"{output}/progress", batch_id)
-        df.unpersist()
+        write_batch(df.where("plays > 0"), output, batch_id)
 
-    return _start(events, "hourly_plays_watermark", checkpoint, trigger, batch)
+    conf = events.sparkSession.conf
+    before = conf.get(_ONE_STATEFUL_OPERATOR)
+    conf.set(_ONE_STATEFUL_OPERATOR, "false")
+    try:
+        return _start(counts, "hourly_plays_watermark", checkpoint, trigger, batch)
+    finally:
+        conf.set(_ONE_STATEFUL_OPERATOR, before)
 
 
-def read_hourly_plays_watermark(spark: SparkSession, output: str) -> DataFrame:
-    """Kept and dropped plays of every window so far: final ones, and those the last batch left open."""
-    last = read_batches(spark, f"{output}/progress", _with_batch(MAX_TS)).agg(F.max(BATCH)).first()[0]
-    schema = T.StructType([*WINDOW_PLAYS.fields, T.StructField("kind", T.StringType()), T.StructField(BATCH, T.LongType())])
-    rows = read_batches(spark, f"{output}/windows", schema).where((F.col("kind") != "open") | (F.col(BATCH) == F.lit(last)))
-    dropped = F.col("kind") == "dropped"
-    per = rows.groupBy("window_start_ms").agg(F.sum(F.when(dropped, 0).otherwise(F.col("plays"))).alias("plays"),
-                                              F.sum(F.when(dropped, F.col("plays")).otherwise(0)).alias("dropped"))
-    return per.select(ms_to_timestamp("window_start_ms").alias("window_start"),
-                      ms_to_timestamp(F.col("window_start_ms") + F.lit(MS_PER_HOUR)).alias("window_end"),
-                      "plays", "dropped")
+def read_hourly_plays_watermark(events: DataFrame, output: str, delay_ms: int = 24 * MS_PER_HOUR) -> DataFrame:
+    """Kept and dropped plays of every window, once the stream has read all of ``events``.
+
+    ``events`` are the stream's events as a stored table. What a closed window lacks of
+    their plays was dropped; a window that is still open has dropped none.
+    """
+    final = read_batches(events.sparkSession, output, _with_batch(WINDOW_PLAYS)).select("window_start", F.col("plays").alias("_kept"))
+    start = F.floor(F.col("ts") / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)
+    total = events.where("ts is not null").groupBy(start.cast("long").alias("_ms")).agg(F.count_if(is_play()).alias("_all"), F.max("ts").alias("_last"))
+    newest = total.agg(F.max("_last").alias("_newest"))  # one row
+    end = F.col("_ms") + F.lit(MS_PER_HOUR)
+    plays = F.when(end <= F.greatest(F.col("_newest") - F.lit(delay_ms), F.lit(0)), F.coalesce("_kept", F.lit(0))).otherwise(F.col("_all"))
+    return (total.where("_all > 0").crossJoin(F.broadcast(newest)).withColumn("window_start", ms_to_timestamp("_ms"))
+            .join(final, "window_start", "left")
+            .select("window_start", ms_to_timestamp(end).alias("window_end"), plays.cast("long").alias("plays"),
+                    (F.col("_all") - plays).cast("long").alias("dropped")))
 
 
 # Listening sessions -----------------------------------------------------------

@@ -52,14 +52,14 @@ def test_windows_close_once_after_the_watermark(spark, batches, landing, tmp_pat
                 start = ts // HOUR * HOUR
                 (dropped if mark is not None and start + HOUR <= mark else kept)[start] += 1
         mark = max([r[0] for r in rows] + ([] if mark is None else [mark + DELAY])) - DELAY
-        closed |= {w: (b, n) for w, n in kept.items() if w + HOUR <= mark and w not in closed}
+        closed |= {w: (b + 1, n) for w, n in kept.items() if w + HOUR <= mark and w not in closed}
     assert dropped and len(closed) < len(kept)
-    got = {r["s"] * 1000: (r["plays"], r["dropped"]) for r in jobs.read_hourly_plays_watermark(spark, out).withColumn(
+    got = {r["s"] * 1000: (r["plays"], r["dropped"]) for r in jobs.read_hourly_plays_watermark(spark.read.parquet(landing), out, DELAY).withColumn(
         "s", F.unix_timestamp("window_start")).collect()}
     assert got == {w: (kept[w], dropped[w]) for w in kept.keys() | dropped.keys()}
-    final = spark.read.parquet(f"{out}/windows").where("kind = 'final'").collect()
+    final = spark.read.parquet(out).withColumn("s", F.unix_millis("window_start")).collect()
     assert len(final) == len(closed)
-    assert {r["window_start_ms"]: (r["batch_id"], r["plays"]) for r in final} == closed
+    assert {r["s"]: (r["batch_id"], r["plays"]) for r in final} == closed
 
 
 def test_sessions_join_over_late_plays(spark, batches, landing, tmp_path):
