@@ -18,8 +18,8 @@ from playmart.operators.pick import asc_nulls_last, pick_first
 from playmart.operators.prefix import running_total_before
 from playmart.operators.sequence import with_next
 from playmart.schemas import EVENT_COLUMNS
-from playmart.session import stage_table
-
+from playmart.session import stage_table, work_dir
+from playmart.sources.lake import write_table
 
 
 def _day():
@@ -27,7 +27,7 @@ def _day():
 
 
 def level_periods(events: DataFrame) -> DataFrame:
-    """Periods as epoch values: user_id, level, from_ts, to_ts, events."""
+    """Periods as epoch values: user_id, level, from_ts, to_ts, events and, for a listener's last period, last_ts: its last event."""
     # Written once, since the steps below read it several times.
     keyed = stage_table(events.where(is_listener() & F.col("level").isNotNull())
                         .groupBy("userId", "ts", "level").agg(F.count(F.lit(1)).alias("_n")), "level_events")
@@ -38,13 +38,14 @@ def level_periods(events: DataFrame) -> DataFrame:
               .select("userId", "_f.ts", "_f.level"))
     starts = changed.unionByName(firsts)
     cum = running_total_before(keyed, ["userId"], ["ts", "level"], _day(), "_n", "_before")
-    totals = keyed.groupBy("userId").agg(F.sum("_n").alias("_total"))
+    totals = keyed.groupBy("userId").agg(F.sum("_n").alias("_total"), F.max("ts").alias("_last"))
     s = starts.join(cum.select("userId", "ts", "level", "_before"), ["userId", "ts", "level"])
     w = Window.partitionBy("userId").orderBy("ts", "level")
     return (s.join(totals, "userId")
             .select(F.col("userId").alias("user_id"), "level", F.col("ts").alias("from_ts"),
                     F.lead("ts").over(w).alias("to_ts"),
-                    (F.coalesce(F.lead("_before").over(w), F.col("_total")) - F.col("_before")).alias("events")))
+                    (F.coalesce(F.lead("_before").over(w), F.col("_total")) - F.col("_before")).alias("events"), "_last")
+            .withColumn("last_ts", F.when(F.col("to_ts").isNull(), F.col("_last"))).drop("_last"))
 
 
 def users_level_history(events: DataFrame) -> DataFrame:
@@ -61,33 +62,59 @@ def _history(periods: DataFrame) -> DataFrame:
 def merge_level_periods(stored: DataFrame, log: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold a batch of events, late ones included, into stored periods (as ``level_periods`` returns them).
 
-    ``log`` holds all events so far, those of the batch too. A listener's periods
-    are worked out again from the last one that began before the batch's first
-    event; earlier periods and other listeners' stay as stored.
+    ``log`` holds all events so far, those of the batch too. Where all of a listener's events in
+    the batch are newer than the stored ones, the last period goes on or ends,
+    and ``log`` is not read. Otherwise the listener's periods are worked out again from the last one that
+    began before the batch's first event, from the part of ``log`` since then. Earlier periods and other
+    listeners' stay as stored.
     """
-    since = (batch.where(is_listener() & F.col("level").isNotNull()).groupBy(F.col("userId").alias("user_id"))
-             .agg(F.min("ts").alias("_since")))
+    batch = batch.where(is_listener() & F.col("level").isNotNull()).select("userId", "ts", "level")
+    since = batch.groupBy(F.col("userId").alias("user_id")).agg(F.min("ts").alias("_since"))
     begins = F.struct("from_ts", "level")
-    known = stored.join(since, "user_id", "left")
-    restart = known.where(F.col("from_ts") < F.col("_since")).groupBy("user_id").agg(F.max(begins).alias("_restart"))
-    touched = stage_table(since.join(restart, "user_id", "left").select("user_id", "_restart"), "touched")
-    kept = (stored.join(touched.withColumn("_touched", F.lit(True)), "user_id", "left")
-            .where(F.col("_touched").isNull() | (begins < F.col("_restart"))).select(stored.columns))
-    again = (salted_left_join(log, touched, ["userId"], ["user_id"], "inner")
+    known = stored.join(since, "user_id").groupBy("user_id").agg(
+        F.max("last_ts").alias("_last"), F.max(F.when(F.col("from_ts") < F.col("_since"), begins)).alias("_restart"))
+    touched = stage_table(since.join(known, "user_id", "left").select(
+        "user_id", "_since", "_restart", F.coalesce(F.col("_last") >= F.col("_since"), F.lit(False)).alias("_late")), "touched")
+    kept = (stored.join(touched, "user_id", "left")
+            .where(F.col("_late").isNull() | F.when(F.col("_late"), begins < F.col("_restart")).otherwise(F.col("to_ts").isNotNull()))
+            .select(stored.columns))
+    late, in_order = touched.where("_late"), touched.where("not _late").select("user_id")
+    last = stored.where("to_ts is null").join(in_order, "user_id", "left_semi")
+    new = level_periods(salted_left_join(batch, in_order, ["userId"], ["user_id"], "inner").select("userId", "ts", "level"))
+    merged = kept.unionByName(_continued(last.unionByName(new)))
+    earliest = late.agg(F.min(F.coalesce("_restart.from_ts", "_since"))).first()[0]
+    if earliest is None:
+        return merged
+    again = (salted_left_join(log.where(F.col("ts") >= earliest), late, ["userId"], ["user_id"], "inner")
              .where(F.col("_restart").isNull() | (F.struct(F.col("ts").alias("from_ts"), "level") >= F.col("_restart"))))
-    return kept.unionByName(level_periods(again.select("userId", "ts", "level")))
+    return merged.unionByName(level_periods(again.select("userId", "ts", "level")))
+
+
+def _continued(periods: DataFrame) -> DataFrame:
+    """Join a listener's periods that follow each other at the same level."""
+    w = Window.partitionBy("user_id").orderBy("from_ts", "level")
+    joined = (periods.withColumn("_new", F.when(F.lag("level").over(w) == F.col("level"), 0).otherwise(1))
+              .withColumn("_period", F.sum("_new").over(w)).groupBy("user_id", "level", "_period")
+              .agg(F.min("from_ts").alias("from_ts"), F.sum("events").alias("events"), F.max("last_ts").alias("_last")))
+    return joined.withColumn("to_ts", F.lead("from_ts").over(w)).select(
+        "user_id", "level", "from_ts", "to_ts", "events", F.when(F.col("to_ts").isNull(), F.col("_last")).alias("last_ts"))
 
 
 def _by_delivery_month(events: DataFrame, first, merge, label: str) -> DataFrame:
     """Store ``first`` of the first month's deliveries, then merge one month after another into it.
 
     ``merge`` takes the stored table, all events delivered so far and those of the month.
+    The events are stored by month first, so that each merge reads only the months it needs.
     """
     month = F.coalesce(F.date_format(file_date("source_file"), "yyyy-MM"), F.lit("undated"))
-    months = sorted(r[0] for r in events.select(month).distinct().collect())
-    stored = stage_table(first(events.where(month == months[0]) if months else events), label)
+    dated = events.withColumn("delivered", month)
+    path = work_dir(events.sparkSession, "events_by_month")
+    write_table(dated, path, ["delivered"], by_size=False)
+    events = events.sparkSession.read.schema(dated.schema).parquet(path)
+    months = sorted(r[0] for r in events.select("delivered").distinct().collect())
+    stored = stage_table(first(events.where(F.col("delivered") == months[0]) if months else events), label)
     for m in months[1:]:
-        stored = stage_table(merge(stored, events.where(month <= m), events.where(month == m)), label)
+        stored = stage_table(merge(stored, events.where(F.col("delivered") <= m), events.where(F.col("delivered") == m)), label)
     return stored
 
 
