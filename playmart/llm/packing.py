@@ -75,14 +75,12 @@ def pack(docs: DataFrame, budget: int = 65536, longest: int = 4096, buckets: int
     words = F.when(F.coalesce("text", F.lit("")) == "", F.array().cast("array<string>")).otherwise(
         F.split("text", r"(?<=\s)(?=\S)"))
     step = longest - 1
-    tokens = F.size("words")
-    pieces = (docs.select("doc_id", "text", words.alias("words"))
-              .select("doc_id", "text", "words", F.posexplode(F.sequence(F.lit(0), F.greatest(tokens - 1, F.lit(0)), F.lit(step)))
-                      .alias("piece", "at")))
-    cut = F.when(tokens <= step, F.coalesce("text", F.lit(""))).otherwise(
-        F.array_join(F.slice("words", F.col("at") + 1, step), ""))
-    pieces = pieces.select("doc_id", "piece", (F.least(tokens - F.col("at"), F.lit(step)) + 1).alias("n_tokens"),
-                           *([cut.alias("text")] if with_text else []))
+    # Pieces are cut inside the row, so that none carries the whole text with it.
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
+    piece = lambda at: F.struct((F.least(F.size("words") - at, F.lit(step)) + 1).alias("n_tokens"),
+                                *([F.array_join(F.slice("words", at + 1, step), "").alias("text")] if with_text else []))
+    pieces = (docs.select("doc_id", words.alias("words")).select("doc_id", F.posexplode(F.transform(starts, piece)).alias("piece", "_cut"))
+              .select("doc_id", "piece", "_cut.*"))
     # The histogram has at most ``longest`` rows.
     counts = {r["n_tokens"]: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
     ends = bucket_boundaries(counts, buckets)

@@ -134,8 +134,9 @@ def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") ->
     """Add the probability, from 0 to 1, that each whole text is good.
 
     Empty and null texts get the curve's value for no evidence. All columns of
-    ``docs`` are kept; only ``text`` is looked at.
+    ``docs`` are kept, but for one called ``name``, which is replaced; only ``text`` is looked at.
     """
+    docs = docs.drop(name)
     columns = docs.columns
 
     def run(batches):

@@ -8,7 +8,7 @@ so a new document moves at most the rows of its own shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.match import salted_left_join
@@ -58,22 +58,48 @@ def assign_shards(docs: DataFrame, limit_bytes: int) -> DataFrame:
     itself. Equal rows have equal leading bits; their last bits differ, so even
     a table of repeated rows splits.
     """
-    leading = F.xxhash64("doc_id", "text").bitwiseAND(F.lit(-(1 << 32)))
+    return _assigned(docs.select("doc_id", F.col("text").alias("_text")), limit_bytes)
+
+
+def write_shards(docs: DataFrame, limit_bytes: int, path: str) -> DataFrame:
+    """Write every document, with all its columns, into the folder of its shard below ``path``.
+
+    Shards are those of ``assign_shards``; folders are named ``shard=`` and the
+    prefix after a ``p``, so that the empty prefix has a folder too. One task writes each shard. Returns the
+    directory: shard, depth, shard_bytes and shard_docs. Read documents back with ``read_shard``.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
+    placed = stage_table(_assigned(docs.select("doc_id", F.col("text").alias("_text"), row), limit_bytes), "sharded")
+    name = F.concat(F.lit("p"), F.col("shard"))
+    # The hint lets adaptive execution join small shards in one task; a shard is never larger than the limit.
+    placed.select(name.alias("shard"), "_row").hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return placed.select("shard", "depth", "shard_bytes", "shard_docs").distinct()
+
+
+def read_shard(spark: SparkSession, path: str, shard: str) -> DataFrame:
+    """The documents of one shard that ``write_shards`` wrote."""
+    return spark.read.parquet(f"{path}/shard=p{shard}").select("_row.*")
+
+
+def _assigned(docs: DataFrame, limit_bytes: int) -> DataFrame:
+    """Shards for rows of ``doc_id`` and ``_text``; a column ``_row``, if there, is kept."""
+    carried = [c for c in docs.columns if c == "_row"]
+    leading = F.xxhash64("doc_id", "_text").bitwiseAND(F.lit(-(1 << 32)))
     own = F.xxhash64(F.monotonically_increasing_id()).bitwiseAND(F.lit((1 << 32) - 1))
-    rows = stage_table(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-                                   leading.bitwiseOR(own).alias("key")), "keys")
+    rows = stage_table(docs.select("doc_id", F.coalesce(F.octet_length("_text"), F.lit(0)).cast("long").alias("n_bytes"),
+                                   leading.bitwiseOR(own).alias("key"), *carried), "keys")
     cell = F.shiftleft(F.shiftrightunsigned("key", 64 - CELL_BITS), 64 - CELL_BITS)
     rows = rows.withColumn("cell", cell)
     cells = rows.groupBy(F.col("cell").alias("key")).agg(F.sum("n_bytes").alias("bytes"), F.count(F.lit(1)).alias("n"))
     placed, rest = _split(cells, limit_bytes, 0, CELL_BITS)
     out = rows.join(placed.select(F.col("key").alias("cell"), "depth", "prefix"), "cell").select(
-        "doc_id", "n_bytes", "depth", "prefix")
+        "doc_id", "n_bytes", "depth", "prefix", *carried)
     if not rest.isEmpty():
         deep = rows.join(rest.select(F.col("key").alias("cell")), "cell").select(
-            "doc_id", "key", F.col("n_bytes").alias("bytes"), F.lit(1).cast("long").alias("n"))
+            "doc_id", "key", F.col("n_bytes").alias("bytes"), F.lit(1).cast("long").alias("n"), *carried)
         fine, _ = _split(deep, limit_bytes, CELL_BITS + 1, 64)
-        out = out.unionByName(fine.select("doc_id", F.col("bytes").alias("n_bytes"), "depth", "prefix"))
+        out = out.unionByName(fine.select("doc_id", F.col("bytes").alias("n_bytes"), "depth", "prefix", *carried))
     sizes = out.groupBy("depth", "prefix").agg(F.sum("n_bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_docs"))
     name = F.when(F.col("depth") == 0, "").otherwise(F.expr("right(lpad(bin(prefix), 64, '0'), depth)"))
     return out.join(sizes, ["depth", "prefix"]).select(
-        "doc_id", "n_bytes", name.alias("shard"), "depth", "shard_bytes", "shard_docs")
+        "doc_id", "n_bytes", name.alias("shard"), "depth", "shard_bytes", "shard_docs", *carried)

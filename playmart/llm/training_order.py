@@ -140,7 +140,7 @@ def training_shards(docs: DataFrame, key: int, length: int = 1024, slots: int =
     the content of a byte-pair rank file, ids are UTF-8 bytes. Returns one row
     per shard: shard, first_slot, n_sequences and tokens, the ids as
     little-endian 16-bit numbers. All shards but the last hold ``slots`` sequences.
-    Write the result as Parquet; ``read_from`` resumes at any slot.
+    Write the result as Parquet, where ``read_from`` resumes at any slot, or with ``write_shard_files``.
     """
     if end is None:
         end = len(ranks.split(b"\n")) - ranks.endswith(b"\n") if ranks else 256
@@ -152,6 +152,16 @@ def training_shards(docs: DataFrame, key: int, length: int = 1024, slots: int =
         _join, "shard long, first_slot long, n_sequences long, tokens binary")
 
 
+def write_shard_files(shards: DataFrame, path: str) -> None:
+    """Write each shard as one file of nothing but its sequences, uncompressed, in the folder ``shard=`` and its number.
+
+    Slot s starts at byte (s % slots) * 2 * length of the file of shard s // slots, so any reader can seek to it.
+    """
+    # A text file holds the bytes of its rows; the one row's line end comes after the last sequence.
+    raw = shards.select(F.col("tokens").cast("string").alias("value"), "shard")
+    raw.write.partitionBy("shard").option("compression", "none").text(path)
+
+
 def read_from(shards: DataFrame, slot: int, length: int = 1024, slots: int = 1024) -> DataFrame:
     """Sequences from ``slot`` on, in order: columns slot and tokens. Earlier shards are not read."""
     stride = 2 * length

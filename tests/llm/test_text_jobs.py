@@ -17,8 +17,8 @@ from playmart.llm.language_model import score_texts
 from playmart.llm.licenses import license_report
 from playmart.llm.packing import bucket_boundaries, pack
 from playmart.llm.quality import fit_quality, score_quality
-from playmart.llm.sharding import assign_shards
-from playmart.llm.training_order import byte_encoder, permute, rank_encoder, read_from, training_shards
+from playmart.llm.sharding import assign_shards, read_shard, write_shards
+from playmart.llm.training_order import byte_encoder, permute, rank_encoder, read_from, training_shards, write_shard_files
 
 # Made up: nulls, empty and blank texts, repeats, a long text, and columns named like the operators' own.
 ODD = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, None, None), (3, "", "y"), (None, " \n\t ", "z"),
@@ -151,6 +151,18 @@ def test_shards_fit_their_limit(spark, odd):
     assert assign_shards(docs, 10**9).select("shard").distinct().collect() == [("",)]
 
 
+def test_written_shards_hold_their_documents(spark, odd, tmp_path):
+    path = str(tmp_path / "shards")
+    directory = write_shards(odd, 100, path).collect()
+    assert sum(r["shard_docs"] for r in directory) == len(ODD) and len(directory) > 1
+    rows = []
+    for r in directory:
+        found = read_shard(spark, path, r["shard"]).select(odd.columns).collect()
+        assert len(found) == r["shard_docs"] and sum(len((x["text"] or "").encode()) for x in found) == r["shard_bytes"]
+        rows += found
+    assert collections.Counter(rows) == collections.Counter(odd.collect())
+
+
 def test_boundaries_have_the_least_padding():
     rng = random.Random(3)
     for _ in range(30):
@@ -195,6 +207,19 @@ def test_permutation_and_resumed_reads(spark, odd):
     assert training_shards(odd.limit(0), key=1).count() == 0
 
 
+def test_training_files_can_be_read_at_any_slot(spark, tmp_path):
+    # Made-up texts, with bytes of every kind in their ids.
+    docs = spark.createDataFrame([(i, chr(i * 37 % 3000 + 1) * (i * 7 % 90) + "\n\r") for i in range(200)], "doc_id long, text string")
+    shards = training_shards(docs, key=5, length=16, slots=8).persist()
+    path = tmp_path / "files"
+    write_shard_files(shards, str(path))
+    for r in read_from(shards, 0, 16, 8).collect():
+        file, = path.glob(f"shard={r['slot'] // 8}/part-*")
+        with open(file, "rb") as f:
+            f.seek(r["slot"] % 8 * 32)
+            assert f.read(32) == bytes(r["tokens"])
+
+
 def test_cached_words_encode_like_whole_texts(data):
     import os
     from pathlib import Path
