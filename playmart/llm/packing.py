@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from playmart.operators.numbering import number_rows
 
+#: A word with the white space after it, or white space that a text begins with.
+TOKEN = r"\S++\s*+|\s++"
+
 
 def bucket_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
     """Ends of at most ``buckets`` length buckets that minimise the padding of all sequences.
@@ -72,15 +75,11 @@ def pack(docs: DataFrame, budget: int = 65536, longest: int = 4096, buckets: int
     """
     if not 2 <= longest <= budget:
         raise ValueError("longest must be from 2 to budget")
-    words = F.when(F.coalesce("text", F.lit("")) == "", F.array().cast("array<string>")).otherwise(
-        F.split("text", r"(?<=\s)(?=\S)"))
-    step = longest - 1
-    # Pieces are cut inside the row, so that none carries the whole text with it.
-    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(step))
-    piece = lambda at: F.struct((F.least(F.size("words") - at, F.lit(step)) + 1).alias("n_tokens"),
-                                *([F.array_join(F.slice("words", at + 1, step), "").alias("text")] if with_text else []))
-    pieces = (docs.select("doc_id", words.alias("words")).select("doc_id", F.posexplode(F.transform(starts, piece)).alias("piece", "_cut"))
-              .select("doc_id", "piece", "_cut.*"))
+    text = F.coalesce("text", F.lit(""))
+    # One pass over the text finds all its pieces; nothing is given back, so the longest texts need no more stack than short ones.
+    cut = F.regexp_extract_all(text, F.lit(f"(?:{TOKEN}){{1,{longest - 1}}}+"), F.lit(0))
+    pieces = (docs.select("doc_id", F.posexplode(F.when(text == "", F.array(F.lit(""))).otherwise(cut)).alias("piece", "text"))
+              .select("doc_id", "piece", (F.regexp_count("text", F.lit(TOKEN)) + 1).alias("n_tokens"), *(["text"] if with_text else [])))
     # The histogram has at most ``longest`` rows.
     counts = {r["n_tokens"]: r["count"] for r in pieces.groupBy("n_tokens").count().collect()}
     ends = bucket_boundaries(counts, buckets)

@@ -187,6 +187,14 @@ def test_batches_hold_whole_texts(spark, odd):
     assert pack(odd.limit(0)).count() == 0
 
 
+def test_a_very_long_text_is_packed_whole(spark):
+    # Made up: 4 million words, after white space.
+    text = " \n" + "word of, text\t " * 1_300_000
+    rows = pack(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("piece").collect()
+    assert "".join(r["text"] for r in rows) == text
+    assert sum(r["n_tokens"] - 1 for r in rows) == 3_900_001 and {r["n_tokens"] for r in rows[:-1]} == {4096}
+
+
 def test_batches_of_a_folder_hold_all_texts(spark, data):
     root = data / "sf0.001"
     size = F.coalesce(F.sum(F.octet_length("text")), F.lit(0))
