@@ -73,8 +73,12 @@ class Encoder:
         return [i if b"".join([self.vocabulary[x] for x in i.tolist()]) == t.encode() else None for i, t in zip(ids, texts)]
 
     def _learn(self, new: list[str]) -> None:
-        # Encoding many words as one text is faster than calling the tokenizer for each.
-        runs = [new[at:at + TOGETHER] for at in range(0, len(new), TOGETHER)]
+        # Encoding many words as one text is faster than calling the tokenizer for each. White space at a word's
+        # edge could join with the next word's into one token, so such words are encoded by themselves.
+        plain = [word for word in new if not (word[-1].isspace() or word[1].isspace())]
+        apart = [word for word in new if word[-1].isspace() or word[1].isspace()]
+        self.known.update((word, None if i is None else i.tobytes()) for word, i in zip(apart, self._spelled(apart)))
+        runs = [plain[at:at + TOGETHER] for at in range(0, len(plain), TOGETHER)]
         for run, ids in zip(runs, self._spelled(["".join(run) for run in runs])):
             if ids is None:
                 self.known.update((word, None if i is None else i.tobytes()) for word, i in zip(run, self._spelled(run)))

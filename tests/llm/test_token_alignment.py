@@ -103,3 +103,11 @@ def test_tokens_across_words():
     encoder = Encoder([b" a b", b" a", b" b"], lambda texts: [[0] if t == " a b" else [1] for t in texts])
     assert not encoder.by_word
     assert encoder([[" a", " b"], [" c"]]) == [b"\0\0\0\0", None]
+
+
+def test_white_space_at_text_edges(files):
+    """Made-up texts that begin and end with no-break spaces, which one token can join across two texts."""
+    encoder = byte_level_encoder(files[0])
+    texts = [f" x{i} \xa0" for i in range(50)] + [f" \xa0y{i}" for i in range(50)]
+    whole = [ids.tobytes() for ids in encoder._spelled(texts)]
+    assert encoder([words(t) for t in texts]) == whole
