@@ -44,6 +44,8 @@ SHORT_LIST = 32
 #: whole signatures makes sure of one; pairs at the similarity limit share twenty on average.
 COLLISIONS = 4
 BLOCK = 2000
+#: Bits of the map that tells which texts have to be compared.
+MARKS = 1 << 26
 HUBS = 64
 
 
@@ -213,6 +215,22 @@ def _confirmed(sets: DataFrame, percent: int, threshold: int) -> DataFrame:
     return links.unionByName(more)
 
 
+def _perhaps_in(rows: DataFrame, column: str, wanted: DataFrame, other: str) -> DataFrame:
+    """Leave out most rows whose hash is not among the wanted ones, so that a join need not move their texts.
+
+    The wanted hashes are marked in a bitmap of ``MARKS`` bits, which every task gets whatever the number of rows.
+    """
+    def place(c):
+        return F.pmod(F.col(c), F.lit(MARKS)) + 1
+
+    marks = wanted.groupBy(F.bitmap_bucket_number(place(other)).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place(other))).alias("_bits"))
+    bit = F.bitmap_bit_position(place(column))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.join(F.broadcast(marks), F.bitmap_bucket_number(place(column)) == F.col("_bucket"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets have a similarity of at least ``percent`` / 100.
 
@@ -247,9 +265,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     members = groups.select("node", F.col("root").alias("grp"))
     sized = members.join(members.groupBy("grp").agg(F.count(F.lit(1)).alias("size")), "grp")
-    wanted = sized.join(classes, "node").select("node", "grp", "size", F.col("first.doc_id").alias("_id"),
-                                                F.col("first.text_hash").alias("_hash"))
-    sets = texts.join(wanted, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    wanted = stage_table(sized.join(classes, "node").select(
+        "node", "grp", "size", F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")), "wanted")
+    sets = _perhaps_in(texts, "text_hash", wanted, "_hash").join(
+        wanted, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     sets = stage_table(sets.select("node", "grp", "size", "text").mapInArrow(
         _shingles(width), "node long, grp long, size long, shingles binary"), "shingles")
 
@@ -265,8 +284,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one document of each group of near duplicates, with all its columns."""
-    kept = near_duplicates(docs, width, percent).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-    marked = docs.withColumn("_text_hash", F.xxhash64("text"))
-    same = (F.col("_text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return marked.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    # One key for the join and for repeated rows, so that texts move between tasks once. Null ids are equal in it.
+    kept = stage_table(near_duplicates(docs, width, percent).where("kept").select(
+        F.struct("doc_id", "text_hash").alias("_key")), "kept")
+    # Only keys of just the same type, whether their parts may be null included, are not dealt out again.
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).cast(kept.schema["_key"].dataType)
+    marked = docs.withColumn("_key", key)
+    return marked.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)

@@ -78,3 +78,23 @@ def test_full_table_matches_all_pairs(spark, data):
     rows = [(r["doc_id"], r["text"], None) for r in docs.collect()]
     got = nd.near_duplicates(docs.withColumn("kept", F.lit(1)), 4, 80).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in got} == brute_force(rows, 4, 80)
+
+
+def test_texts_move_once(spark):
+    """Dropping near duplicates deals out the documents by one key, for the join as for repeated rows."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = nd.drop_near_duplicates(spark.createDataFrame([(1, "a b c d e f", "x"), (2, "other words", "y")], SCHEMA))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 2  # the documents and the keys of those that stay
+
+
+def test_marked_hashes(spark):
+    """Every wanted hash passes the bitmap, whatever its sign, and few others do."""
+    rows = spark.range(-5000, 5000).select(F.xxhash64("id").alias("h"), "id")
+    wanted = rows.where("id % 10 = 0").select(F.col("h").alias("w"))
+    left = {r["id"] for r in nd._perhaps_in(rows, "h", wanted, "w").collect()}
+    assert {i for i in range(-5000, 5000) if i % 10 == 0} <= left and len(left) < 1100
