@@ -10,8 +10,9 @@ similarity of at least ``percent`` / 100. The search works in four steps.
    to post each class under a prefix of its coordinate values, rarest first:
    any two that agree so often share a posting there. Values that very many
    documents have, such as those of a common line, come last and are skipped.
-3. Classes that collide in several postings form candidate groups. Inside a
-   group, agreeing coordinates are counted, and pairs above the threshold are
+3. Classes that collide in several postings and agree in enough coordinates form
+   candidate groups. Texts that only share passages thus stay apart, however
+   many there are. Inside a group, pairs above the threshold are
    confirmed on full shingle sets. Large groups are dealt out in blocks.
 4. Links form components; the smallest document id names each.
 
@@ -40,6 +41,8 @@ _SHIFTS = _RNG.integers(0, 2**32, (COORDINATES, 1), dtype=np.uint32)
 FREQUENT_SHARE = 1 / 8192
 #: Pairs are counted in lists of up to this many classes.
 SHORT_LIST = 32
+#: In lists of up to this many classes, all signatures are compared by one task.
+LONG_LIST = 10_000
 #: Postings that two linked classes share at least, unless one of these is a long list. The threshold on
 #: whole signatures makes sure of one; pairs at the similarity limit share twenty on average.
 COLLISIONS = 4
@@ -118,6 +121,45 @@ def _post(frequent, length: int):
     return run
 
 
+def _sketch(batches):
+    """One byte of each coordinate's value. Two classes agree in at least as many bytes as values."""
+    for batch in batches:
+        if batch.num_rows:
+            low = _tokens(batch.column("signature")).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([r.tobytes() for r in low], pa.binary())],
+                                             ["node", "sketch"])
+
+
+def _sketched(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, COORDINATES)
+
+
+def _agreeing(threshold: int):
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                same = (_sketched(batch.column("sketch_a")) == _sketched(batch.column("sketch_b"))).sum(1)
+                yield batch.select(["a", "b"]).filter(pa.array(same >= threshold))
+    return run
+
+
+def _agreeing_in_list(threshold: int):
+    """Links that join all members of one list that agree, directly or through others."""
+    def run(table: pa.Table) -> pa.Table:
+        nodes, sketches = table.column("node").to_numpy(), _sketched(table.column("sketch"))
+        label, a, b = np.arange(len(nodes)), [], []
+        for i in range(len(nodes) - 1):
+            later = i + 1 + np.flatnonzero(label[i + 1:] != label[i])
+            near = later[(sketches[later] == sketches[i]).sum(1) >= threshold]
+            if len(near):
+                joined, first = np.unique(label[near], return_index=True)
+                a += [nodes[i]] * len(first)
+                b += nodes[near[first]].tolist()
+                label[np.isin(label, joined)] = label[i]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return run
+
+
 def _shingles(width: int):
     def run(batches):
         for batch in batches:
@@ -170,17 +212,24 @@ def _link(percent: int, threshold: int, across: bool):
     return run
 
 
-def _candidates(postings: DataFrame) -> DataFrame:
+def _candidates(postings: DataFrame, sketches: DataFrame, threshold: int) -> DataFrame:
     """Links between classes that may be alike, from postings that at least two classes share.
 
-    Collisions are counted for all pairs in short lists. A long list links its
-    members through one of them, since counting its pairs would take too long.
+    Collisions are counted for all pairs in short lists, and pairs with enough of them are
+    compared by their sketches. In a long list all members are compared at once. A list of more than
+    ``LONG_LIST`` links its members through one of them, since comparing its pairs would take too long.
     """
     pairs = (postings.where(F.col("n") <= SHORT_LIST).groupBy("token").agg(F.collect_list("node").alias("nodes"))
              .select(F.explode("nodes").alias("a"), "nodes")
              .select("a", F.explode(F.filter("nodes", lambda x: x > F.col("a"))).alias("b"))
              .groupBy("a", "b").count().where(F.col("count") >= COLLISIONS).select("a", "b"))
-    return pairs.unionByName(postings.where(F.col("n") > SHORT_LIST).select(F.col("node").alias("a"), "b"))
+    for end in ("a", "b"):
+        pairs = pairs.join(sketches.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}")), end)
+    pairs = pairs.mapInArrow(_agreeing(threshold), "a long, b long")
+    long = postings.where((F.col("n") > SHORT_LIST) & (F.col("n") <= LONG_LIST)).join(sketches, "node")
+    within = long.select("token", "node", "sketch").groupBy("token").applyInArrow(_agreeing_in_list(threshold), "a long, b long")
+    return pairs.unionByName(within).unionByName(
+        postings.where(F.col("n") > LONG_LIST).select(F.col("node").alias("a"), "b"))
 
 
 def _confirmed(sets: DataFrame, percent: int, threshold: int) -> DataFrame:
@@ -261,7 +310,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     postings = (signed.join(classes.select(F.col("node").alias("row")), "row").select(F.col("row").alias("node"), "signature")
                 .mapInArrow(_post(frequent, COORDINATES - threshold + 1), "token long, node long"))
     heads = postings.groupBy("token").agg(F.min("node").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    groups = connected_components(_candidates(stage_table(postings.join(heads, "token"), "postings")))
+    sketches = signed.where("n_shingles > 0").select(F.col("row").alias("node"), "signature").mapInArrow(
+        _sketch, "node long, sketch binary")
+    groups = connected_components(_candidates(stage_table(postings.join(heads, "token"), "postings"), sketches, threshold))
 
     members = groups.select("node", F.col("root").alias("grp"))
     sized = members.join(members.groupBy("grp").agg(F.count(F.lit(1)).alias("size")), "grp")

@@ -98,3 +98,17 @@ def test_marked_hashes(spark):
     wanted = rows.where("id % 10 = 0").select(F.col("h").alias("w"))
     left = {r["id"] for r in nd._perhaps_in(rows, "h", wanted, "w").collect()}
     assert {i for i in range(-5000, 5000) if i % 10 == 0} <= left and len(left) < 1100
+
+
+@pytest.mark.parametrize("short", [32, 5])
+def test_shared_passages_do_not_join_groups(spark, monkeypatch, short):
+    """Texts that share a passage with the next one are no candidates; only true copies are compared in full."""
+    monkeypatch.setattr(nd, "SHORT_LIST", short)
+    rng = random.Random(7)
+    passages = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(60)) for _ in range(41)]
+    made_up = [(i, f"{passages[i]} {passages[i + 1]} {passages[i % 2]}") for i in range(40)]
+    made_up.append((40, made_up[20][1] + " end"))
+    compared, confirmed = [], nd._confirmed
+    monkeypatch.setattr(nd, "_confirmed", lambda sets, *rest: compared.append(sets.count()) or confirmed(sets, *rest))
+    got = {r["doc_id"]: r["component_id"] for r in nd.near_duplicates(spark.createDataFrame(made_up, "doc_id long, text string")).collect()}
+    assert got == {i: 20 if i == 40 else i for i in range(41)} and compared == [2]
