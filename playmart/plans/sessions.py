@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.events import CANCEL_PAGE, is_listener, is_play
+from playmart.functions.events import CANCEL_PAGE, is_listener, is_play, row_key
 from playmart.functions.time import MS_PER_DAY, monday_of, ms_to_timestamp, utc_date, utc_month, utc_year
 from playmart.operators.match import salted_left_join
 from playmart.operators.pick import asc_nulls_last
@@ -62,6 +62,15 @@ _TIE_BREAK = ["userId", "auth", "method", "status", "level", "firstName", "lastN
               "location", "userAgent", "registration", "song", "artist", "length"]
 
 
+def _dealt_by_session(events: DataFrame, *columns) -> DataFrame:
+    """Distinct rows of sessions with the given columns and ``_day``, dealt out once for all that follows.
+
+    Neither removing copies nor finding next events within a session's day has to move the rows again.
+    """
+    return (events.where(F.col("sessionId").isNotNull()).select(*columns, _day().alias("_day"))
+            .repartition("sessionId", "_day").distinct())
+
+
 def _session_order():
     order = [*asc_nulls_last("ts"), *asc_nulls_last("itemInSession"), *asc_nulls_last("page")]
     for c in _TIE_BREAK:
@@ -83,8 +92,10 @@ def skipped_plays(events: DataFrame) -> DataFrame:
 
 def page_transitions(events: DataFrame) -> DataFrame:
     """Counts of consecutive (from_page, to_page) pairs within sessions."""
-    e = distinct_events(events).where(F.col("sessionId").isNotNull())
-    seq = with_next(e, ["sessionId"], _session_order(), _day(), ["page"]).where(F.col("next_exists"))
+    # Events that tie on all of these have the same page, so their order does not matter.
+    e = _dealt_by_session(events, "sessionId", "ts", "itemInSession", "page", *row_key(EVENT_CONTENT_COLUMNS))
+    order = [F.col("ts"), *asc_nulls_last("itemInSession"), *asc_nulls_last("page")]
+    seq = with_next(e, ["sessionId"], order, F.col("_day"), ["page"]).where(F.col("next_exists"))
     return (seq.groupBy(F.col("page").alias("from_page"), F.col("next_page").alias("to_page"))
             .agg(F.count(F.lit(1)).alias("count")))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart import schemas
 from playmart.functions.events import row_key
-from playmart.plans import quality
+from playmart.plans import quality, sessions
 
 
 def test_row_key_tells_rows_apart_as_a_grouping_does(spark):
@@ -20,7 +20,7 @@ def test_row_key_tells_rows_apart_as_a_grouping_does(spark):
     assert sorted(r["n"] for r in keyed.collect()) == [1] * 6 + [2, 2]
 
 
-@pytest.mark.parametrize("report", [quality.log_quality_report])
+@pytest.mark.parametrize("report", [quality.log_quality_report, sessions.page_transitions])
 def test_reports_do_not_deal_events_out_by_whole_rows(spark, report):
     plan = report(spark.createDataFrame([], schemas.EVENT))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\([^)]*userAgent", plan)
