@@ -80,8 +80,8 @@ def _session_order():
 
 def skipped_plays(events: DataFrame) -> DataFrame:
     """Per listener: plays, plays cut short by the session's next event, and the rate."""
-    e = distinct_events(events).where(F.col("sessionId").isNotNull())
-    seq = with_next(e, ["sessionId"], _session_order(), _day(), ["ts"])
+    e = _dealt_by_session(events, *EVENT_CONTENT_COLUMNS)
+    seq = with_next(e, ["sessionId"], _session_order(), F.col("_day"), ["ts"])
     p = seq.where(is_play() & is_listener())
     skipped = (F.col("length").isNotNull() & F.col("next_exists")
                & (F.col("next_ts") < F.col("ts") + F.col("length") * F.lit(1000)))
