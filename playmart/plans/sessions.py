@@ -19,9 +19,9 @@ from playmart.operators.sequence import with_next
 from playmart.schemas import EVENT_CONTENT_COLUMNS
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """Distinct event content: rows equal in all columns but source_file count once."""
-    return events.select(*EVENT_CONTENT_COLUMNS).distinct()
+def distinct_events(events: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of each event: rows equal in all columns but source_file count once."""
+    return events.select(*columns, *row_key(EVENT_CONTENT_COLUMNS)).distinct()
 
 
 def _day(ts: str = "ts"):
@@ -30,7 +30,7 @@ def _day(ts: str = "ts"):
 
 def session_summary(events: DataFrame) -> DataFrame:
     """One row per session: its user, time span, events, plays and seconds played."""
-    e = distinct_events(events).where(F.col("sessionId").isNotNull())
+    e = distinct_events(events.where(F.col("sessionId").isNotNull()), "sessionId", "userId", "ts", "page", "length")
     play = is_play()
     return (e.groupBy(F.col("sessionId").alias("session_id"))
             .agg(F.min("userId").alias("user_id"),
@@ -47,11 +47,13 @@ def session_summary(events: DataFrame) -> DataFrame:
 
 def sessions_per_user(events: DataFrame) -> DataFrame:
     """Per listener: sessions, plays, plays per session and active days."""
-    e = distinct_events(events).where(is_listener() & F.col("sessionId").isNotNull())
-    return (e.groupBy(F.col("userId").alias("user_id"))
+    e = distinct_events(events.where(is_listener() & F.col("sessionId").isNotNull()), "userId", "sessionId", "ts", "page")
+    # One row per session and day is all that the distinct counts have to hold.
+    days = e.groupBy("userId", "sessionId", utc_date("ts").alias("_date")).agg(F.count(F.when(is_play(), 1)).alias("_plays"))
+    return (days.groupBy(F.col("userId").alias("user_id"))
             .agg(F.count_distinct("sessionId").alias("sessions"),
-                 F.count(F.when(is_play(), 1)).alias("plays"),
-                 F.count_distinct(utc_date("ts")).alias("active_days"))
+                 F.sum("_plays").alias("plays"),
+                 F.count_distinct("_date").alias("active_days"))
             .select("user_id", "sessions", "plays",
                     (F.col("plays") / F.col("sessions")).alias("plays_per_session"), "active_days"))
 

@@ -20,7 +20,8 @@ def test_row_key_tells_rows_apart_as_a_grouping_does(spark):
     assert sorted(r["n"] for r in keyed.collect()) == [1] * 6 + [2, 2]
 
 
-@pytest.mark.parametrize("report", [quality.log_quality_report, sessions.page_transitions, sessions.skipped_plays])
+@pytest.mark.parametrize("report", [quality.log_quality_report, sessions.page_transitions, sessions.sessions_per_user,
+                                    sessions.session_summary, sessions.skipped_plays])
 def test_reports_do_not_deal_events_out_by_whole_rows(spark, report):
     plan = report(spark.createDataFrame([], schemas.EVENT))._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\([^)]*userAgent", plan)
