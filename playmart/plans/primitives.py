@@ -44,19 +44,22 @@ def plays_in_year(songplays: DataFrame, year: int = 2018) -> DataFrame:
     return songplays.where(F.col("year") == F.lit(year))
 
 
-def plays_with_songs(songplays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Left join of songplays to every songs row with the same song id."""
+def plays_with_songs(songplays: DataFrame, songs: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Left join of songplays to every songs row with the same song id.
+
+    ``hot`` may give the song ids with very many plays; otherwise songplays are counted, and so computed twice.
+    """
     s = songs.select(F.col("song_id").alias("_sid"), "title", "duration",
                      F.col("year").alias("song_year"), F.col("artist_id").alias("song_artist_id"))
-    return salted_left_join(songplays, s, ["song_id"], ["_sid"]).drop("_sid")
+    return salted_left_join(songplays, s, ["song_id"], ["_sid"], hot=hot).drop("_sid")
 
 
-def plays_with_artist(songplays: DataFrame, artists_one: DataFrame) -> DataFrame:
-    """Left join of songplays to the one representative row of the play's artist."""
+def plays_with_artist(songplays: DataFrame, artists_one: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Left join of songplays to the one representative row of the play's artist. ``hot``: artist ids with very many plays."""
     a = artists_one.select(F.col("artist_id").alias("_aid"), "artist_name", "artist_location",
                            "artist_latitude", "artist_longitude", F.col("year").alias("artist_year"),
                            "num_songs")
-    return salted_left_join(songplays, a, ["artist_id"], ["_aid"]).drop("_aid")
+    return salted_left_join(songplays, a, ["artist_id"], ["_aid"], hot=hot).drop("_aid")
 
 
 def user_counts_with_names(per_user: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Rows with null keys do not meet in one task of a join."""
+"""Joins with null and with very frequent keys."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from playmart import jobs, schemas
+from playmart.operators import match
 from playmart.operators.match import salted_left_join
 
 
@@ -20,3 +23,13 @@ def test_null_keys_are_spread(spark):
     finally:
         for n, v in before.items():
             spark.conf.set(n, v)
+
+
+def test_songplays_are_not_computed_again_to_find_hot_songs(spark, tmp_path, monkeypatch):
+    made_up = {"song": "s", "artist": "a", "length": 1.0, "page": "NextSong", "ts": 0}
+    spark.createDataFrame([made_up] * 2, schemas.EVENT).write.parquet(str(tmp_path / "listen_events.parquet"))
+    record = {"song_id": "S", "artist_id": "A", "title": "s", "artist_name": "a", "duration": 1.0, "year": 2000}
+    spark.createDataFrame([record], schemas.CATALOG).write.parquet(str(tmp_path / "song_records.parquet"))
+    monkeypatch.setattr(match, "hot_keys", lambda *_: pytest.fail("songplays were counted"))
+    assert [r["title"] for r in jobs.songplays_with_songs(spark, str(tmp_path)).collect()] == ["s", "s"]
+    assert [r["artist_name"] for r in jobs.songplays_with_artist(spark, str(tmp_path)).collect()] == ["a", "a"]
