@@ -205,5 +205,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that contain no benchmark question, with all their columns."""
     own = F.xxhash64("text")
-    leaks = find_leaks(docs.select(own.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_text")).distinct()
+    # Once stored, the few leaks are known to be few, so Spark need not move the texts to drop them.
+    leaks = stage_table(find_leaks(docs.select(own.alias("doc_id"), "text"), benchmark).select(
+        F.col("doc_id").alias("_text")).distinct(), "leaked")
     return docs.join(leaks, own == F.col("_text"), "left_anti")

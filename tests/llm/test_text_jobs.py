@@ -367,3 +367,13 @@ def test_fingerprints_estimate_likeness(spark, odd):
 def test_folds_follow_the_checksum_of_the_id(spark):
     got = spark.range(50).select(F.col("id").alias("doc_id")).select("doc_id", jobs.fold(7).alias("f")).collect()
     assert all(r["f"] == zlib.crc32(str(r["doc_id"]).encode()) % 7 for r in got)
+
+
+def test_texts_stay_in_place_when_leaks_are_dropped(spark):
+    from playmart.llm.decontamination import drop_leaks
+
+    question = "how many red apples does the old farmer sell at the market on monday"  # made up for the test
+    docs = spark.createDataFrame([(1, f"so {question} then"), (2, "nothing of the kind")], "doc_id long, text string")
+    kept = drop_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [r["doc_id"] for r in kept.collect()] == [2]
