@@ -370,8 +370,6 @@ def test_folds_follow_the_checksum_of_the_id(spark):
 
 
 def test_texts_stay_in_place_when_leaks_are_dropped(spark):
-    from playmart.llm.decontamination import drop_leaks
-
     question = "how many red apples does the old farmer sell at the market on monday"  # made up for the test
     docs = spark.createDataFrame([(1, f"so {question} then"), (2, "nothing of the kind")], "doc_id long, text string")
     kept = drop_leaks(docs, spark.createDataFrame([(1, question)], "item_id long, text string"))
