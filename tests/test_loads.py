@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import append, load
@@ -69,6 +70,43 @@ def test_each_small_folder_gets_one_file_and_no_checksum_file(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "t")).count() == 40
 
 
+def test_folders_are_made_without_a_process_for_each(spark, tmp_path):
+    def started():
+        """Processes and threads that this machine has started so far."""
+        with open("/proc/stat") as f:
+            return next(int(line.split()[1]) for line in f if line.startswith("processes"))
+
+    df = spark.range(3000).select("id", F.concat(F.lit("a"), "id").alias("part"))
+    before = started()
+    write_table(df, str(tmp_path / "t"), ["part"])
+    assert started() - before < 3000
+    assert len(list((tmp_path / "t").glob("part=*/*.parquet"))) == 3000
+
+
+def test_folders_are_named_and_read_as_spark_does(spark, tmp_path):
+    rows = [(i, text, year) for i, text in enumerate([None, "", "a/b", "x=1%", "\u00e9 [z]{}", "q?*:\\'\"#^", "\x01\x7f", " "]) for year in (None, 1999)]
+    df = spark.createDataFrame(rows, "id int, name string, year int")
+    ours, own = tmp_path / "ours", tmp_path / "own"
+    write_table(df.limit(3), str(ours), ["year", "name"])
+    write_table(df, str(ours), ["year", "name"])  # replaces the table
+    df.write.partitionBy("year", "name").parquet(str(own))
+    folders = lambda top: {str(f.parent.relative_to(top)) for f in top.rglob("*.parquet")}
+    assert folders(ours) == folders(own)
+    read = lambda top: _bag(spark.read.schema(df.schema).parquet(str(top)).select(df.columns))
+    assert read(ours) == read(own)
+    write_table(df, str(ours), ["year", "name"], mode="append")
+    assert read(ours) == read(own) + read(own)
+    assert (ours / "_SUCCESS").exists() and not (ours / "_temporary").exists()
+
+
+def test_a_stopped_write_leaves_no_rows(spark, tmp_path):
+    df = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"),
+                                 (F.col("id") % 5).alias("part"))
+    with pytest.raises(Exception, match="stopped"):
+        write_table(df, str(tmp_path / "t"), ["part"])
+    assert not list((tmp_path / "t").glob("part=*")) and not (tmp_path / "t" / "_SUCCESS").exists()
+
+
 def test_full_load_twice_is_idempotent(spark, data, tmp_path):
     root = data / "sf0.001"
     songs = spark.read.parquet(str(root / "song_json.parquet"))
