@@ -1,7 +1,7 @@
 """Load the activity log one delivery date at a time into existing tables.
 
 A ledger holds the path of every log file loaded. Files not in it are parsed
-once, then loaded date by date, oldest first. For each date:
+and matched to the catalog once, then loaded date by date, oldest first. For each date:
 
 * new distinct users rows are appended, anti-joined null-safely against the
   stored table, so repeats across days never duplicate a row;
@@ -46,7 +46,8 @@ def loaded_files(spark: SparkSession, output_root: str) -> DataFrame:
 
 
 def _null_safe_anti(new: DataFrame, stored: DataFrame, cols: list[str]) -> DataFrame:
-    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols])
+    # Sent to the driver and broadcast for every date, the stored rows would add up to many times their size.
+    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols]).hint("merge")
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cols])
     return new.join(s, cond, "left_anti")
 
@@ -75,15 +76,14 @@ def _replace_files(df: DataFrame, path: str, *parts: str) -> None:
      .partitionBy(*parts, LOAD_FILE).parquet(path))
 
 
-def _load_date(spark: SparkSession, rows: DataFrame, catalog: DataFrame, output_root: str) -> None:
-    """Append one date's parsed lines to users, time and songplays, then enter its files in the ledger."""
+def _load_date(spark: SparkSession, rows: DataFrame, plays: DataFrame, output_root: str) -> None:
+    """Append one date's parsed lines and matched plays to users, time and songplays, then enter its files in the ledger."""
     ev = _events_from_scan(rows.where(F.col("reason").isNull()).drop("line", "reason", "_day"))
     bad = rows.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason", LOAD_FILE)
-    plays = star.songplays_table(ev, catalog, carry=[LOAD_FILE])
     writes = [
         lambda: _append_users(spark, ev, output_root),
         lambda: _append_time(spark, ev, output_root),
-        lambda: _replace_files(plays, join_path(output_root, "songplays"), "year", "month"),
+        lambda: _replace_files(plays.drop("_day"), join_path(output_root, "songplays"), "year", "month"),
         lambda: _replace_files(bad, join_path(output_root, QUARANTINE, "log_lines_daily")),
     ]
     # The tables do not depend on each other, and one date's jobs are too small to fill a cluster alone.
@@ -99,7 +99,12 @@ def daily_log_append(spark: SparkSession, lines: DataFrame, catalog: DataFrame,
     marked = new.withColumn(LOAD_FILE, F.hex(F.xxhash64("file_path"))).withColumn("_day", file_date("file_path"))
     parsed = stage_table(checked_lines(marked, schemas.LOG_JSON_KINDS, schemas.SCANNED_LOG.fieldNames(),
                                        carry=[LOAD_FILE, "_day"]).repartitionByRange("_day").sortWithinPartitions("_day"), "pending")
+    # The catalog is the same for all dates, so it is read and joined once.
+    events = _events_from_scan(parsed.where(F.col("reason").isNull()).drop("line", "reason"))
+    plays = stage_table(star.songplays_table(events, catalog, carry=[LOAD_FILE, "_day"])
+                        .hint("rebalance", "_day").sortWithinPartitions("_day"), "pending_plays")
     # One row per calendar day.
     for row in parsed.select("_day").distinct().orderBy("_day").collect():
-        _load_date(spark, parsed.where(F.col("_day").eqNullSafe(F.lit(row["_day"]).cast("date"))), catalog, output_root)
+        of_day = F.col("_day").eqNullSafe(F.lit(row["_day"]).cast("date"))
+        _load_date(spark, parsed.where(of_day), plays.where(of_day), output_root)
     return table_row_counts({name: read_star_table(spark, output_root, name) for name in ("users", "time", "songplays")})

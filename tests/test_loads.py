@@ -33,6 +33,12 @@ def test_daily_append_equals_bulk(spark, data, tmp_path):
     assert _bag(append.loaded_files(spark, daily)) == _bag(logs.select("file_path").distinct())
 
 
+def test_stored_rows_are_not_broadcast_for_every_date(spark):
+    new = append._null_safe_anti(spark.range(9).toDF("ts"), spark.range(3).toDF("ts"), ["ts"])
+    assert "BroadcastHashJoin" not in new._jdf.queryExecution().executedPlan().toString()
+    assert new.count() == 6
+
+
 def test_json_files_load_like_tables(spark, data, tmp_path):
     """The same lines, laid out as nested files next to files that the load must not read."""
     root = data / "sf0.001"
