@@ -7,6 +7,8 @@ stopped run leaves the old files in place and can be repeated.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,13 +54,16 @@ def compact_songplays(spark: SparkSession, root: str, target_bytes: int = TARGET
     before = stage_table(_file_sizes(spark, path), "file_sizes")
     sizes = before
     while months := sizes.where(F.col("smallest_two") < target_bytes).collect():  # one row per month
-        # Merged files may come out smaller than their parts, so each pass writes fewer files than it finds.
-        wanted = [(r["year"], r["month"], max(1, min(r["bytes"] // target_bytes, r["files"] - 1))) for r in months]
+        # Merged files may come out smaller than their parts, so each pass writes fewer files than it finds. Files of 5/8 of
+        # the target are large enough in pairs, and the task that writes one sorts fewer rows.
+        wanted = [(r["year"], r["month"], max(1, min(8 * r["bytes"] // (5 * target_bytes), r["files"] - 1))) for r in months]
         rows = read_star_table(spark, root, "songplays").where(_in_months([w[:2] for w in wanted]))
-        files = spark.createDataFrame(wanted, "year int, month int, _files long")
+        ends = list(accumulate(w[2] for w in wanted))
+        files = spark.createDataFrame([(*w, end - w[2]) for w, end in zip(wanted, ends)], "year int, month int, _files long, _first long")
         dealt = rows.withColumn("_row", F.monotonically_increasing_id()).join(F.broadcast(files), MONTH)
-        dealt = dealt.withColumn("_part", F.pmod("_row", "_files"))
-        replace_partitions(spark, dealt.repartition(sum(w[2] for w in wanted), *MONTH, "_part").select(rows.columns), path, MONTH)
+        # One task for each file: a task that got several would sort the rows of all of them.
+        part = (F.col("_first") + F.pmod("_row", "_files")).cast("int")
+        replace_partitions(spark, dealt.repartitionById(ends[-1], part).select(rows.columns), path, MONTH)
         sizes = _file_sizes(spark, path)
     after = _file_sizes(spark, path).select(*MONTH, F.col("files").alias("files_after"))
     counts = read_star_table(spark, root, "songplays").groupBy(*MONTH).agg(F.count(F.lit(1)).alias("row_count"))

@@ -54,6 +54,20 @@ def test_compaction(spark, log, catalog):
     assert files(spark, root, "songplays") == after
 
 
+def test_merging_gives_each_file_a_task_of_its_own(spark, catalog, log):
+    root = work_dir(spark, "compaction_tasks")
+    path = join_path(root, "songplays")
+    rows = star.songplays_table(log, catalog).limit(480).withColumns(
+        {"month": (F.monotonically_increasing_id() % 12 + 1).cast("int"), "year": F.lit(2018)}).cache()
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").partitionBy("year", "month").parquet(path)
+    upkeep.compact_songplays(spark, root).collect()
+    # A file's name begins with the number of the task that wrote it.
+    tasks = [r["path"].rsplit("/", 1)[1].split("-")[1] for r in data_files(spark, path).collect()]
+    assert len(tasks) == len(set(tasks)) == 12
+    assert multiset(read_star_table(spark, root, "songplays")) == multiset(rows.union(rows))
+
+
 def test_erasing_listeners(spark, log, catalog):
     root = work_dir(spark, "erasing")
     # Made up for the test: the only rows of one month belong to a listener who cancelled.
